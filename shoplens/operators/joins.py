@@ -1,0 +1,17 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a lookup for broadcast only after counting it.
+
+    Lookups such as daily exchange rates do not grow with the fact tables, but
+    the bound is checked rather than assumed: above ``max_rows`` the lookup is
+    returned unmarked and Spark joins it by shuffle instead.
+    """
+    rows = small.count()
+    return F.broadcast(small) if rows <= max_rows else small
