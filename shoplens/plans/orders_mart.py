@@ -21,9 +21,9 @@ from shoplens.functions.dates import as_date, as_timestamp, lit_ts, whole_second
 from shoplens.operators.maintenance import incremental_extract, upsert
 from shoplens.operators.orders import ORDER_COLUMNS, latest_versions
 from shoplens.plans.sql_common import current_orders_cte
-from shoplens.session import path_exists, run_folder
+from shoplens.session import run_folder
 from shoplens.sources.tables import read_table
-from shoplens.sources.writers import publish_table, replace_partition
+from shoplens.sources.writers import current_table, publish_table, replace_partition
 
 MART_COLUMNS = (*ORDER_COLUMNS, "load_ts")
 SNAPSHOT_COLUMNS = ("snapshot_date", "country_code", "total_orders", "total_revenue", "cancelled_orders")
@@ -66,7 +66,10 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, prev_run_ts, run_ts
     """
     staged = publish_table(incremental_extract(feed, "updated_at", prev_run_ts, run_ts), stage, root=root)
     batch = mart_rows(staged, run_ts)
-    current = spark.table(mart).select(*MART_COLUMNS)
+    current = current_table(spark, mart, root) if root else spark.table(mart)
+    if current is None:
+        raise RuntimeError(f"no {mart} to update; run a full refresh first")
+    current = current.select(*MART_COLUMNS)
     current = current.where(~(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
     return publish_table(upsert(current, batch, ("order_id",)), mart, root=root)
 
@@ -152,8 +155,7 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, run_ts, prev_run_ts, roo
     ts = as_timestamp(run_ts)
     with RunLock(spark, f"{root}/_orders_run.lock"):
         wait_for_feed(feed, ts, timeout_s=wait_timeout_s)
-        has_mart = spark.catalog.tableExists("orders_mart") and path_exists(spark, root)
-        if ts.day == 1 or not has_mart:
+        if ts.day == 1 or current_table(spark, "orders_mart", root) is None:
             mart = full_refresh(feed, ts, root)
         else:
             mart = incremental_upsert(spark, feed, prev_run_ts, ts, root)

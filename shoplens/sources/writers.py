@@ -118,3 +118,30 @@ def write_partitioned(df: DataFrame, path: str, col: str, derived: Column | None
     """
     out = df.withColumn(col, derived) if derived is not None else df
     out.repartition(col).write.mode(mode).partitionBy(col).parquet(path)
+
+
+def latest_version_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """The newest committed version folder of a table, or None.
+
+    Version folders are named by write time, and Spark marks a committed write
+    with ``_SUCCESS``, so the greatest name holding that marker is the latest
+    complete version. This lets a restarted job find its tables again.
+    """
+    base = f"{(root or f'{lake_root(spark)}/tables').rstrip('/')}/{name}"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
+    for folder in names:
+        if folder.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{folder}/_SUCCESS")):
+            return f"{base}/{folder}"
+    return None
+
+
+def current_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """The newest committed version of a table under a root, read from storage,
+    or None when it was never written. Used by jobs that resume after a stop."""
+    path = latest_version_path(spark, name, root)
+    return None if path is None else spark.read.parquet(path)
