@@ -73,3 +73,36 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, pairs: dict[str, Colu
                     F.when(issue == "changed", diffs).otherwise(F.array().cast("array<string>"))
                     .alias("differing_columns"))
             .where(F.col("issue").isNotNull()))
+
+
+def apply_versions(history: DataFrame | None, snapshot: DataFrame, keys: tuple[str, ...], ts,
+                   attrs: tuple[str, ...] = ()) -> DataFrame:
+    """System-versioned history after a refresh at time ``ts``.
+
+    Open rows (``valid_to`` NULL) whose key is missing from the snapshot, or
+    whose attributes changed, are closed at ``ts``; snapshot rows with a new
+    key or changed attributes open at ``ts``. Closed rows never change. Keys
+    match null-safely.
+    """
+    stamp = lit_ts(ts)
+    opened = snapshot.select(*keys, *attrs, stamp.alias("valid_from"),
+                             F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    if history is None:
+        return opened
+    closed = history.where(F.col("valid_to").isNotNull())
+    current = history.where(F.col("valid_to").isNull())
+    snap = snapshot.select(*[F.col(c).alias(f"__s_{c}") for c in (*keys, *attrs)])
+    same_key = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+        same_key = cond if same_key is None else same_key & cond
+    same_attrs = F.lit(True)
+    for a in attrs:
+        same_attrs = same_attrs & F.col(a).eqNullSafe(F.col(f"__s_{a}"))
+    matched = current.join(snap, same_key & same_attrs, "left_semi")
+    gone = (current.join(snap, same_key & same_attrs, "left_anti")
+            .withColumn("valid_to", stamp))
+    fresh = snap.join(current.select(*keys, *attrs), same_key & same_attrs, "left_anti").select(
+        *[F.col(f"__s_{c}").alias(c) for c in (*keys, *attrs)],
+        stamp.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    return closed.unionByName(matched).unionByName(gone).unionByName(fresh)

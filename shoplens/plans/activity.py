@@ -6,10 +6,12 @@ customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import lit_ts, lookback_filter
+from shoplens.operators.maintenance import apply_versions
+from shoplens.session import run_folder
 from shoplens.sources.tables import read_tables
 from shoplens.sources.writers import publish_table
 
@@ -53,6 +55,33 @@ def customer_activity(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, m
     return stored.select(*ACTIVITY_COLUMNS)
 
 
+HISTORY_KEYS = ("customer_id", "name", "event_type", "event_date", "revenue", "source", "copy_no")
+DEFAULT_REFRESHES = ("2024-11-30 12:00:00", "2024-12-31 12:00:00")
+
+
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Give repeated identical rows a copy number, so each row of the bag has
+    its own identity in the history. The processing time is not part of it."""
+    ident = [c for c in HISTORY_KEYS if c != "copy_no"]
+    w = Window.partitionBy(*ident).orderBy(F.lit(1))
+    return rows.select(*ident).withColumn("copy_no", F.row_number().over(w).cast("int"))
+
+
+def customer_activity_history(spark: SparkSession, base_dir: str, refreshes=DEFAULT_REFRESHES, mode: str = "months",
+                              root: str | None = None) -> DataFrame:
+    """System-versioned history of the customer activity table across its
+    refreshes: each row's valid_from is the refresh that first produced it and
+    valid_to the refresh where it disappeared (NULL while present)."""
+    customers, events = read_tables(spark, base_dir, "raw_customers", "raw_events")
+    root = root or run_folder(spark, "activity-history")
+    history = None
+    for as_of in refreshes:
+        snapshot = numbered_copies(activity_rows(customers, events, as_of, mode))
+        history = publish_table(apply_versions(history, snapshot, HISTORY_KEYS, as_of), "customer_activity_history",
+                                root=root)
+    return history
+
+
 # Reference SQL (DuckDB) for customer_activity at the default clock, calendar-month mode.
 CUSTOMER_ACTIVITY_SQL = """
 SELECT c.customer_id, c.name, e.event_type, e.event_date, e.revenue,
