@@ -1,19 +1,105 @@
 """Global orderings without a single-partition window.
 
 ``ROW_NUMBER``, ``NTILE``, ``RANK`` and ``LAG`` over a whole table normally
-move every row into one partition. Here the table is range-partitioned on the
-sort keys (Spark samples the boundaries), rows are numbered inside each range,
-and a per-range table of counts and last values, one row per range and so
-bounded by the partition count, supplies the offsets. Every result equals the
-single global window.
+move every row into one partition. Here rows are cut into ordered buckets,
+numbered inside each bucket in parallel, and a per-bucket table of counts and
+last values (one row per bucket, so bounded by the bucket count) supplies the
+offsets. Every result equals the single global window.
+
+Bucket boundaries come from one bounded sample of the sort keys, taken once
+and written into the plan as literals; a row's bucket is a binary search over
+them. The bucket is therefore a pure function of the row: every evaluation of
+the plan, including a recomputation after a lost executor, puts each row in
+the same bucket, which Spark's sampled range partitioning does not promise
+when the same data is partitioned twice.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "__range_part"
+_BUCKET = "__order_bucket"
+# Sampled keys per bucket when choosing boundaries, and a hard cap on the sample.
+SAMPLE_PER_BUCKET = 64
+SAMPLE_CAP = 200_000
+
+
+@dataclass(frozen=True)
+class Key:
+    """One sort key: a column, its direction and where NULLs go."""
+    name: str
+    ascending: bool = True
+    nulls_first: bool = True
+
+    def column(self) -> Column:
+        c = F.col(self.name)
+        if self.ascending:
+            return c.asc_nulls_first() if self.nulls_first else c.asc_nulls_last()
+        return c.desc_nulls_first() if self.nulls_first else c.desc_nulls_last()
+
+
+def asc(name: str, nulls_first: bool = True) -> Key:
+    return Key(name, True, nulls_first)
+
+
+def desc(name: str, nulls_first: bool = False) -> Key:
+    return Key(name, False, nulls_first)
+
+
+def _before(key: Key, value, dtype) -> Column:
+    """True where the row's key sorts strictly before the literal ``value``."""
+    c = F.col(key.name)
+    if value is None:
+        return F.lit(False) if key.nulls_first else c.isNotNull()
+    lit = F.lit(value).cast(dtype)
+    cmp = (c < lit) if key.ascending else (c > lit)
+    return (c.isNull() | cmp) if key.nulls_first else (c.isNotNull() & cmp)
+
+
+def _row_before(keys: list[Key], boundary: tuple, types: dict) -> Column:
+    """Lexicographic: the row sorts strictly before the boundary row."""
+    expr = None
+    for key, value in reversed(list(zip(keys, boundary))):
+        before = _before(key, value, types[key.name])
+        if expr is None:
+            expr = before
+        else:
+            lit = F.lit(value).cast(types[key.name])
+            expr = before | (F.col(key.name).eqNullSafe(lit) & expr)
+    return expr
+
+
+def _bucket_expr(keys: list[Key], bounds: list[tuple], types: dict, lo: int, hi: int) -> Column:
+    """Number of boundaries in ``bounds[lo:hi]`` at or before the row, plus ``lo``."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(_row_before(keys, bounds[mid], types), _bucket_expr(keys, bounds, types, lo, mid)) \
+        .otherwise(_bucket_expr(keys, bounds, types, mid + 1, hi))
+
+
+def order_buckets(df: DataFrame, keys: list[Key], buckets: int) -> Column:
+    """A column numbering ``buckets`` ordered key ranges of roughly equal size."""
+    rows = df.count()
+    if rows == 0 or buckets <= 1:
+        return F.lit(0)
+    names = [k.name for k in keys]
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
+    sample = (df.select(*names).sample(False, fraction, seed=17).limit(SAMPLE_CAP)
+              .orderBy(*[k.column() for k in keys]).collect())
+    if not sample:
+        return F.lit(0)
+    step = len(sample) / buckets
+    bounds = []
+    for i in range(1, buckets):
+        b = tuple(sample[min(len(sample) - 1, int(i * step))])
+        if not bounds or bounds[-1] != b:
+            bounds.append(b)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return _bucket_expr(keys, bounds, types, 0, len(bounds))
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -22,7 +108,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def global_order(df: DataFrame, order_cols: list[Column], lag_cols: tuple[str, ...] = (),
+def global_order(df: DataFrame, keys: list[Key], lag_cols: tuple[str, ...] = (),
                  weight: str | None = None, partitions: int | None = None,
                  position: str = "position", total: str = "total_rows") -> DataFrame:
     """Add the 1-based ``position`` of each row in the total order and ``total``.
@@ -30,12 +116,13 @@ def global_order(df: DataFrame, order_cols: list[Column], lag_cols: tuple[str, .
     For every name in ``lag_cols`` a column ``prev_<name>`` holds the value of
     the row just before in that order (NULL for the first row). With ``weight``,
     ``weight_before`` holds the sum of that column over all earlier rows. The
-    order should be total (add a unique tiebreak), as for any row number.
+    keys should give a total order (add a unique tiebreak), as for any row number.
     """
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn(_PART, F.spark_partition_id())
-    w = Window.partitionBy(_PART).orderBy(*order_cols)
-    local = ranged.withColumn("__rn", F.row_number().over(w))
+    order = [k.column() for k in keys]
+    bucketed = df.withColumn(_BUCKET, order_buckets(df, keys, n))
+    w = Window.partitionBy(_BUCKET).orderBy(*order)
+    local = bucketed.withColumn("__rn", F.row_number().over(w))
     for c in lag_cols:
         local = local.withColumn(f"__lag_{c}", F.lag(c).over(w))
     if weight:
@@ -47,8 +134,9 @@ def global_order(df: DataFrame, order_cols: list[Column], lag_cols: tuple[str, .
     aggs += [F.max_by(F.col(c), F.col("__rn")).alias(f"__last_{c}") for c in lag_cols]
     if weight:
         aggs.append(F.sum(weight).alias("__w"))
-    parts = Window.orderBy(_PART)
-    stats = local.groupBy(_PART).agg(*aggs)
+    # One row per bucket: the window over it is bounded by the bucket count.
+    parts = Window.orderBy(_BUCKET)
+    stats = local.groupBy(_BUCKET).agg(*aggs)
     stats = (stats
              .withColumn("__offset", F.coalesce(F.sum("__n").over(parts.rowsBetween(Window.unboundedPreceding, -1)),
                                                 F.lit(0)))
@@ -60,17 +148,16 @@ def global_order(df: DataFrame, order_cols: list[Column], lag_cols: tuple[str, .
         stats = stats.withColumn("__w_offset",
                                  F.coalesce(F.sum("__w").over(parts.rowsBetween(Window.unboundedPreceding, -1)),
                                             F.lit(0)))
-    keep = [_PART, "__offset", total] + [f"__prev_last_{c}" for c in lag_cols]
+    keep = [_BUCKET, "__offset", total] + [f"__prev_last_{c}" for c in lag_cols]
     keep += ["__w_offset"] if weight else []
-    # One row per range partition: the size is bounded by the partition count.
-    out = local.join(F.broadcast(stats.select(*keep)), _PART, "inner")
+    out = local.join(F.broadcast(stats.select(*keep)), _BUCKET, "inner")
     out = out.withColumn(position, (F.col("__offset") + F.col("__rn")).cast("long"))
     for c in lag_cols:
         out = out.withColumn(f"prev_{c}", F.when(F.col("__rn") == 1, F.col(f"__prev_last_{c}"))
                              .otherwise(F.col(f"__lag_{c}")))
     if weight:
         out = out.withColumn("weight_before", F.col("__w_offset") + F.col("__w_before"))
-    drop = [_PART, "__rn", "__offset", "__w_before", "__w_offset"]
+    drop = [_BUCKET, "__rn", "__offset", "__w_before", "__w_offset"]
     drop += [f"__lag_{c}" for c in lag_cols] + [f"__prev_last_{c}" for c in lag_cols]
     return out.drop(*drop)
 
@@ -90,18 +177,17 @@ def rank_by(df: DataFrame, key: str, descending: bool = True, name: str = "rank"
     """``RANK()`` over the whole table by one key: 1 + rows with a strictly
     better key. Only the distinct keys are ordered, then joined back."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__cnt"))
-    order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
+    order = desc(key, nulls_first=False) if descending else asc(key)
     ranked = (global_order(counts, [order], weight="__cnt", partitions=partitions)
               .select(F.col(key).alias("__rank_key"), (F.col("weight_before") + F.lit(1)).cast("int").alias(name)))
-    return (df.join(ranked, F.col(key).eqNullSafe(F.col("__rank_key")), "inner").drop("__rank_key"))
+    return df.join(ranked, F.col(key).eqNullSafe(F.col("__rank_key")), "inner").drop("__rank_key")
 
 
-def position_within(df: DataFrame, group: str, order_cols: list[Column], name: str,
+def position_within(df: DataFrame, group: str, keys: list[Key], name: str,
                     partitions: int | None = None) -> DataFrame:
     """``ROW_NUMBER()`` within groups, scalable when a group is huge: a global
     position in (group, order) minus the group's first position."""
-    ordered = global_order(df, [F.col(group).asc_nulls_first(), *order_cols], partitions=partitions,
-                           position="__gpos", total="__gtotal")
+    ordered = global_order(df, [asc(group), *keys], partitions=partitions, position="__gpos", total="__gtotal")
     starts = ordered.groupBy(group).agg(F.min("__gpos").alias("__gstart"))
     return (ordered.join(starts.withColumnRenamed(group, "__grp"), F.col(group).eqNullSafe(F.col("__grp")))
             .withColumn(name, (F.col("__gpos") - F.col("__gstart") + F.lit(1)).cast("int"))

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_date
 from shoplens.functions.numeric import half_up_quotient
-from shoplens.operators.ranking import global_order, ntile_from_position, position_within, rank_by
+from shoplens.operators.ranking import (Key, asc, desc, global_order, ntile_from_position, position_within,
+                                       rank_by)
 
 
-def spend_order() -> list[Column]:
+def spend_order() -> list[Key]:
     """Spend descending (NULLs last), then customer_id and name: a total order of groups."""
-    return [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_first(),
-            F.col("name").asc_nulls_first()]
+    return [desc("total_spent", nulls_first=False), asc("customer_id"), asc("name")]
 
 
 def lines_per_order(items: DataFrame) -> DataFrame:
