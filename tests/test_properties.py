@@ -26,14 +26,15 @@ rows_strategy = st.lists(
 
 
 @SETTINGS
-@given(rows_strategy, st.integers(1, 5))
-def test_global_order_equals_single_window(spark, rows, parts):
+@given(rows_strategy, st.integers(1, 5), st.sampled_from([0, 1000]))
+def test_global_order_equals_single_window(spark, rows, parts, small):
     data = [(i, v, g, k) for i, (v, g, k) in enumerate(rows)]
     df = spark.createDataFrame(data, "id long, v int, g string, k int")
     keys = [desc("v", nulls_first=False), asc("id")]
-    ours = (rank_by(global_order(df, keys, lag_cols=("v",), partitions=parts), "k", name="krank", partitions=parts)
+    ours = (rank_by(global_order(df, keys, lag_cols=("v",), partitions=parts, small_rows=small), "k", name="krank",
+                    partitions=parts, small_rows=small)
             .withColumn("q", ntile_from_position(F.col("position"), F.col("total_rows"), 4)))
-    ours = position_within(ours, "g", keys, "pos_in_g", partitions=parts)
+    ours = position_within(ours, "g", keys, "pos_in_g", partitions=parts, small_rows=small)
     w = Window.orderBy(F.col("v").desc_nulls_last(), "id")
     plain = df.select("id", F.row_number().over(w).alias("position"), F.ntile(4).over(w).alias("q"),
                       F.lag("v").over(w).alias("prev_v"),
