@@ -28,8 +28,9 @@ def stream_sessions(events: DataFrame, gap_minutes: int = 30, lateness: str = "4
     """Closed sessions from a clickstream stream, emitted once in append mode.
 
     Sessions are Spark session windows over each event's minute: two events
-    share a session when their minutes are at most ``gap`` apart, which is a
-    session gap of gap + 1 minutes on whole minutes. The watermark on that
+    share a session when their minutes are at most ``gap`` apart, and Spark
+    merges a window whose start equals the current session's end, so the
+    session gap on whole minutes is exactly ``gap``. The watermark on that
     minute drops rows more than ``lateness`` behind the greatest time seen and
     lets a session be emitted once nothing can extend it. Start and end come
     from the raw event times.
@@ -38,7 +39,7 @@ def stream_sessions(events: DataFrame, gap_minutes: int = 30, lateness: str = "4
                            fields=("device_os", "app_version", "experiment_bucket"), with_flag=False)
     timed = flat.withColumn("__minute", F.timestamp_seconds(minute_index(F.col("event_ts")) * F.lit(60)))
     sessions = (timed.withWatermark("__minute", lateness)
-                .groupBy(F.session_window("__minute", f"{gap_minutes + 1} minutes").alias("__w"), "user_id")
+                .groupBy(F.session_window("__minute", f"{gap_minutes} minutes").alias("__w"), "user_id")
                 .agg(F.min("event_ts").alias("session_start_ts"),
                      F.max("event_ts").alias("session_end_ts"),
                      F.count(F.lit(1)).alias("events_in_session"),
