@@ -125,3 +125,36 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Stack DataFrames with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def conform(df: DataFrame, targets: dict[str, str], strict: bool = True) -> DataFrame:
+    """Cast a whole table to declared types in one projection.
+
+    ``targets`` maps columns to type names; ``varchar(n)`` and ``char(n)``
+    cut text to n characters, ``boolean`` also accepts 0/1 numbers. Strict
+    casts raise on values that do not fit (ANSI casts); lenient ones give NULL.
+    """
+    cols = []
+    for f in df.schema.fields:
+        target = targets.get(f.name)
+        c = F.col(f"`{f.name}`")
+        if target is None:
+            cols.append(c)
+            continue
+        t = target.lower().replace(" ", "")
+        if t.startswith(("varchar(", "char(")):
+            width = int(t[t.index("(") + 1:-1])
+            out = F.substring(c.cast("string"), 1, width)
+        elif t == "boolean" and isinstance(f.dataType, T.NumericType):
+            out = F.when(c == 0, F.lit(False)).when(c == 1, F.lit(True))
+            if strict:
+                out = out.when(c.isNotNull(), F.raise_error(F.lit(f"{f.name} is not 0 or 1")))
+        else:
+            out = c.cast(t) if strict else c.try_cast(t)
+        cols.append(out.alias(f.name))
+    return df.select(*cols)
+
+
+def bag_difference(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows only in ``left`` and rows only in ``right``, counting repeats."""
+    return left.exceptAll(right), right.exceptAll(left)

@@ -145,3 +145,110 @@ def current_table(spark: SparkSession, name: str, root: str | None = None) -> Da
     or None when it was never written. Used by jobs that resume after a stop."""
     path = latest_version_path(spark, name, root)
     return None if path is None else spark.read.parquet(path)
+
+
+def create_table(spark: SparkSession, name: str, schema, root: str | None = None,
+                 partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Create an empty table with a declared schema (a first, empty version)."""
+    return publish_table(spark.createDataFrame([], schema), name, partition_by=partition_by, root=root)
+
+
+def append_rows(df: DataFrame, name: str, root: str | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Insert rows into a table's current version, by position or by a column list.
+
+    By position, the i-th column of ``df`` fills the i-th table column. With
+    ``columns``, those table columns are filled by name and the others get
+    NULL. The write appends new files in one job commit; nothing is rewritten.
+    """
+    spark = df.sparkSession
+    path = latest_version_path(spark, name, root)
+    if path is None:
+        raise ValueError(f"table {name} has no version under {root}")
+    target = spark.read.parquet(path).schema
+    if columns is None:
+        if len(df.columns) != len(target.fields):
+            raise ValueError("insert by position needs one value per table column")
+        aligned = df.select(*[F.col(f"`{src}`").cast(t.dataType).alias(t.name)
+                              for src, t in zip(df.columns, target.fields)])
+    else:
+        given = dict(zip(columns, df.columns))
+        aligned = df.select(*[(F.col(f"`{given[t.name]}`") if t.name in given else F.lit(None))
+                              .cast(t.dataType).alias(t.name) for t in target.fields])
+    aligned.write.mode("append").parquet(path)
+    return spark.read.schema(target).parquet(path)
+
+
+PARTITION_SCHEMES = ("date", "range", "list", "hash", "load_time")
+
+
+def partition_value(scheme: str, col: str, width: int | None = None, lists: dict | None = None,
+                    buckets: int | None = None, load_date=None) -> Column:
+    """The partition value of a row under one scheme.
+
+    ``date``: the day of a date or timestamp column. ``range``: the lower bound
+    of the integer range of ``width`` holding the value. ``list``: the name of
+    the list holding the value (``lists`` maps name to values; others go to
+    'other'). ``hash``: ``pmod(hash(col), buckets)``. ``load_time``: the load date.
+    """
+    c = F.col(col)
+    if scheme == "date":
+        return F.to_date(c)
+    if scheme == "range":
+        return (F.floor(c / F.lit(width)) * F.lit(width)).cast("long")
+    if scheme == "list":
+        expr = None
+        for label, values in (lists or {}).items():
+            cond = c.isin(*values)
+            expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+        return (expr.otherwise(F.lit("other")) if expr is not None else F.lit("other"))
+    if scheme == "hash":
+        return F.pmod(F.hash(c), F.lit(buckets))
+    if scheme == "load_time":
+        return F.lit(load_date).cast("date")
+    raise ValueError(f"scheme must be one of {PARTITION_SCHEMES}")
+
+
+def write_partitioned_by(df: DataFrame, path: str, scheme: str, col: str, part_col: str = "part",
+                         spread_by: tuple[str, ...] = (), **options) -> None:
+    """Write one folder per partition value under a scheme.
+
+    Rows are range-partitioned on (value, ``spread_by``) so one large value is
+    split over several tasks instead of landing in one.
+    """
+    out = df.withColumn(part_col, partition_value(scheme, col, **options))
+    out.repartitionByRange(F.col(part_col), *[F.col(c) for c in spread_by]) \
+        .write.mode("errorifexists").partitionBy(part_col).parquet(path)
+
+
+DISTRIBUTION_STYLES = ("even", "key", "all")
+
+
+def write_distributed(df: DataFrame, name: str, style: str, key: str | None = None,
+                      sort: tuple[str, ...] = (), buckets: int | None = None,
+                      root: str | None = None) -> DataFrame:
+    """Store a table with a distribution style and a compound sort key.
+
+    ``even`` spreads rows round-robin over equal files; ``key`` buckets rows by
+    the key so joins and groupings on it need no shuffle; ``all`` keeps one
+    small file meant to be broadcast to every task at read time (see
+    ``shoplens.operators.joins.checked_broadcast``).
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_version_path(spark, name, root)
+    if style == "even":
+        out = df.repartition(n)
+        (out.sortWithinPartitions(*sort) if sort else out).write.parquet(path)
+    elif style == "key":
+        spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}__bucketed")
+        writer = df.repartition(n, key).write.bucketBy(n, key)
+        writer = writer.sortBy(*sort) if sort else writer
+        writer.option("path", path).saveAsTable(f"{name}__bucketed")
+        spark.sql(f"CREATE OR REPLACE VIEW {_ident(name)} AS SELECT * FROM {name}__bucketed")
+        return spark.table(name)
+    elif style == "all":
+        out = df.coalesce(1)
+        (out.sortWithinPartitions(*sort) if sort else out).write.parquet(path)
+    else:
+        raise ValueError(f"style must be one of {DISTRIBUTION_STYLES}")
+    return register_version(spark, name, path, df)
