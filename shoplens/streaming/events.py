@@ -183,8 +183,10 @@ def run_dedup_stream(spark: SparkSession, landing: str, out: str, root: str, che
 
     Deliveries seen so far are kept in a state table, rewritten each batch
     with only those received within the horizon of the newest arrival, so the
-    state is bounded by the arrival rate, not by the table. State rows carry
-    their batch id: a replayed batch ignores and replaces its own rows.
+    state is bounded by the arrival rate, not by the table. This relies on the
+    landed files arriving in received_at order, as the collector writes them.
+    State rows carry their batch id: a replayed batch ignores and replaces its
+    own rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
