@@ -23,9 +23,21 @@ from shoplens.operators.orders import ORDER_COLUMNS, latest_versions
 from shoplens.plans.sql_common import current_orders_cte
 from shoplens.session import run_folder
 from shoplens.sources.tables import read_table
-from shoplens.sources.writers import current_table, publish_table, replace_partition
+from shoplens.sources.writers import current_partitioned, publish_partitions, publish_table, replace_partition
 
 MART_COLUMNS = (*ORDER_COLUMNS, "load_ts")
+# The mart is stored partitioned by the month of order_ts, so a run rewrites
+# only the months its changed orders fall in.
+MONTH = "order_month"
+MART_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
+    T.StructField("order_ts", T.TimestampNTZType()), T.StructField("order_status", T.StringType()),
+    T.StructField("order_amount", T.DecimalType(10, 2)), T.StructField("currency_code", T.StringType()),
+    T.StructField("country_code", T.StringType()), T.StructField("load_ts", T.TimestampNTZType()),
+    T.StructField(MONTH, T.DateType())])
+# Upper bound on the months one run may rewrite one by one; beyond it the
+# run rewrites the whole mart.
+MAX_TOUCHED_MONTHS = 10_000
 SNAPSHOT_COLUMNS = ("snapshot_date", "country_code", "total_orders", "total_revenue", "cancelled_orders")
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("country_code", T.StringType()), T.StructField("total_orders", T.LongType()),
@@ -40,6 +52,10 @@ DEFAULT_SNAPSHOT_DAY = "2024-11-14"
 DEFAULT_DAILY_RUN = ("2024-12-17 02:00:00", "2024-12-18 02:00:00")
 
 
+def order_month(ts_col: str = "order_ts"):
+    return F.trunc(F.to_date(F.col(ts_col)), "month")
+
+
 def mart_rows(staged: DataFrame, load_ts) -> DataFrame:
     """One row per non-NULL order_id (its latest staged version) plus every
     staged row with a NULL id, stamped with the load time."""
@@ -52,7 +68,21 @@ def full_refresh(feed: DataFrame, run_ts, root: str | None = None,
     replace the whole mart from it."""
     cutoff = whole_seconds(run_ts)
     staged = publish_table(feed.where(F.col("updated_at") < lit_ts(cutoff)), stage, root=root)
-    return publish_table(mart_rows(staged, run_ts), mart, root=root)
+    return publish_partitions(mart_rows(staged, run_ts).withColumn(MONTH, order_month()), mart, MONTH, root=root)
+
+
+def read_mart(spark: SparkSession, root: str | None = None, mart: str = "orders_mart") -> DataFrame | None:
+    """The mart's current rows (with its month column), rebuilt from storage."""
+    return current_partitioned(spark, mart, MART_SCHEMA, MONTH, root)
+
+
+def touched_months(*frames: DataFrame) -> list:
+    """Distinct months of the given rows, collected: at most one value per
+    calendar month of the data, so the list is small."""
+    values: set = set()
+    for frame in frames:
+        values |= {r[0] for r in frame.select(MONTH).distinct().collect()}
+    return sorted(values, key=lambda v: (v is None, v))
 
 
 def incremental_upsert(spark: SparkSession, feed: DataFrame, prev_run_ts, run_ts, root: str | None = None,
@@ -60,18 +90,31 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, prev_run_ts, run_ts
     """Stage only the window ``[prev_run_ts, run_ts)`` and merge its latest
     versions into the mart as one atomic change.
 
-    Replaying the same window gives the same mart: the batch replaces its
-    orders again, and NULL-id rows loaded by this run time are removed before
-    they are appended again.
+    Only the months holding a changed order, before or after the change, are
+    rewritten; the other months of the new version are the folders already
+    written. Replaying the same window gives the same mart: the batch
+    replaces its orders again, and NULL-id rows loaded by this run time are
+    removed before they are appended again.
     """
     staged = publish_table(incremental_extract(feed, "updated_at", prev_run_ts, run_ts), stage, root=root)
-    batch = mart_rows(staged, run_ts)
-    current = current_table(spark, mart, root) if root else spark.table(mart)
+    batch = mart_rows(staged, run_ts).withColumn(MONTH, order_month())
+    current = read_mart(spark, root, mart)
     if current is None:
         raise RuntimeError(f"no {mart} to update; run a full refresh first")
-    current = current.select(*MART_COLUMNS)
-    current = current.where(~(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
-    return publish_table(upsert(current, batch, ("order_id",)), mart, root=root)
+    keys = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    new_months = touched_months(batch)
+    old_months = touched_months(current.join(keys, "order_id", "left_semi"),
+                                current.where(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
+    months = sorted(set(new_months) | set(old_months), key=lambda v: (v is None, v))
+    if len(months) > MAX_TOUCHED_MONTHS:
+        part, replaced = current, None
+    else:
+        part, replaced = current.where(F.col(MONTH).isin(*months)), months
+    part = part.where(~(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
+    merged = upsert(part, batch, ("order_id",)).select(*MART_SCHEMA.fieldNames())
+    # Only a month that held a changed order's old version can end up empty.
+    emptied = [m for m in old_months if m not in set(new_months)]
+    return publish_partitions(merged, mart, MONTH, replaced, root, maybe_empty=emptied)
 
 
 def count_invalid(mart: DataFrame) -> DataFrame:
@@ -155,12 +198,14 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, run_ts, prev_run_ts, roo
     ts = as_timestamp(run_ts)
     with RunLock(spark, f"{root}/_orders_run.lock"):
         wait_for_feed(feed, ts, timeout_s=wait_timeout_s)
-        if ts.day == 1 or current_table(spark, "orders_mart", root) is None:
+        if ts.day == 1 or read_mart(spark, root) is None:
             mart = full_refresh(feed, ts, root)
         else:
             mart = incremental_upsert(spark, feed, prev_run_ts, ts, root)
         record_quality(count_invalid(mart), ts, f"{root}/orders_quality")
-        return write_snapshot(mart, ts.date(), f"{root}/orders_daily_snapshot")
+        # The run date's rows sit in one month partition; the filter prunes the rest.
+        month = ts.date().replace(day=1)
+        return write_snapshot(mart.where(F.col(MONTH) == F.lit(month)), ts.date(), f"{root}/orders_daily_snapshot")
 
 
 # Registered jobs over a base folder of landed tables.

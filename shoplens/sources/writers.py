@@ -29,11 +29,15 @@ def _ident(name: str) -> str:
     return name
 
 
-def new_version_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """A fresh folder for the next version of a table."""
+def new_version_path(spark: SparkSession, name: str, root: str | None = None, kind: str = "full") -> str:
+    """A fresh folder for the next version of a table.
+
+    ``kind`` is ``full`` for a complete table, or ``part`` for a version that
+    holds only the partitions it rewrote.
+    """
     base = root or f"{lake_root(spark)}/tables"
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{base.rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{base.rstrip('/')}/{name}/v-{stamp}-{kind}-{uuid.uuid4().hex[:8]}"
 
 
 def clustered(df: DataFrame, cols: list[str] | tuple[str, ...], files: int | None = None) -> DataFrame:
@@ -252,3 +256,104 @@ def write_distributed(df: DataFrame, name: str, style: str, key: str | None = No
     else:
         raise ValueError(f"style must be one of {DISTRIBUTION_STYLES}")
     return register_version(spark, name, path, df)
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _committed_versions(spark: SparkSession, base: str) -> list[str]:
+    fs, hpath = _file_system(spark, base)
+    if not fs.exists(hpath):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    jvm = spark.sparkContext._jvm
+    return [n for n in names
+            if n.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{n}/_SUCCESS"))]
+
+
+def partition_folders(spark: SparkSession, name: str, part_col: str, root: str | None = None) -> dict[str, str]:
+    """The current folder of every partition value of a table written with
+    ``publish_partitions``: the newest full version, overridden value by value
+    by later partial versions. Derived from committed folders alone, so a
+    restarted job rebuilds the same table without any catalog."""
+    base = f"{(root or f'{lake_root(spark)}/tables').rstrip('/')}/{name}"
+    versions = _committed_versions(spark, base)
+    fulls = [i for i, v in enumerate(versions) if "-full-" in v]
+    start = fulls[-1] if fulls else 0
+    prefix = f"{part_col}="
+    mapping: dict[str, str] = {}
+    for version in versions[start:]:
+        fs, hpath = _file_system(spark, f"{base}/{version}")
+        for st in fs.listStatus(hpath):
+            folder = st.getPath().getName()
+            if st.isDirectory() and folder.startswith(prefix):
+                mapping[folder[len(prefix):]] = f"{base}/{version}/{folder}"
+    return mapping
+
+
+def _attach(spark: SparkSession, name: str, schema, part_col: str, version_path: str,
+            mapping: dict[str, str]) -> str:
+    """A catalog table whose partitions live in the given folders."""
+    version_table = _ident(f"{name}__{version_path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}")
+    if spark.catalog.tableExists(version_table):
+        return version_table
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {version_table} ({cols}) USING parquet PARTITIONED BY ({part_col}) "
+              f"LOCATION '{version_path}'")
+    if mapping:
+        specs = " ".join(f"PARTITION ({part_col}='{value}') LOCATION '{folder}'"
+                         for value, folder in sorted(mapping.items()) if value != "__HIVE_DEFAULT_PARTITION__")
+        if specs:
+            spark.sql(f"ALTER TABLE {version_table} ADD IF NOT EXISTS {specs}")
+    return version_table
+
+
+def current_partitioned(spark: SparkSession, name: str, schema, part_col: str,
+                        root: str | None = None) -> DataFrame | None:
+    """The current rows of a partition-versioned table, or None if never written.
+
+    ``schema`` lists the stored columns with the partition column last.
+    """
+    mapping = partition_folders(spark, name, part_col, root)
+    if not mapping:
+        base = f"{(root or f'{lake_root(spark)}/tables').rstrip('/')}/{name}"
+        if not _committed_versions(spark, base):
+            return None
+    base = f"{(root or f'{lake_root(spark)}/tables').rstrip('/')}/{name}"
+    latest = _committed_versions(spark, base)[-1]
+    table = _attach(spark, name, schema, part_col, f"{base}/{latest}", mapping)
+    return spark.table(table)
+
+
+def publish_partitions(df: DataFrame, name: str, part_col: str, replaced: list | None = None,
+                       root: str | None = None, maybe_empty: list | None = None) -> DataFrame:
+    """Write a partitioned table version and repoint ``name`` to it in one step.
+
+    With ``replaced`` None the version is the whole table. Otherwise ``df``
+    holds the new rows of exactly the ``replaced`` partition values: only those
+    are written (a value that may end with no rows, listed in ``maybe_empty``
+    and by default all of ``replaced``, gets an empty file, so it hides the
+    older folder), and the new version's catalog table takes every other
+    partition from the folders where it already lies. Untouched partitions are
+    never copied, so a run costs what it changed.
+    """
+    spark = df.sparkSession
+    path = new_version_path(spark, name, root, "full" if replaced is None else "part")
+    data_schema = df.drop(part_col).schema
+    if replaced is None:
+        df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+    else:
+        for value in (replaced if maybe_empty is None else maybe_empty):
+            spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(
+                partition_folder(path, part_col, value))
+        df.write.mode("append").partitionBy(part_col).parquet(path)
+    mapping = partition_folders(spark, name, part_col, root)
+    schema = df.select(*[c for c in df.columns if c != part_col], part_col).schema
+    table = _attach(spark, name, schema, part_col, path, mapping)
+    select = ", ".join(f"`{c}`" for c in schema.fieldNames())
+    # The one atomic step: the public name now reads the new version.
+    spark.sql(f"CREATE OR REPLACE VIEW {_ident(name)} AS SELECT {select} FROM {table}")
+    return spark.table(name)

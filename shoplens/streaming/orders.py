@@ -14,15 +14,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.dates import lit_ts
 from shoplens.operators.orders import ORDER_COLUMNS
-from shoplens.plans.orders_mart import MART_COLUMNS
+from shoplens.plans.orders_mart import (MART_COLUMNS, MART_SCHEMA, MAX_TOUCHED_MONTHS, MONTH, order_month,
+                                        touched_months)
 from shoplens.sources.tables import SCHEMAS
-from shoplens.sources.writers import current_table, publish_table
+from shoplens.sources.writers import current_partitioned, current_table, publish_partitions, publish_table
 from shoplens.streaming.common import batch_stamp, landed_stream, run_available
 
-STATE_COLUMNS = (*MART_COLUMNS, "updated_at", "null_id_batch")
+STATE_COLUMNS = (*MART_COLUMNS, "updated_at", "null_id_batch", MONTH)
+STATE_SCHEMA = T.StructType(MART_SCHEMA.fields[:-1] + [T.StructField("updated_at", T.TimestampNTZType()),
+                                                      T.StructField("null_id_batch", T.LongType()),
+                                                      MART_SCHEMA.fields[-1]])
 SUMMARY_COLUMNS = ("snapshot_date", "country_code", "total_orders", "total_revenue", "cancelled_orders")
 
 
@@ -33,7 +38,8 @@ def merge_batch(mart: DataFrame | None, batch: DataFrame, load_ts, batch_id: int
                            F.lit(False).alias("__existing"))
     keyed = stamped.where(F.col("order_id").isNotNull())
     nulls = (stamped.where(F.col("order_id").isNull())
-             .select(*MART_COLUMNS, "updated_at", F.lit(batch_id).cast("long").alias("null_id_batch")))
+             .select(*MART_COLUMNS, "updated_at", F.lit(batch_id).cast("long").alias("null_id_batch"),
+                     order_month().alias(MONTH)))
     if mart is None:
         candidates = keyed
         others = None
@@ -50,7 +56,8 @@ def merge_batch(mart: DataFrame | None, batch: DataFrame, load_ts, batch_id: int
     winners = (candidates.groupBy("order_id")
                .agg(F.max(F.struct(*order, "load_ts")).alias("w"))
                .select("order_id", *[F.col(f"w.{c}") for c in order if c != "__existing"], F.col("w.load_ts"))
-               .select(*MART_COLUMNS, "updated_at", F.lit(None).cast("long").alias("null_id_batch")))
+               .select(*MART_COLUMNS, "updated_at", F.lit(None).cast("long").alias("null_id_batch"),
+                       order_month().alias(MONTH)))
     out = winners.unionByName(nulls)
     if others is not None:
         out = out.unionByName(others.select(*STATE_COLUMNS)).unionByName(kept_nulls.select(*STATE_COLUMNS))
@@ -95,11 +102,28 @@ class OrdersStream:
     def _table(self, name: str) -> DataFrame | None:
         return current_table(self.spark, name, self.root)
 
+    def _state(self) -> DataFrame | None:
+        return current_partitioned(self.spark, self.mart, STATE_SCHEMA, MONTH, self.root)
+
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         load_ts = batch_stamp(spark, f"{self.root}/batch_log", batch_id)
-        before = self._table(self.mart)
-        after = publish_table(merge_batch(before, batch, load_ts, batch_id), self.mart, root=self.root)
+        before = self._state()
+        if before is None:
+            merged, months = merge_batch(None, batch, load_ts, batch_id), None
+        else:
+            # Rewrite only the months of the batch's orders, old and new.
+            keys = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+            new_months = touched_months(batch.select(order_month().alias(MONTH)))
+            old_months = touched_months(before.join(keys, "order_id", "left_semi"),
+                                        before.where(F.col("null_id_batch") == F.lit(batch_id)))
+            months = sorted(set(new_months) | set(old_months), key=lambda v: (v is None, v))
+            part = before.where(F.col(MONTH).isin(*months)) if len(months) <= MAX_TOUCHED_MONTHS else before
+            months = months if len(months) <= MAX_TOUCHED_MONTHS else None
+            merged = merge_batch(part, batch, load_ts, batch_id)
+        # Only a month that held a changed order's old version can end up empty.
+        emptied = [m for m in old_months if m not in set(new_months)] if before is not None else []
+        after = publish_partitions(merged, self.mart, MONTH, months, self.root, maybe_empty=emptied)
         if self.with_totals:
             touched = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
             totals = self._table(self.totals)
@@ -112,7 +136,7 @@ class OrdersStream:
         run_available(stream.writeStream.foreachBatch(self._merge), f"{self.root}/_checkpoint")
 
     def mart_rows(self) -> DataFrame:
-        return self._table(self.mart).select(*MART_COLUMNS)
+        return self._state().select(*MART_COLUMNS)
 
     def totals_rows(self) -> DataFrame:
         return self._table(self.totals).select(*SUMMARY_COLUMNS)

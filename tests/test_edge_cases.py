@@ -262,3 +262,21 @@ def test_stratified_sample_takes_exact_shares(spark):
     assert counts == {"OPEN": 3, None: 1, "SHIPPED": 1}
     again = estimates.stratified_order_sample(spark, base, fraction=0.01, seed=3)
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_incremental_upsert_moves_an_order_between_months(spark, tmp_path):
+    feed = spark.createDataFrame([
+        ("O1", "C1", ts("2024-01-15 09:00:00"), "OPEN", money("5.00"), "USD", "US", ts("2024-01-15 09:00:00")),
+        ("O2", "C2", ts("2024-01-20 09:00:00"), "OPEN", money("6.00"), "USD", "US", ts("2024-01-20 09:00:00")),
+        ("O1", "C1", ts("2024-02-10 09:00:00"), "OPEN", money("5.00"), "USD", "US", ts("2024-02-11 09:00:00")),
+        ("O2", "C2", ts("2024-03-02 09:00:00"), "OPEN", money("6.00"), "USD", "US", ts("2024-02-12 09:00:00")),
+        (None, "C3", ts("2024-02-13 09:00:00"), "OPEN", money("7.00"), "USD", "US", ts("2024-02-13 09:00:00")),
+    ], SCHEMAS["order_feed"])
+    root = str(tmp_path)
+    orders_mart.full_refresh(feed, "2024-02-01 00:00:00", root)
+    for _ in range(2):
+        orders_mart.incremental_upsert(spark, feed, "2024-02-01 00:00:00", "2024-03-01 00:00:00", root)
+        rows = sorted((r.order_id or "", r.order_month.isoformat(), r.load_ts.isoformat())
+                      for r in orders_mart.read_mart(spark, root).collect())
+        assert rows == [("", "2024-02-01", "2024-03-01T00:00:00"), ("O1", "2024-02-01", "2024-03-01T00:00:00"),
+                        ("O2", "2024-03-01", "2024-03-01T00:00:00")]
