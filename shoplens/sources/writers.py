@@ -42,9 +42,13 @@ def new_version_path(spark: SparkSession, name: str, root: str | None = None, ki
 
 def clustered(df: DataFrame, cols: list[str] | tuple[str, ...], files: int | None = None) -> DataFrame:
     """Range-partition on the columns and sort inside each file, so every file
-    covers its own key range and min/max statistics let readers skip files."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    covers its own key range and min/max statistics let readers skip files.
+
+    Without a file count, adaptive execution merges small ranges, so the
+    number of files follows the data size rather than a fixed setting.
+    """
+    ranged = df.repartitionByRange(files, *cols) if files else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols)
 
 
 def register_version(spark: SparkSession, name: str, path: str, df: DataFrame, fmt: str = "parquet",
