@@ -171,17 +171,32 @@ def wait_for_feed(feed: DataFrame, run_ts, timeout_s: float = 3600.0, poll_s: fl
 
 
 class RunLock:
-    """One run at a time: a marker file created with create-new semantics."""
+    """One run at a time: a marker file created with create-new semantics that
+    names the run holding it. A retry of the same run may take over a marker
+    left by a failed attempt; another run is refused while it exists."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, run_key: str):
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._key = run_key
         self._held = False
 
+    def _holder(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return stream.readUTF()
+        finally:
+            stream.close()
+
     def __enter__(self):
-        if not self._fs.createNewFile(self._path):
-            raise RuntimeError(f"another run holds {self._path}")
+        try:
+            out = self._fs.create(self._path, False)
+            out.writeUTF(self._key)
+            out.close()
+        except Exception:
+            if self._holder() != self._key:
+                raise RuntimeError(f"another run holds {self._path}") from None
         self._held = True
         return self
 
@@ -196,7 +211,7 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, run_ts, prev_run_ts, roo
     """The daily run: wait for the feed, full reload on day 1 of a month, else
     windowed upsert; record the quality count; replace the run date's snapshot."""
     ts = as_timestamp(run_ts)
-    with RunLock(spark, f"{root}/_orders_run.lock"):
+    with RunLock(spark, f"{root}/_orders_run.lock", ts.isoformat()):
         wait_for_feed(feed, ts, timeout_s=wait_timeout_s)
         if ts.day == 1 or read_mart(spark, root) is None:
             mart = full_refresh(feed, ts, root)

@@ -280,3 +280,18 @@ def test_incremental_upsert_moves_an_order_between_months(spark, tmp_path):
                       for r in orders_mart.read_mart(spark, root).collect())
         assert rows == [("", "2024-02-01", "2024-03-01T00:00:00"), ("O1", "2024-02-01", "2024-03-01T00:00:00"),
                         ("O2", "2024-03-01", "2024-03-01T00:00:00")]
+
+
+def test_run_lock_refuses_other_runs_and_admits_retries(spark, tmp_path):
+    path = str(tmp_path / "run.lock")
+    first = orders_mart.RunLock(spark, path, "2024-12-18T02:00:00")
+    first.__enter__()
+    with orders_mart.RunLock(spark, path, "2024-12-18T02:00:00"):
+        pass
+    first = orders_mart.RunLock(spark, path, "2024-12-18T02:00:00")
+    first.__enter__()
+    with pytest.raises(RuntimeError):
+        orders_mart.RunLock(spark, path, "2024-12-19T02:00:00").__enter__()
+    first.__exit__(None, None, None)
+    with orders_mart.RunLock(spark, path, "2024-12-19T02:00:00"):
+        pass
