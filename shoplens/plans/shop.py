@@ -421,3 +421,68 @@ SELECT CAST(a.cohort_month AS DATE) AS cohort_month, a.months_since, s.cohort_si
        CAST(a.active_customers AS DOUBLE) / s.cohort_size AS retention
 FROM a JOIN s ON s.cohort_month = a.cohort_month WHERE a.months_since >= 0
 """
+
+
+def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order month and payment method: distinct orders, revenue and the
+    method's share of the month's distinct orders.
+
+    Orders are the distinct order rows with a date; a NULL method is a group.
+    Month totals are one row per month, joined back to the method rows.
+    """
+    rows = read_table(spark, base_dir, "raw_orders").where(F.col("order_date").isNotNull()).distinct() \
+        .withColumn("order_month", F.trunc("order_date", "month"))
+    per_method = (rows.groupBy("order_month", "payment_method")
+                  .agg(F.count_distinct("order_id").alias("orders"),
+                       F.sum("total_amount").cast("decimal(20,2)").alias("revenue")))
+    per_month = rows.groupBy("order_month").agg(F.count_distinct("order_id").alias("month_orders"))
+    return (per_method.join(per_month, "order_month")
+            .select("order_month", "payment_method", "orders", "revenue",
+                    (F.col("orders").cast("double") / F.col("month_orders").cast("double")).alias("order_share")))
+
+
+def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cohort of first-order month: customers, and the share who ordered
+    again within 30 and within 90 days of their first order.
+
+    The next order comes from the month-chunked next-row operator, so a
+    reseller with many orders does not sit in one task.
+    """
+    gaps = customer_order_gaps(spark, base_dir)
+    first = (gaps.groupBy("customer_id")
+             .agg(F.min(F.struct("order_date", "order_id", "days_to_next")).alias("f"))
+             .select(F.trunc("f.order_date", "month").alias("cohort_month"), F.col("f.days_to_next").alias("gap")))
+    return (first.groupBy("cohort_month")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("gap") <= 30).alias("repeat_30d"),
+                 F.count_if(F.col("gap") <= 90).alias("repeat_90d"))
+            .withColumn("repeat_30d_rate", F.col("repeat_30d").cast("double") / F.col("customers").cast("double"))
+            .withColumn("repeat_90d_rate", F.col("repeat_90d").cast("double") / F.col("customers").cast("double")))
+
+
+# Reference SQL (DuckDB) for payment_method_mix.
+PAYMENT_METHOD_MIX_SQL = """
+WITH o AS (SELECT DISTINCT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+           FROM raw_orders WHERE order_date IS NOT NULL),
+m AS (SELECT order_month, count(DISTINCT order_id) AS month_orders FROM o GROUP BY order_month)
+SELECT o.order_month, o.payment_method, count(DISTINCT o.order_id) AS orders,
+       CAST(sum(o.total_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(count(DISTINCT o.order_id) AS DOUBLE) / any_value(m.month_orders) AS order_share
+FROM o JOIN m ON m.order_month = o.order_month
+GROUP BY o.order_month, o.payment_method
+"""
+
+# Reference SQL (DuckDB) for repeat_purchase_rate.
+REPEAT_PURCHASE_RATE_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_id, order_date FROM raw_orders
+           WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL),
+g AS (SELECT customer_id, order_id, order_date,
+             date_diff('day', order_date, lead(order_date) OVER w) AS gap,
+             row_number() OVER w AS rn
+      FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id))
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS cohort_month, count(*) AS customers,
+       count(*) FILTER (WHERE gap <= 30) AS repeat_30d, count(*) FILTER (WHERE gap <= 90) AS repeat_90d,
+       CAST(count(*) FILTER (WHERE gap <= 30) AS DOUBLE) / count(*) AS repeat_30d_rate,
+       CAST(count(*) FILTER (WHERE gap <= 90) AS DOUBLE) / count(*) AS repeat_90d_rate
+FROM g WHERE rn = 1 GROUP BY 1
+"""
