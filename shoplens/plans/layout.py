@@ -13,8 +13,9 @@ from shoplens.operators.orders import latest_versions
 from shoplens.plans.sql_common import current_orders_cte
 from shoplens.session import run_folder
 from shoplens.sources.tables import SCHEMAS, read_table, table_path
-from shoplens.sources.writers import (clustered, new_version_path, publish_table, register_version,
-                                      replace_partition, write_files)
+from shoplens.sources.writers import (bucketed_version, clustered, current_partitioned, new_version_path,
+                                      publish_partitions, publish_table, register_version, replace_partition,
+                                      write_files)
 
 APP_DAY_SCHEMA = T.StructType(SCHEMAS["app_events"].fields + [T.StructField("event_day", T.DateType())])
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
@@ -28,29 +29,34 @@ def export_orders_files(spark: SparkSession, base_dir: str, fmt: str = "parquet"
     return spark.read.schema(SCHEMAS["raw_orders"]).format(fmt).load(path)
 
 
-def write_events_by_day(events: DataFrame, path: str) -> None:
-    """Store clickstream rows with one folder per event day (NULL days in one folder).
+def write_events_by_day(events: DataFrame, root: str, name: str = "app_events_by_day") -> DataFrame:
+    """Store clickstream rows with one partition per event day (NULL days in one).
 
     Rows are range-partitioned on (day, event time) so a busy day is split
     over several tasks and files instead of one.
     """
     with_day = events.withColumn("event_day", F.to_date("event_ts"))
-    (with_day.repartitionByRange(F.col("event_day"), F.col("event_ts"))
-     .write.mode("errorifexists").partitionBy("event_day").parquet(path))
+    spread = with_day.repartitionByRange(F.col("event_day"), F.col("event_ts"))
+    return publish_partitions(spread, name, "event_day", None, root)
 
 
-def rewrite_event_day(events: DataFrame, path: str, day) -> None:
+def rewrite_event_day(events: DataFrame, root: str, day, name: str = "app_events_by_day") -> DataFrame:
     """Replace one event day of the stored clickstream, leaving other days alone."""
     rows = events.where(F.to_date("event_ts") == F.lit(day)) if day is not None else \
         events.where(F.col("event_ts").isNull())
-    replace_partition(rows.withColumn("event_day", F.to_date("event_ts")), path, "event_day", day)
+    return replace_partition(rows.withColumn("event_day", F.to_date("event_ts")), name, "event_day", day, root)
 
 
-def partition_app_events_by_day(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_events_by_day(spark: SparkSession, root: str, name: str = "app_events_by_day") -> DataFrame:
+    """The stored day-partitioned clickstream, rebuilt from its folders."""
+    return current_partitioned(spark, name, APP_DAY_SCHEMA, "event_day", root)
+
+
+def partition_app_events_by_day(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store the clickstream partitioned by event day and read it back."""
-    path = out_dir or f"{run_folder(spark, 'layout')}/app_events_by_day"
-    write_events_by_day(read_table(spark, base_dir, "app_events"), path)
-    return spark.read.schema(APP_DAY_SCHEMA).parquet(path)
+    root = root or run_folder(spark, "layout")
+    write_events_by_day(read_table(spark, base_dir, "app_events"), root)
+    return read_events_by_day(spark, root)
 
 
 def cluster_orders_by_customer(spark: SparkSession, base_dir: str, files: int | None = None,
@@ -68,10 +74,7 @@ def bucket_order_items(spark: SparkSession, base_dir: str, buckets: int = 8, tab
     order read without a shuffle."""
     items = read_table(spark, base_dir, "raw_order_items")
     path = new_version_path(spark, table, root or run_folder(spark, "layout"))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (items.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
-     .option("path", path).saveAsTable(table))
-    return spark.table(table)
+    return bucketed_version(items, table, "order_id", buckets, ("order_id",), path)
 
 
 def compact_table(spark: SparkSession, name: str, source: DataFrame, source_path: str, target_bytes: int,

@@ -144,17 +144,16 @@ def snapshot_rows(orders: DataFrame, day) -> DataFrame:
                     "cancelled_orders"))
 
 
-def write_snapshot(orders: DataFrame, day, path: str) -> DataFrame:
+def write_snapshot(orders: DataFrame, day, root: str, name: str = "orders_daily_snapshot") -> DataFrame:
     """Replace one day of the snapshot table, even with no rows, and return that day."""
-    spark = orders.sparkSession
     d = as_date(day)
-    replace_partition(snapshot_rows(orders, d), path, "snapshot_date", d.isoformat())
-    return read_snapshot(spark, path).where(F.col("snapshot_date") == F.lit(d))
+    stored = replace_partition(snapshot_rows(orders, d), name, "snapshot_date", d.isoformat(), root)
+    return stored.select(*SNAPSHOT_COLUMNS).where(F.col("snapshot_date") == F.lit(d))
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The snapshot table with its declared column order."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)
+def read_snapshot(spark: SparkSession, root: str, name: str = "orders_daily_snapshot") -> DataFrame:
+    """The snapshot table with its declared column order, rebuilt from its folders."""
+    return current_partitioned(spark, name, SNAPSHOT_SCHEMA, "snapshot_date", root).select(*SNAPSHOT_COLUMNS)
 
 
 def wait_for_feed(feed: DataFrame, run_ts, timeout_s: float = 3600.0, poll_s: float = 300.0) -> None:
@@ -197,6 +196,10 @@ class RunLock:
         except Exception:
             if self._holder() != self._key:
                 raise RuntimeError(f"another run holds {self._path}") from None
+            # A retry of the same run takes the marker over by writing it anew.
+            out = self._fs.create(self._path, True)
+            out.writeUTF(self._key)
+            out.close()
         self._held = True
         return self
 
@@ -220,7 +223,7 @@ def daily_refresh(spark: SparkSession, feed: DataFrame, run_ts, prev_run_ts, roo
         record_quality(count_invalid(mart), ts, f"{root}/orders_quality")
         # The run date's rows sit in one month partition; the filter prunes the rest.
         month = ts.date().replace(day=1)
-        return write_snapshot(mart.where(F.col(MONTH) == F.lit(month)), ts.date(), f"{root}/orders_daily_snapshot")
+        return write_snapshot(mart.where(F.col(MONTH) == F.lit(month)), ts.date(), root)
 
 
 # Registered jobs over a base folder of landed tables.
@@ -262,7 +265,7 @@ def orders_daily_snapshot(spark: SparkSession, base_dir: str, day=DEFAULT_SNAPSH
     """Replace one day's per-country summary of the current orders."""
     feed = read_table(spark, base_dir, "order_feed")
     root = run_folder(spark, "orders")
-    return write_snapshot(latest_versions(feed), day, f"{root}/orders_daily_snapshot")
+    return write_snapshot(latest_versions(feed), day, root)
 
 
 _MART_SELECT = """

@@ -107,25 +107,16 @@ def partition_folder(path: str, col: str, value) -> str:
     return f"{path.rstrip('/')}/{col}={value}"
 
 
-def replace_partition(df: DataFrame, path: str, col: str, value) -> None:
-    """Idempotently replace the rows of one partition value.
-
-    The named partition folder is overwritten, even with no rows, so a rerun
-    that finds nothing removes the earlier rows; other partitions are untouched.
-    ``df`` must hold only rows of that value; the partition column is dropped
-    because the folder name carries it.
-    """
-    df.drop(col).write.mode("overwrite").parquet(partition_folder(path, col, value))
-
-
-def write_partitioned(df: DataFrame, path: str, col: str, derived: Column | None = None,
-                      mode: str = "errorifexists") -> None:
-    """Write one folder per value of a (possibly derived) partition column.
-
-    Rows are first grouped by that value so each task writes few folders.
+def replace_partition(df: DataFrame, name: str, col: str, value, root: str | None = None) -> DataFrame:
+    """Idempotently replace the rows of one partition value of a table.
+
+    The value's rows go to a new version folder, even with no rows, and the
+    new version takes every other partition from where it already lies; the
+    table's name then points at it. A rerun that finds nothing leaves the
+    value empty, other values are untouched, and no file is deleted.
+    ``df`` must hold only rows of that value.
     """
-    out = df.withColumn(col, derived) if derived is not None else df
-    out.repartition(col).write.mode(mode).partitionBy(col).parquet(path)
+    return publish_partitions(df, name, col, [value], root, maybe_empty=[value])
 
 
 def latest_version_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
@@ -248,12 +239,7 @@ def write_distributed(df: DataFrame, name: str, style: str, key: str | None = No
         out = df.repartition(n)
         (out.sortWithinPartitions(*sort) if sort else out).write.parquet(path)
     elif style == "key":
-        spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}__bucketed")
-        writer = df.repartition(n, key).write.bucketBy(n, key)
-        writer = writer.sortBy(*sort) if sort else writer
-        writer.option("path", path).saveAsTable(f"{name}__bucketed")
-        spark.sql(f"CREATE OR REPLACE VIEW {_ident(name)} AS SELECT * FROM {name}__bucketed")
-        return spark.table(name)
+        return bucketed_version(df, name, key, n, sort, path)
     elif style == "all":
         out = df.coalesce(1)
         (out.sortWithinPartitions(*sort) if sort else out).write.parquet(path)
@@ -308,10 +294,10 @@ def _attach(spark: SparkSession, name: str, schema, part_col: str, version_path:
     spark.sql(f"CREATE TABLE {version_table} ({cols}) USING parquet PARTITIONED BY ({part_col}) "
               f"LOCATION '{version_path}'")
     if mapping:
+        # The NULL partition is named by Spark's default partition name.
         specs = " ".join(f"PARTITION ({part_col}='{value}') LOCATION '{folder}'"
-                         for value, folder in sorted(mapping.items()) if value != "__HIVE_DEFAULT_PARTITION__")
-        if specs:
-            spark.sql(f"ALTER TABLE {version_table} ADD IF NOT EXISTS {specs}")
+                         for value, folder in sorted(mapping.items()))
+        spark.sql(f"ALTER TABLE {version_table} ADD IF NOT EXISTS {specs}")
     return version_table
 
 
@@ -351,7 +337,7 @@ def publish_partitions(df: DataFrame, name: str, part_col: str, replaced: list |
         df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
     else:
         for value in (replaced if maybe_empty is None else maybe_empty):
-            spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(
+            spark.createDataFrame([], data_schema).coalesce(1).write.mode("errorifexists").parquet(
                 partition_folder(path, part_col, value))
         df.write.mode("append").partitionBy(part_col).parquet(path)
     mapping = partition_folders(spark, name, part_col, root)
@@ -361,3 +347,17 @@ def publish_partitions(df: DataFrame, name: str, part_col: str, replaced: list |
     # The one atomic step: the public name now reads the new version.
     spark.sql(f"CREATE OR REPLACE VIEW {_ident(name)} AS SELECT {select} FROM {table}")
     return spark.table(name)
+
+
+def bucketed_version(df: DataFrame, name: str, key: str, buckets: int, sort: tuple[str, ...], path: str) -> DataFrame:
+    """Write a bucketed, sorted version as its own catalog table and point
+    ``name`` at it; every version has a table name of its own, so nothing is
+    dropped or overwritten."""
+    spark = df.sparkSession
+    version_table = _ident(f"{name}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}")
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer = writer.sortBy(*sort) if sort else writer
+    writer.option("path", path).saveAsTable(version_table)
+    select = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {_ident(name)} AS SELECT {select} FROM {version_table}")
+    return spark.table(name)

@@ -234,12 +234,13 @@ def test_emptied_day_removes_old_snapshot_rows(spark, tmp_path):
         ("O2", "C1", ts("2024-05-02 10:00:00"), "OPEN", money("4.00"), "USD", "US"),
     ], "order_id string, customer_id string, order_ts timestamp_ntz, order_status string, "
        "order_amount decimal(10,2), currency_code string, country_code string")
-    path = str(tmp_path / "snapshot")
-    first = orders_mart.write_snapshot(orders, "2024-05-01", path).collect()
+    root = str(tmp_path / "snapshot")
+    first = orders_mart.write_snapshot(orders, "2024-05-01", root).collect()
     assert [(r.country_code, r.total_orders, r.cancelled_orders) for r in first] == [("US", 1, 1)]
-    orders_mart.write_snapshot(orders, "2024-05-02", path)
-    assert orders_mart.write_snapshot(orders.where("order_id = 'O2'"), "2024-05-01", path).count() == 0
-    assert orders_mart.read_snapshot(spark, path).count() == 1
+    orders_mart.write_snapshot(orders, "2024-05-02", root)
+    assert orders_mart.write_snapshot(orders.where("order_id = 'O2'"), "2024-05-01", root).count() == 0
+    assert orders_mart.read_snapshot(spark, root).count() == 1
+    assert orders_mart.write_snapshot(orders, "2024-05-01", root).count() == 1
 
 
 def test_special_characters_survive_export(spark, tmp_path):

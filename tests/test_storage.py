@@ -105,16 +105,19 @@ def test_day_partitions_and_one_day_rewrite(spark, tmp_path):
         ("A", "U1", ts("2024-10-01 10:00:00"), "VIEW", None, ts("2024-10-01 10:00:01")),
         ("B", "U1", ts("2024-10-02 10:00:00"), "VIEW", None, ts("2024-10-02 10:00:01")),
         ("C", "U2", None, "VIEW", None, ts("2024-10-02 10:00:01"))]})
-    path = str(tmp_path / "by_day")
-    back = layout.partition_app_events_by_day(spark, base, out_dir=path)
+    root = str(tmp_path)
+    back = layout.partition_app_events_by_day(spark, base, root=root)
     assert back.count() == 3
-    assert {p for p in os.listdir(path) if p.startswith("event_day=")} == {
+    (version,) = [v for v in os.listdir(tmp_path / "app_events_by_day") if v.startswith("v-")]
+    assert {p for p in os.listdir(tmp_path / "app_events_by_day" / version) if p.startswith("event_day=")} == {
         "event_day=2024-10-01", "event_day=2024-10-02", "event_day=__HIVE_DEFAULT_PARTITION__"}
+    assert back.where(F.col("event_day").isNull()).count() == 1
     replacement = spark.createDataFrame([("Z", "U9", ts("2024-10-01 11:00:00"), "LOGIN", None,
                                           ts("2024-10-01 11:00:02"))], SCHEMAS["app_events"])
-    layout.rewrite_event_day(replacement, path, "2024-10-01")
-    again = spark.read.schema(layout.APP_DAY_SCHEMA).parquet(path)
+    layout.rewrite_event_day(replacement, root, "2024-10-01")
+    again = layout.read_events_by_day(spark, root)
     assert sorted(r.event_id for r in again.collect()) == ["B", "C", "Z"]
+    assert sorted(r.event_id for r in again.where(F.col("event_day") == "2024-10-02").collect()) == ["B"]
 
 
 def test_compaction_sizes_files(spark, tmp_path):
