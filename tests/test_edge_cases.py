@@ -296,3 +296,29 @@ def test_run_lock_refuses_other_runs_and_admits_retries(spark, tmp_path):
     first.__exit__(None, None, None)
     with orders_mart.RunLock(spark, path, "2024-12-19T02:00:00"):
         pass
+
+
+def test_activity_history_opens_and_closes_rows(spark, tmp_path):
+    base = landed(spark, {
+        "raw_customers": [("C1", "Ann", None, None, None, None)],
+        "raw_events": _events(("E1", "C1", "view", d("2024-08-15"), None, "email"),
+                              ("E2", "C1", "view", d("2024-10-15"), None, "email"),
+                              ("E2", "C1", "view", d("2024-10-15"), None, "email"),
+                              ("E3", "C1", "purchase", d("2024-12-20"), money("9.00"), None)),
+    })
+    history = activity.customer_activity_history(
+        spark, base, refreshes=("2024-11-30 12:00:00", "2024-12-31 12:00:00"), root=str(tmp_path))
+    got = sorted((r.event_date.isoformat(), r.copy_no, r.valid_from.isoformat(),
+                  r.valid_to.isoformat() if r.valid_to else None) for r in history.collect())
+    # The first refresh keeps events from 2024-08-30 on, with no upper bound; the
+    # second from 2024-09-30 on, so E1 appears in neither and nothing closes.
+    assert got == [("2024-10-15", 1, "2024-11-30T12:00:00", None), ("2024-10-15", 2, "2024-11-30T12:00:00", None),
+                   ("2024-12-20", 1, "2024-11-30T12:00:00", None)]
+    base2 = landed(spark, {
+        "raw_customers": [("C1", "Ann", None, None, None, None)],
+        "raw_events": _events(("E1", "C1", "view", d("2024-09-10"), None, "email")),
+    })
+    closed = activity.customer_activity_history(
+        spark, base2, refreshes=("2024-11-30 12:00:00", "2024-12-31 12:00:00"), root=str(tmp_path / "b"))
+    assert [(r.valid_from.isoformat(), r.valid_to.isoformat()) for r in closed.collect()] == [
+        ("2024-11-30T12:00:00", "2024-12-31T12:00:00")]
