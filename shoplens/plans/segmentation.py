@@ -69,10 +69,14 @@ customer_purchases AS (
 
 _SPEND_ORDER_SQL = "total_spent DESC NULLS LAST, customer_id ASC NULLS FIRST, name ASC NULLS FIRST"
 
-# Reference SQL (DuckDB) for customer_segmentation at as_of 2024-12-31 over 365 days.
-# Rounding is done in integer arithmetic: DuckDB would otherwise go through doubles.
-CUSTOMER_SEGMENTATION_SQL = f"""
-WITH {_PURCHASES_CTE.format(as_of=DEFAULT_AS_OF, days=365)},
+
+def segmentation_sql(as_of: str, days: int = 365) -> str:
+    """Reference SQL (DuckDB) for customer_segmentation at one scoring date.
+
+    Rounding is done in integer arithmetic: DuckDB would otherwise go through doubles.
+    """
+    return f"""
+WITH {_PURCHASES_CTE.format(as_of=as_of, days=days)},
 ranked AS (
     SELECT *,
            CAST(NTILE(4) OVER (ORDER BY {_SPEND_ORDER_SQL}) AS INTEGER) AS spend_quartile,
@@ -103,6 +107,20 @@ FROM segmented
 WHERE customer_lifetime_days > 0
 """
 
+
+# Reference SQL (DuckDB) for customer_segmentation at as_of 2024-12-31 over 365 days.
+CUSTOMER_SEGMENTATION_SQL = segmentation_sql(DEFAULT_AS_OF)
+
+# Reference SQL (DuckDB) for segment_transitions from 2024-06-30 to 2024-12-31.
+SEGMENT_TRANSITIONS_SQL = f"""
+WITH a AS ({segmentation_sql("2024-06-30")}),
+b AS ({segmentation_sql("2024-12-31")})
+SELECT COALESCE(a.customer_segment, 'NONE') AS from_segment, COALESCE(b.customer_segment, 'NONE') AS to_segment,
+       count(*) AS customers
+FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id AND a.name IS NOT DISTINCT FROM b.name
+GROUP BY 1, 2
+"""
+
 # Reference SQL (DuckDB) for customer_spend_ranking at as_of 2024-12-31 over 365 days.
 CUSTOMER_SPEND_RANKING_SQL = f"""
 WITH {_PURCHASES_CTE.format(as_of=DEFAULT_AS_OF, days=365)}
