@@ -51,3 +51,35 @@ def test_top_products_contain_every_clear_winner(spark):
             assert pid in top
         if pid in top:
             assert abs(top[pid] - c) <= 0.001 * total
+
+
+def test_duplicate_groups_equal_union_find(spark):
+    base = data_dir("odd")
+    rows = read_table(spark, base, "raw_customers").select("customer_id", "email").collect()
+    ids = sorted({r.customer_id for r in rows})
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_email = {}
+    for r in rows:
+        email = (r.email or "").strip(" \t\n\r\x0b\x0c").lower()
+        if "@" in email:
+            by_email.setdefault(email, set()).add(r.customer_id)
+    for members in by_email.values():
+        members = sorted(members)
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for i in ids:
+        groups.setdefault(find(i), set()).add(i)
+    emails_of = {root: {e for e, ms in by_email.items() if ms & members} for root, members in groups.items()}
+    want = {i: (min(groups[find(i)]), len(groups[find(i)]), len(emails_of[find(i)])) for i in ids}
+    got = {r.customer_id: (r.group_id, r.group_size, r.emails)
+           for r in estimates.customer_duplicate_groups(spark, base).collect()}
+    assert got == want
