@@ -55,12 +55,25 @@ def register_version(spark: SparkSession, name: str, path: str, df: DataFrame, f
                      partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Create a catalog table over a written version and repoint ``name`` to it."""
     name = _ident(name)
-    version_table = _ident(f"{name}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {version_table} ({cols}) USING {fmt}{parts} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {version_table}")
+    if fmt == "parquet" and len(partition_by) == 1:
+        # The writer knows the folders it just wrote: list them once and attach
+        # them, rather than have the catalog rediscover them with a Spark job.
+        part = partition_by[0]
+        mapping = {}
+        fs, hpath = _file_system(spark, path)
+        for st in fs.listStatus(hpath):
+            folder = st.getPath().getName()
+            if st.isDirectory() and folder.startswith(f"{part}="):
+                mapping[folder[len(part) + 1:]] = f"{path.rstrip('/')}/{folder}"
+        ordered = df.select(*[c for c in df.columns if c != part], part).schema
+        version_table = _attach(spark, name, ordered, part, path, mapping)
+    else:
+        version_table = _ident(f"{name}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {version_table} ({cols}) USING {fmt}{parts} LOCATION '{path}'")
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {version_table}")
     select = ", ".join(f"`{c}`" for c in df.columns)
     # The one atomic step: the public name now reads the new version.
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM {version_table}")
@@ -74,7 +87,10 @@ def publish_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (),
     spark = df.sparkSession
     path = new_version_path(spark, name, root)
     out = df
-    if cluster_by or partition_by:
+    # Clustering range-partitions on the partition and cluster keys; without a
+    # cluster key each task writes its own rows to their partition folders, with
+    # no shuffle and no sampling pass over the input.
+    if cluster_by:
         out = clustered(out, [*partition_by, *cluster_by], files)
     writer = out.write.mode("errorifexists").format(fmt)
     if codec:
@@ -294,7 +310,8 @@ def _attach(spark: SparkSession, name: str, schema, part_col: str, version_path:
     spark.sql(f"CREATE TABLE {version_table} ({cols}) USING parquet PARTITIONED BY ({part_col}) "
               f"LOCATION '{version_path}'")
     if mapping:
-        # The NULL partition is named by Spark's default partition name.
+        # The NULL partition is named by Spark's default partition name; values
+        # are written as Spark escaped them in the folder names.
         specs = " ".join(f"PARTITION ({part_col}='{value}') LOCATION '{folder}'"
                          for value, folder in sorted(mapping.items()))
         spark.sql(f"ALTER TABLE {version_table} ADD IF NOT EXISTS {specs}")
