@@ -65,14 +65,22 @@ def first_last_touch_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_product_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per order: its products as a sorted list and a joined distinct string."""
+    """One row per order: its products as a sorted list and a joined distinct string.
+
+    Lines are first counted per (order, product) map-side, so an order with
+    many repeated lines ships one row per distinct product through the
+    shuffle; the repeats are expanded only when the output row is built.
+    """
     items = read_table(spark, base_dir, "raw_order_items")
-    return (items.groupBy("order_id")
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.sort_array(F.collect_list("product_id")).alias("products"),
-                 F.array_sort(F.collect_set("product_id")).alias("distinct"))
-            .select("order_id", "line_count", "products", F.array_join("distinct", ",").alias("product_list"),
-                    F.size("distinct").cast("long").alias("distinct_products")))
+    pairs = items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_order = (pairs.groupBy("order_id")
+                 .agg(F.sum("n").alias("line_count"),
+                      F.sort_array(F.collect_list(F.struct("product_id", "n"))).alias("pairs")))
+    products = F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["product_id"], p["n"].cast("int"))))
+    distinct = F.transform("pairs", lambda p: p["product_id"])
+    return per_order.select("order_id", F.col("line_count").cast("long").alias("line_count"),
+                            products.alias("products"), F.array_join(distinct, ",").alias("product_list"),
+                            F.size("pairs").cast("long").alias("distinct_products"))
 
 
 def customer_spend(orders: DataFrame) -> DataFrame:
