@@ -76,13 +76,20 @@ def read_mart(spark: SparkSession, root: str | None = None, mart: str = "orders_
     return current_partitioned(spark, mart, MART_SCHEMA, MONTH, root)
 
 
-def touched_months(*frames: DataFrame) -> list:
-    """Distinct months of the given rows, collected: at most one value per
-    calendar month of the data, so the list is small."""
-    values: set = set()
-    for frame in frames:
-        values |= {r[0] for r in frame.select(MONTH).distinct().collect()}
-    return sorted(values, key=lambda v: (v is None, v))
+def _month_order(v):
+    return (v is None, v)
+
+
+def new_and_old_months(new: DataFrame, *old: DataFrame) -> tuple[list, list]:
+    """Months holding new rows and months holding old rows, in one collected
+    aggregate (one row per month, so the result is small)."""
+    tagged = new.select(MONTH, F.lit(True).alias("__new"))
+    for frame in old:
+        tagged = tagged.unionByName(frame.select(MONTH, F.lit(False).alias("__new")))
+    rows = tagged.groupBy(MONTH).agg(F.max("__new").alias("n"), F.min("__new").alias("o")).collect()
+    new_months = sorted((r[MONTH] for r in rows if r["n"]), key=_month_order)
+    old_months = sorted((r[MONTH] for r in rows if not r["o"]), key=_month_order)
+    return new_months, old_months
 
 
 def incremental_upsert(spark: SparkSession, feed: DataFrame, prev_run_ts, run_ts, root: str | None = None,
@@ -102,10 +109,10 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, prev_run_ts, run_ts
     if current is None:
         raise RuntimeError(f"no {mart} to update; run a full refresh first")
     keys = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    new_months = touched_months(batch)
-    old_months = touched_months(current.join(keys, "order_id", "left_semi"),
-                                current.where(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
-    months = sorted(set(new_months) | set(old_months), key=lambda v: (v is None, v))
+    new_months, old_months = new_and_old_months(
+        batch, current.join(keys, "order_id", "left_semi"),
+        current.where(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
+    months = sorted(set(new_months) | set(old_months), key=_month_order)
     if len(months) > MAX_TOUCHED_MONTHS:
         part, replaced = current, None
     else:

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from shoplens.functions.dates import lit_ts
 from shoplens.operators.orders import ORDER_COLUMNS
-from shoplens.plans.orders_mart import (MART_COLUMNS, MART_SCHEMA, MAX_TOUCHED_MONTHS, MONTH, order_month,
-                                        touched_months)
+from shoplens.plans.orders_mart import (MART_COLUMNS, MART_SCHEMA, MAX_TOUCHED_MONTHS, MONTH, new_and_old_months,
+                                        order_month)
 from shoplens.sources.tables import SCHEMAS
 from shoplens.sources.writers import current_partitioned, current_table, publish_partitions, publish_table
 from shoplens.streaming.common import batch_stamp, landed_stream, run_available
@@ -114,9 +114,9 @@ class OrdersStream:
         else:
             # Rewrite only the months of the batch's orders, old and new.
             keys = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-            new_months = touched_months(batch.select(order_month().alias(MONTH)))
-            old_months = touched_months(before.join(keys, "order_id", "left_semi"),
-                                        before.where(F.col("null_id_batch") == F.lit(batch_id)))
+            new_months, old_months = new_and_old_months(
+                batch.select(order_month().alias(MONTH)), before.join(keys, "order_id", "left_semi"),
+                before.where(F.col("null_id_batch") == F.lit(batch_id)))
             months = sorted(set(new_months) | set(old_months), key=lambda v: (v is None, v))
             part = before.where(F.col(MONTH).isin(*months)) if len(months) <= MAX_TOUCHED_MONTHS else before
             months = months if len(months) <= MAX_TOUCHED_MONTHS else None
