@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,11 +117,18 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", codec: str = "sn
     df.write.mode(mode).format(fmt).option("compression", codec_option(fmt, codec)).save(path)
 
 
+# Characters Spark percent-escapes in partition folder names.
+_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+
+
 def partition_folder(path: str, col: str, value) -> str:
-    """The folder of one value of a partition column, as Spark names it."""
-    if value is None:
+    """The folder of one value of a partition column, named as Spark names it
+    (NULL and empty text go to the default partition; special characters are
+    percent-escaped)."""
+    if value is None or value == "":
         return f"{path.rstrip('/')}/{col}=__HIVE_DEFAULT_PARTITION__"
-    return f"{path.rstrip('/')}/{col}={value}"
+    text = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in str(value))
+    return f"{path.rstrip('/')}/{col}={text}"
 
 
 def replace_partition(df: DataFrame, name: str, col: str, value, root: str | None = None) -> DataFrame:
@@ -300,6 +308,11 @@ def partition_folders(spark: SparkSession, name: str, part_col: str, root: str |
     return mapping
 
 
+def _sql_text(value: str) -> str:
+    """Text for a single-quoted SQL literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _attach(spark: SparkSession, name: str, schema, part_col: str, version_path: str,
             mapping: dict[str, str]) -> str:
     """A catalog table whose partitions live in the given folders."""
@@ -312,7 +325,7 @@ def _attach(spark: SparkSession, name: str, schema, part_col: str, version_path:
     if mapping:
         # The NULL partition is named by Spark's default partition name; values
         # are written as Spark escaped them in the folder names.
-        specs = " ".join(f"PARTITION ({part_col}='{value}') LOCATION '{folder}'"
+        specs = " ".join(f"PARTITION ({part_col}='{_sql_text(unquote(value))}') LOCATION '{_sql_text(folder)}'"
                          for value, folder in sorted(mapping.items()))
         spark.sql(f"ALTER TABLE {version_table} ADD IF NOT EXISTS {specs}")
     return version_table

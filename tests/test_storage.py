@@ -151,3 +151,17 @@ def test_export_money_values_round_trip(spark, tmp_path):
     base = landed(spark, {"raw_orders": rows})
     back = layout.export_orders_files(spark, base, "orc", "snappy", out_dir=str(tmp_path / "o"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_text_partitions_with_special_characters_round_trip(spark, tmp_path):
+    from shoplens.sources.writers import publish_partitions, replace_partition
+    df = spark.createDataFrame([(1, "a b"), (2, "x/y"), (3, "it's"), (4, None)], "n int, p string")
+    stored = publish_partitions(df, "special_parts", "p", root=str(tmp_path))
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted([(1, "a b"), (2, "x/y"), (3, "it's"), (4, None)],
+                                                                    key=repr)
+    again = replace_partition(spark.createDataFrame([(9, "a b")], "n int, p string"), "special_parts", "p", "a b",
+                              str(tmp_path))
+    assert sorted(r.n for r in again.collect()) == [2, 3, 4, 9]
+    emptied = replace_partition(spark.createDataFrame([], "n int, p string"), "special_parts", "p", "x/y",
+                                str(tmp_path))
+    assert sorted(r.n for r in emptied.collect()) == [3, 4, 9]
