@@ -120,3 +120,55 @@ def test_half_up_quotient_is_exact(spark, pairs):
     # Python's ROUND_HALF_UP rounds ties away from zero, as the operator does.
     want = [(Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for n, d in pairs]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "c", None]), max_size=4), min_size=1, max_size=4))
+def test_apply_versions_tracks_presence(spark, snapshots):
+    from shoplens.operators.maintenance import apply_versions
+    history = None
+    times = [dt.datetime(2024, 1, 1 + i) for i in range(len(snapshots))]
+    for at, keys in zip(times, snapshots):
+        snap = spark.createDataFrame([(k,) for k in sorted(set(keys), key=repr)] or [("__none__",)], "k string")
+        if not keys:
+            snap = snap.where("false")
+        else:
+            snap = snap.dropDuplicates()
+        history = apply_versions(history, snap, ("k",), at.isoformat(sep=" ")).persist()
+    got = sorted(((r.k, r.valid_from, r.valid_to) for r in history.collect()), key=repr)
+    want = []
+    for key in {k for keys in snapshots for k in keys}:
+        start = None
+        for at, keys in zip(times, snapshots):
+            if key in keys and start is None:
+                start = at
+            elif key not in keys and start is not None:
+                want.append((key, start, at))
+                start = None
+        if start is not None:
+            want.append((key, start, None))
+    assert got == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["O1", "O2", "O3"]), st.sampled_from(["C1", "C2", None]),
+                          st.integers(0, 3), st.integers(0, 48), st.sampled_from(["OPEN", "CANCELLED"])),
+                min_size=1, max_size=12))
+def test_summary_refresh_equals_full_recompute(spark, changes):
+    from decimal import Decimal as Dec
+
+    from shoplens.operators.orders import current_orders_at
+    from shoplens.plans.history import daily_summary, refresh_summary
+    start = dt.datetime(2024, 3, 1)
+    rows = [(o, c, start + dt.timedelta(days=day), status, Dec("1.00") + day, "EUR", "DE",
+             start + dt.timedelta(hours=hours)) for o, c, day, hours, status in changes]
+    feed = spark.createDataFrame(rows, "order_id string, customer_id string, order_ts timestamp_ntz, "
+                                       "order_status string, order_amount decimal(10,2), currency_code string, "
+                                       "country_code string, updated_at timestamp_ntz")
+    fx = spark.createDataFrame([("EUR", dt.date(2024, 3, 2), Dec("1.100000"))],
+                               "currency_code string, rate_date date, rate_to_usd decimal(12,6)")
+    prev, run = "2024-03-01 12:00:00", "2024-03-02 12:00:00"
+    before = daily_summary(current_orders_at(feed, prev, keep_null_ids=False), fx)
+    refreshed = refresh_summary(before, feed, fx, prev, run)
+    full = daily_summary(current_orders_at(feed, run, keep_null_ids=False), fx)
+    assert sorted(map(tuple, refreshed.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
