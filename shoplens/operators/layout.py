@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.ranking import asc, order_buckets
+
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under a path, listed by Spark itself.
@@ -49,13 +51,13 @@ def zorder_key(df: DataFrame, text_col: str, ts_col: str, bits: int = 10) -> Dat
     """Add ``__z``: an interleaving of the text column's rank bucket and the
     timestamp's position in its range, each scaled to ``bits`` bits.
 
-    The text column is mapped to ordered buckets by range partitioning (Spark
-    samples the boundaries), so the mapping keeps order and equal values
-    share a bucket. The timestamp is scaled between its minimum and maximum.
+    The text column is mapped to ordered buckets by a binary search over
+    sampled boundaries (no shuffle), so the mapping keeps order and equal
+    values share a bucket. The timestamp is scaled between its minimum and
+    maximum.
     """
     buckets = 1 << bits
-    ranged = df.repartitionByRange(buckets, F.col(text_col).asc_nulls_first()).withColumn(
-        "__ub", F.spark_partition_id())
+    ranged = df.withColumn("__ub", order_buckets(df, [asc(text_col)], buckets))
     bounds = df.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None or hi is None or hi == lo:
