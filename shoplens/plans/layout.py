@@ -87,6 +87,34 @@ def compact_table(spark: SparkSession, name: str, source: DataFrame, source_path
     return register_version(spark, name, path, source)
 
 
+def compact_partitioned_table(spark: SparkSession, name: str, source: DataFrame, source_path: str,
+                              part_col: str, target_bytes: int, sort_cols: list[str], root: str) -> DataFrame:
+    """Compact a partitioned table: each partition gets its own number of files
+    near ``target_bytes`` (the last one smaller), rows sorted within files.
+
+    Partition sizes come from a listing of the stored files, one row per
+    partition, which is broadcast; rows are spread over their partition's
+    files by a hash, so a large partition is written by many tasks.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(source_path)
+             .select(F.regexp_extract("path", f"/{part_col}=([^/]*)/", 1).alias("__folder"), "length"))
+    per_part = (files.groupBy("__folder").agg(F.sum("length").alias("__bytes"))
+                .select("__folder", F.greatest(F.lit(1), F.ceil(F.col("__bytes") / F.lit(target_bytes)))
+                        .cast("int").alias("__files")))
+    folder_of = F.when(F.col(part_col).isNull(), F.lit("__HIVE_DEFAULT_PARTITION__")) \
+        .otherwise(F.col(part_col).cast("string"))
+    # One row per partition: the broadcast side is bounded by the partition count.
+    spread = (source.withColumn("__folder", folder_of)
+              .join(F.broadcast(per_part), "__folder", "left")
+              .withColumn("__file", F.pmod(F.xxhash64(*source.columns),
+                                           F.coalesce(F.col("__files"), F.lit(1)).cast("long")))
+              .repartition(part_col, "__file")
+              .sortWithinPartitions(part_col, "__file", *sort_cols)
+              .drop("__folder", "__files", "__file"))
+    return publish_partitions(spread, name, part_col, None, root)
+
+
 def compact_app_events(spark: SparkSession, base_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES,
                        root: str | None = None) -> DataFrame:
     """Compact the landed clickstream into files near the target size, rows

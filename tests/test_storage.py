@@ -165,3 +165,20 @@ def test_text_partitions_with_special_characters_round_trip(spark, tmp_path):
     emptied = replace_partition(spark.createDataFrame([], "n int, p string"), "special_parts", "p", "x/y",
                                 str(tmp_path))
     assert sorted(r.n for r in emptied.collect()) == [3, 4, 9]
+
+
+def test_partitioned_compaction_sizes_each_day(spark, tmp_path):
+    source = read_table(spark, data_dir("sf0.01"), "app_events").withColumn("event_day", F.to_date("event_ts"))
+    landed_path = str(tmp_path / "landed")
+    source.repartition(20).write.partitionBy("event_day").parquet(landed_path)
+    landed_df = spark.read.parquet(landed_path)
+    out = layout.compact_partitioned_table(spark, "compact_days", landed_df, landed_path, "event_day", 4_000,
+                                           ["received_at"], str(tmp_path / "lake"))
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, landed_df.select(*out.columns)
+                                                                     .collect()), key=repr)
+    version = latest_version_path(spark, "compact_days", str(tmp_path / "lake"))
+    per_day = [len([f for f in os.listdir(os.path.join(local_path(version), d)) if f.endswith(".parquet")])
+               for d in os.listdir(local_path(version)) if d.startswith("event_day=")]
+    landed_per_day = [len([f for f in os.listdir(os.path.join(landed_path, d)) if f.endswith(".parquet")])
+                      for d in os.listdir(landed_path) if d.startswith("event_day=")]
+    assert sum(per_day) < sum(landed_per_day)
