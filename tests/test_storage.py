@@ -182,3 +182,20 @@ def test_partitioned_compaction_sizes_each_day(spark, tmp_path):
     landed_per_day = [len([f for f in os.listdir(os.path.join(landed_path, d)) if f.endswith(".parquet")])
                       for d in os.listdir(landed_path) if d.startswith("event_day=")]
     assert sum(per_day) < sum(landed_per_day)
+
+
+def test_partition_versions_rebuild_without_the_catalog(spark, tmp_path):
+    from shoplens.sources.writers import current_partitioned, publish_partitions, replace_partition
+    root = str(tmp_path)
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, p string")
+    publish_partitions(df, "restart_demo", "p", root=root)
+    replace_partition(spark.createDataFrame([(7, "a")], "n int, p string"), "restart_demo", "p", "a", root)
+    want = sorted(map(tuple, spark.table("restart_demo").collect()), key=repr)
+    # Forget every catalog entry, as a new session on a fresh catalog would.
+    for table in spark.catalog.listTables():
+        if table.name.startswith("restart_demo"):
+            kind = "VIEW" if table.tableType in ("VIEW", "TEMPORARY") else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS {table.name}")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("p", T.StringType())])
+    rebuilt = current_partitioned(spark, "restart_demo", schema, "p", root)
+    assert sorted(map(tuple, rebuilt.collect()), key=repr) == want == sorted([(7, "a"), (2, "b"), (3, None)], key=repr)
