@@ -73,3 +73,18 @@ def test_no_python_in_hot_paths(spark):
                segmentation.customer_spend_ranking(spark, base)):
         text = plan(df, "simple")
         assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_mart_reads_prune_to_touched_months(spark, tmp_path):
+    import datetime as dt
+
+    from shoplens.plans import orders_mart
+    feed = read_table(spark, data_dir("sf0.01"), "order_feed")
+    root = str(tmp_path)
+    orders_mart.full_refresh(feed, "2024-12-01 02:00:00", root)
+    mart = orders_mart.read_mart(spark, root)
+    text = plan(mart.where(F.col(orders_mart.MONTH).isin(dt.date(2024, 11, 1), dt.date(2024, 10, 1))))
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
+    assert filters and "order_month" in filters[0]
+    total_parts = mart.select(orders_mart.MONTH).distinct().count()
+    assert total_parts > 2
