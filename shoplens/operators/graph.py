@@ -1,12 +1,11 @@
-"""Connected components of a bipartite graph by iterative minimum labels.
-
-Items (such as customer ids) link through shared attributes (such as an email
-address). Each round, every attribute takes the smallest label of its items
-and every item the smallest label of its attributes; labels only decrease, so
-the loop ends when a round changes nothing, after at most about the graph's
-diameter rounds. Each round is two aggregations and two joins of edge-sized
-tables; lineage is cut with reliable checkpoints in the cluster's shared
-checkpoint folder so a lost executor recomputes one round, not all of them.
+"""Connected components by alternating star contractions.
+
+Every component is contracted to a star around its smallest id. A large-star
+step hangs each node's larger neighbours on its smallest neighbour; a small-star
+step does the same with the smaller ones. Paths shorten geometrically, so a
+chain of n links settles after about log(n) rounds. The loop ends when a round
+changes nothing. Each round is written to the cluster's shared folder, so a
+lost executor repeats one round and not all of them.
 """
 
 from __future__ import annotations
@@ -14,35 +13,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root
+from shoplens.session import run_folder
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    nearest = both.groupBy("high").agg(F.min("low").alias("root"))
+    return (both.where("low > high").join(nearest, "high")
+            .select(F.col("low").alias("high"), F.least("high", "root").alias("low")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    nearest = links.groupBy("high").agg(F.min("low").alias("root"))
+    moved = links.join(nearest, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
+    return moved.unionByName(nearest.select("high", F.col("root").alias("low"))).distinct()
+
+
+def _written(links: DataFrame, folder: str, step: int) -> tuple[DataFrame, tuple]:
+    """The links read back from shared storage, with a digest that tells two sets of links apart."""
+    path = f"{folder}/step-{step}"
+    links.write.parquet(path)
+    back = links.sparkSession.read.schema(links.schema).parquet(path)
+    hashed = F.xxhash64("high", "low")
+    return back, tuple(back.agg(F.count("*"), F.bit_xor(hashed), F.sum(hashed.bitwiseAND(0xFFFFFFFF))).first())
+
+
+def connect(pairs: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """``node`` and ``label`` (smallest id of its component) for every node that a pair links to another.
+
+    Pairs with a null side, and pairs of a node with itself, link nothing.
+    """
+    links = (pairs.where(F.col(left) != F.col(right))
+             .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).distinct())
+    folder = run_folder(pairs.sparkSession, "components")
+    links, digest = _written(links, folder, 0)
+    step = 0
+    while digest[0]:
+        step += 1
+        links, after = _written(_small_star(_large_star(links)), folder, step)
+        if after == digest:
+            break
+        digest = after
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(roots)
 
 
-def components(items: DataFrame, edges: DataFrame, item: str = "item", attr: str = "attr",
-               max_rounds: int = 100, checkpoint_every: int = 2) -> DataFrame:
-    """Label of every item: the smallest item id in its component.
+def components(items: DataFrame, edges: DataFrame, item: str = "item", attr: str = "attr") -> DataFrame:
+    """Label of every item: the smallest item id among those linked through shared attributes.
 
     ``items`` has one column ``item`` (distinct ids); ``edges`` has ``item``
     and ``attr`` columns. Items without edges are components of one.
     """
-    checkpoint_root(items.sparkSession)
     links = edges.select(F.col(item).alias("item"), F.col(attr).alias("attr")).distinct()
-    labels = items.select(F.col(item).alias("item"), F.col(item).alias("label"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        attr_label = (links.join(labels, "item").groupBy("attr").agg(F.min("label").alias("attr_label")))
-        offered = (links.join(attr_label, "attr").groupBy("item").agg(F.min("attr_label").alias("offer")))
-        updated = (labels.join(offered, "item", "left")
-                   .select("item", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        settled = updated.where(F.col("changed")).limit(1).count() == 0
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        if settled:
-            return updated.select(F.col("item").alias(item), "label")
-        labels = updated.select("item", "label")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    first = links.groupBy("attr").agg(F.min("item").alias("first"))
+    labels = connect(links.join(first, "attr").select("item", "first"), "item", "first")
+    return (items.select(F.col(item).alias("node")).join(labels, "node", "left")
+            .select(F.col("node").alias(item), F.coalesce("label", "node").alias("label")))
