@@ -167,6 +167,16 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def first_shared(equal: np.ndarray) -> np.ndarray:
+    """The first key that each pair shares, from the places where its signatures are equal.
+
+    Pairs share many keys. Each is looked at under this one alone.
+    """
+    chunks = equal.reshape(-1, CHUNKS, CHUNK_PLACES)
+    first = (chunks.sum(axis=2) >= CHUNK_PLACES - 1).argmax(axis=1)
+    return first * CHUNK_PLACES + chunks[np.arange(len(chunks)), first].argmin(axis=1)
+
+
 def _groups(batches):
     """Whole pieces of work from rows sorted by piece, however they are cut into batches."""
     rest = None
@@ -191,7 +201,7 @@ def _apart_pairs(batches):
             continue
         signs = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(-1, PLACES)
         ids, labels, sizes, block = (rows[c].to_numpy() for c in ("id", "label", "n_shingles", "block"))
-        samples = Samples(rows["sample"], sizes)
+        samples, slots = Samples(rows["sample"], sizes), rows["slot"].to_numpy()
         lows, highs = rows["low"].to_numpy(), rows["high"].to_numpy()
         found = [np.zeros((0, 2), dtype=np.int64)]
         for start, end in zip(starts, ends):
@@ -204,7 +214,8 @@ def _apart_pairs(batches):
                     fits &= ids[others] > ids[i]
                 fits &= 100 * np.minimum(sizes[others], sizes[i]) >= MIN_PERCENT * np.maximum(sizes[others], sizes[i])
                 others = others[fits]
-                others = others[(signs[others] == signs[i]).sum(axis=1) >= MIN_EQUAL]
+                equal = signs[others] == signs[i]
+                others = others[(equal.sum(axis=1) >= MIN_EQUAL) & (first_shared(equal) == slots[start])]
                 others = others[samples.may_match(i, others)]
                 if len(others):
                     found.append(np.stack([np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])], axis=1))
@@ -217,7 +228,7 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``classes`` has id, n_shingles, signature and sample; ``texts`` has id and text.
     """
-    keys = classes.select("id", F.explode(chunk_keys("signature")).alias("key"))
+    keys = classes.select("id", F.posexplode(chunk_keys("signature")).alias("slot", "key"))
     leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = stored(keys.join(leaders, "key"), "near-keys")
     # First try each class against the one smaller class that most of its keys lead to.
@@ -226,7 +237,7 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     first = stored(confirmed(best.select((-F.col("best.leader")).alias("a"), F.col("id").alias("b")), texts), "near-links")
     labels = connect(first).select(F.col("node").alias("id"), "label")
     # Then look at what shares a key and still lies apart.
-    members = stored(shared.join(labels, "id", "left").select("key", "n", "id", F.coalesce("label", "id").alias("label")),
+    members = stored(shared.join(labels, "id", "left").select("key", "slot", "n", "id", F.coalesce("label", "id").alias("label")),
                      "near-members")
     apart = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -234,9 +245,9 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
             .withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks).cast("int")})
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "id", "label", "n_shingles", "block", "signature", "sample"))
+                    "slot", "id", "label", "n_shingles", "block", "signature", "sample"))
     pairs = (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-             .mapInPandas(_apart_pairs, "a long, b long").distinct())
+             .mapInPandas(_apart_pairs, "a long, b long"))
     second = confirmed(stored(pairs, "near-pairs"), texts)
     return connect(first.unionByName(second)).select(F.col("node").alias("id"), "label")
 
