@@ -129,7 +129,7 @@ def fit(lines: DataFrame) -> Model:
 def parse(lines: DataFrame, model: Model) -> DataFrame:
     """Turns of every transcript: conv_id, turn (from 0), role, text and rendered.
 
-    ``lines`` has conv_id, line_no and line; equal line numbers are ordered by
+    ``lines`` has conv_id, line_no (counted without large gaps) and line; equal line numbers are ordered by
     their text. Null lines count as empty. ``rendered`` is the turn in its
     canonical form, ``<|role|>`` and a line break before the text.
     """
