@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import asc, order_buckets
+from shoplens.operators.ranking import asc, global_order
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -47,27 +47,23 @@ def interleave_bits(a: Column, b: Column, bits: int) -> Column:
     return z
 
 
+def _value_bucket(df: DataFrame, value: Column, name: str, buckets: int) -> DataFrame:
+    """Add ``name``: the place of a value among all distinct values, scaled to ``buckets``."""
+    values = df.select(value.alias("__value")).distinct()
+    placed = global_order(values, [asc("__value")], position="__at", total="__of")
+    scaled = placed.select("__value", F.floor((F.col("__at") - 1) * buckets / F.col("__of")).cast("int").alias(name))
+    return df.join(scaled, value.eqNullSafe(F.col("__value"))).drop("__value")
+
+
 def zorder_key(df: DataFrame, text_col: str, ts_col: str, bits: int = 10) -> DataFrame:
-    """Add ``__z``: an interleaving of the text column's rank bucket and the
-    timestamp's position in its range, each scaled to ``bits`` bits.
+    """Add ``__z``: an interleaving of the places that the text and the hour of
+    the timestamp take among their distinct values, each scaled to ``bits`` bits.
 
-    The text column is mapped to ordered buckets by a binary search over
-    sampled boundaries (no shuffle), so the mapping keeps order and equal
-    values share a bucket. The timestamp is scaled between its minimum and
-    maximum.
+    Places keep the order of values, and a stray timestamp takes one place only.
     """
-    buckets = 1 << bits
-    ranged = df.withColumn("__ub", order_buckets(df, [asc(text_col)], buckets))
-    bounds = df.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None or hi is None or hi == lo:
-        scaled = F.lit(0)
-    else:
-        span = (hi - lo).total_seconds()
-        since = F.timestamp_diff("SECOND", F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"), F.col(ts_col))
-        scaled = F.least(F.floor(since.cast("double") / F.lit(span) * F.lit(buckets - 1)), F.lit(buckets - 1))
-    tb = F.coalesce(scaled.cast("int"), F.lit(0))
-    return ranged.withColumn("__z", interleave_bits(F.col("__ub"), tb, bits)).drop("__ub")
+    placed = _value_bucket(df, F.col(text_col), "__ub", 1 << bits)
+    placed = _value_bucket(placed, F.date_trunc("hour", F.col(ts_col)), "__tb", 1 << bits)
+    return placed.withColumn("__z", interleave_bits(F.col("__ub"), F.col("__tb"), bits)).drop("__ub", "__tb")
 
 
 def file_ranges(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -1,18 +1,11 @@
 """Global orderings without a single-partition window.
 
 ``ROW_NUMBER``, ``NTILE``, ``RANK`` and ``LAG`` over a whole table normally
-move every row into one partition. Here rows are cut into ordered buckets,
-numbered inside each bucket in parallel, and a per-bucket table of counts and
-last values (one row per bucket, so bounded by the bucket count) supplies the
-offsets. Every result equals the single global window.
-
-The input is checkpointed once, since it is read for a count, a sample and
-the numbering. Bucket boundaries come from one bounded sample of the sort keys, taken once
-and written into the plan as literals; a row's bucket is a binary search over
-them. The bucket is therefore a pure function of the row: every evaluation of
-the plan, including a recomputation after a lost executor, puts each row in
-the same bucket, which Spark's sampled range partitioning does not promise
-when the same data is partitioned twice.
+move every row into one partition. Here Spark range-partitions the rows on the
+sort keys once, and the result is checkpointed together with each row's
+partition number. So the partitions are fixed ordered buckets: rows are
+numbered inside each in parallel, and a per-bucket table of counts and last
+values supplies the offsets. Every result equals the single global window.
 """
 
 from __future__ import annotations
@@ -25,11 +18,6 @@ from pyspark.sql import functions as F
 from shoplens.session import checkpoint_root
 
 _BUCKET = "__order_bucket"
-# Sampled keys per bucket when choosing boundaries, and a hard cap on the sample.
-SAMPLE_PER_BUCKET = 64
-SAMPLE_CAP = 200_000
-# At or below this many rows one sorted partition is cheaper than buckets.
-SMALL_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,59 +42,6 @@ def desc(name: str, nulls_first: bool = False) -> Key:
     return Key(name, False, nulls_first)
 
 
-def _before(key: Key, value, dtype) -> Column:
-    """True where the row's key sorts strictly before the literal ``value``."""
-    c = F.col(key.name)
-    if value is None:
-        return F.lit(False) if key.nulls_first else c.isNotNull()
-    lit = F.lit(value).cast(dtype)
-    cmp = (c < lit) if key.ascending else (c > lit)
-    return (c.isNull() | cmp) if key.nulls_first else (c.isNotNull() & cmp)
-
-
-def _row_before(keys: list[Key], boundary: tuple, types: dict) -> Column:
-    """Lexicographic: the row sorts strictly before the boundary row."""
-    expr = None
-    for key, value in reversed(list(zip(keys, boundary))):
-        before = _before(key, value, types[key.name])
-        if expr is None:
-            expr = before
-        else:
-            lit = F.lit(value).cast(types[key.name])
-            expr = before | (F.col(key.name).eqNullSafe(lit) & expr)
-    return expr
-
-
-def _bucket_expr(keys: list[Key], bounds: list[tuple], types: dict, lo: int, hi: int) -> Column:
-    """Number of boundaries in ``bounds[lo:hi]`` at or before the row, plus ``lo``."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_row_before(keys, bounds[mid], types), _bucket_expr(keys, bounds, types, lo, mid)) \
-        .otherwise(_bucket_expr(keys, bounds, types, mid + 1, hi))
-
-
-def order_buckets(df: DataFrame, keys: list[Key], buckets: int, rows: int | None = None) -> Column:
-    """A column numbering ``buckets`` ordered key ranges of roughly equal size."""
-    rows = df.count() if rows is None else rows
-    if rows == 0 or buckets <= 1:
-        return F.lit(0)
-    names = [k.name for k in keys]
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
-    sample = (df.select(*names).sample(False, fraction, seed=17).limit(SAMPLE_CAP)
-              .orderBy(*[k.column() for k in keys]).collect())
-    if not sample:
-        return F.lit(0)
-    step = len(sample) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        b = tuple(sample[min(len(sample) - 1, int(i * step))])
-        if not bounds or bounds[-1] != b:
-            bounds.append(b)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return _bucket_expr(keys, bounds, types, 0, len(bounds))
-
-
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -115,28 +50,19 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 def global_order(df: DataFrame, keys: list[Key], lag_cols: tuple[str, ...] = (),
                  weight: str | None = None, partitions: int | None = None,
-                 position: str = "position", total: str = "total_rows",
-                 small_rows: int = SMALL_ROWS) -> DataFrame:
+                 position: str = "position", total: str = "total_rows") -> DataFrame:
     """Add the 1-based ``position`` of each row in the total order and ``total``.
 
     For every name in ``lag_cols`` a column ``prev_<name>`` holds the value of
     the row just before in that order (NULL for the first row). With ``weight``,
     ``weight_before`` holds the sum of that column over all earlier rows. The
     keys should give a total order (add a unique tiebreak), as for any row number.
-
-    Inputs of at most ``small_rows`` rows (counted, not assumed) are numbered
-    in one sorted partition; larger ones in ordered buckets.
     """
     n = _partitions(df, partitions)
     order = [k.column() for k in keys]
-    # The input is read more than once (count, sample, numbering): compute it
-    # once into the shared checkpoint folder, which also cuts the lineage.
+    # Equal keys share a partition, and the checkpoint keeps every row in the one it got.
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    rows = df.count()
-    if rows <= small_rows:
-        return _single_partition_order(df, order, lag_cols, weight, position, total, rows)
-    bucketed = df.withColumn(_BUCKET, order_buckets(df, keys, n, rows))
+    bucketed = df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id()).checkpoint(eager=True)
     w = Window.partitionBy(_BUCKET).orderBy(*order)
     local = bucketed.withColumn("__rn", F.row_number().over(w))
     for c in lag_cols:
@@ -178,19 +104,6 @@ def global_order(df: DataFrame, keys: list[Key], lag_cols: tuple[str, ...] = (),
     return out.drop(*drop)
 
 
-def _single_partition_order(df: DataFrame, order: list[Column], lag_cols: tuple[str, ...], weight: str | None,
-                            position: str, total: str, rows: int) -> DataFrame:
-    """The same columns from plain windows over one partition of a counted, small input."""
-    w = Window.orderBy(*order)
-    out = df.withColumn(position, F.row_number().over(w).cast("long")).withColumn(total, F.lit(rows).cast("long"))
-    for c in lag_cols:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    if weight:
-        out = out.withColumn("weight_before",
-                             F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return out
-
-
 def ntile_from_position(position: Column, total: Column, buckets: int) -> Column:
     """``NTILE(buckets)`` from a 1-based position and the row count: earlier
     buckets take one extra row each while the remainder lasts."""
@@ -202,22 +115,21 @@ def ntile_from_position(position: Column, total: Column, buckets: int) -> Column
 
 
 def rank_by(df: DataFrame, key: str, descending: bool = True, name: str = "rank",
-            partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+            partitions: int | None = None) -> DataFrame:
     """``RANK()`` over the whole table by one key: 1 + rows with a strictly
     better key. Only the distinct keys are ordered, then joined back."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__cnt"))
     order = desc(key, nulls_first=False) if descending else asc(key)
-    ranked = (global_order(counts, [order], weight="__cnt", partitions=partitions, small_rows=small_rows)
+    ranked = (global_order(counts, [order], weight="__cnt", partitions=partitions)
               .select(F.col(key).alias("__rank_key"), (F.col("weight_before") + F.lit(1)).cast("int").alias(name)))
     return df.join(ranked, F.col(key).eqNullSafe(F.col("__rank_key")), "inner").drop("__rank_key")
 
 
 def position_within(df: DataFrame, group: str, keys: list[Key], name: str,
-                    partitions: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """``ROW_NUMBER()`` within groups, scalable when a group is huge: a global
     position in (group, order) minus the group's first position."""
-    ordered = global_order(df, [asc(group), *keys], partitions=partitions, position="__gpos", total="__gtotal",
-                           small_rows=small_rows)
+    ordered = global_order(df, [asc(group), *keys], partitions=partitions, position="__gpos", total="__gtotal")
     starts = ordered.groupBy(group).agg(F.min("__gpos").alias("__gstart"))
     return (ordered.join(starts.withColumnRenamed(group, "__grp"), F.col(group).eqNullSafe(F.col("__grp")))
             .withColumn(name, (F.col("__gpos") - F.col("__gstart") + F.lit(1)).cast("int"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,6 @@ MART_SCHEMA = T.StructType([
     T.StructField("order_amount", T.DecimalType(10, 2)), T.StructField("currency_code", T.StringType()),
     T.StructField("country_code", T.StringType()), T.StructField("load_ts", T.TimestampNTZType()),
     T.StructField(MONTH, T.DateType())])
-# Upper bound on the months one run may rewrite one by one; beyond it the
-# run rewrites the whole mart.
-MAX_TOUCHED_MONTHS = 10_000
 SNAPSHOT_COLUMNS = ("snapshot_date", "country_code", "total_orders", "total_revenue", "cancelled_orders")
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("country_code", T.StringType()), T.StructField("total_orders", T.LongType()),
@@ -113,15 +111,12 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, prev_run_ts, run_ts
         batch, current.join(keys, "order_id", "left_semi"),
         current.where(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
     months = sorted(set(new_months) | set(old_months), key=_month_order)
-    if len(months) > MAX_TOUCHED_MONTHS:
-        part, replaced = current, None
-    else:
-        part, replaced = current.where(F.col(MONTH).isin(*months)), months
+    part = current.where(F.col(MONTH).isin(*months))
     part = part.where(~(F.col("order_id").isNull() & (F.col("load_ts") == lit_ts(run_ts))))
     merged = upsert(part, batch, ("order_id",)).select(*MART_SCHEMA.fieldNames())
     # Only a month that held a changed order's old version can end up empty.
     emptied = [m for m in old_months if m not in set(new_months)]
-    return publish_partitions(merged, mart, MONTH, replaced, root, maybe_empty=emptied)
+    return publish_partitions(merged, mart, MONTH, months, root, maybe_empty=emptied)
 
 
 def count_invalid(mart: DataFrame) -> DataFrame:
@@ -130,9 +125,16 @@ def count_invalid(mart: DataFrame) -> DataFrame:
     return mart.agg(F.count_if(bad).alias("invalid_rows"))
 
 
+def read_quality(spark: SparkSession, path: str) -> DataFrame:
+    """One row per run time: the count that its latest attempt recorded."""
+    schema = T.StructType([*QUALITY_SCHEMA.fields, T.StructField("recorded", T.TimestampType())])
+    latest = F.max(F.struct("recorded", "invalid_rows"))["invalid_rows"]
+    return spark.read.schema(schema).parquet(path).groupBy("run_ts").agg(latest.alias("invalid_rows"))
+
+
 def record_quality(counted: DataFrame, run_ts, path: str) -> None:
-    """Append the count with its run time to the quality-metrics table."""
-    (counted.select(lit_ts(run_ts).alias("run_ts"), "invalid_rows")
+    """Record the count under its run time; a rerun replaces what ``read_quality`` shows for it."""
+    (counted.select(lit_ts(run_ts).alias("run_ts"), "invalid_rows", F.current_timestamp().alias("recorded"))
      .write.mode("append").parquet(path))
 
 
@@ -163,50 +165,45 @@ def read_snapshot(spark: SparkSession, root: str, name: str = "orders_daily_snap
     return current_partitioned(spark, name, SNAPSHOT_SCHEMA, "snapshot_date", root).select(*SNAPSHOT_COLUMNS)
 
 
-def wait_for_feed(feed: DataFrame, run_ts, timeout_s: float = 3600.0, poll_s: float = 300.0) -> None:
+def wait_for_feed(read_feed: Callable[[], DataFrame], run_ts, timeout_s: float = 3600.0,
+                  poll_s: float = 300.0) -> DataFrame:
     """Wait until the feed holds versions at or after the run time, which shows
-    the day's load has landed; raise after the timeout."""
+    the day's load has landed, and return it; raise after the timeout.
+
+    A DataFrame keeps the list of files it was made with, so every poll reads
+    the feed anew.
+    """
     mark = lit_ts(whole_seconds(run_ts))
     deadline = time.monotonic() + timeout_s
     while True:
+        feed = read_feed()
         if feed.where(F.col("updated_at") >= mark).limit(1).count() > 0:
-            return
+            return feed
         if time.monotonic() >= deadline:
             raise TimeoutError(f"order feed has not landed for {run_ts}")
         time.sleep(poll_s)
 
 
 class RunLock:
-    """One run at a time: a marker file created with create-new semantics that
-    names the run holding it. A retry of the same run may take over a marker
-    left by a failed attempt; another run is refused while it exists."""
+    """One run at a time: a marker file that only one attempt can create.
+
+    An attempt that died leaves its marker behind. After making sure that it
+    is gone, start the next one with ``take_over``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, run_key: str):
+    def __init__(self, spark: SparkSession, path: str, run_key: str, take_over: bool = False):
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._key = run_key
-        self._held = False
-
-    def _holder(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
-            return stream.readUTF()
-        finally:
-            stream.close()
+        self._key, self._take_over, self._held = run_key, take_over, False
 
     def __enter__(self):
         try:
-            out = self._fs.create(self._path, False)
-            out.writeUTF(self._key)
-            out.close()
+            out = self._fs.create(self._path, self._take_over)
         except Exception:
-            if self._holder() != self._key:
-                raise RuntimeError(f"another run holds {self._path}") from None
-            # A retry of the same run takes the marker over by writing it anew.
-            out = self._fs.create(self._path, True)
-            out.writeUTF(self._key)
-            out.close()
+            raise RuntimeError(f"another run holds {self._path}") from None
+        out.writeUTF(self._key)
+        out.close()
         self._held = True
         return self
 
@@ -216,13 +213,13 @@ class RunLock:
         return False
 
 
-def daily_refresh(spark: SparkSession, feed: DataFrame, run_ts, prev_run_ts, root: str,
-                  wait_timeout_s: float = 3600.0) -> DataFrame:
+def daily_refresh(spark: SparkSession, read_feed: Callable[[], DataFrame], run_ts, prev_run_ts, root: str,
+                  wait_timeout_s: float = 3600.0, poll_s: float = 300.0, take_over: bool = False) -> DataFrame:
     """The daily run: wait for the feed, full reload on day 1 of a month, else
     windowed upsert; record the quality count; replace the run date's snapshot."""
     ts = as_timestamp(run_ts)
-    with RunLock(spark, f"{root}/_orders_run.lock", ts.isoformat()):
-        wait_for_feed(feed, ts, timeout_s=wait_timeout_s)
+    with RunLock(spark, f"{root}/_orders_run.lock", ts.isoformat(), take_over):
+        feed = wait_for_feed(read_feed, ts, wait_timeout_s, poll_s)
         if ts.day == 1 or read_mart(spark, root) is None:
             mart = full_refresh(feed, ts, root)
         else:
@@ -253,10 +250,9 @@ def orders_incremental_upsert(spark: SparkSession, base_dir: str, prev_run_ts=DE
 def orders_daily_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_DAILY_RUN[1],
                          prev_run_ts=DEFAULT_DAILY_RUN[0]) -> DataFrame:
     """Run the daily pipeline for a run time on a mart built at the previous run."""
-    feed = read_table(spark, base_dir, "order_feed")
     root = run_folder(spark, "orders")
-    full_refresh(feed, prev_run_ts, root)
-    return daily_refresh(spark, feed, run_ts, prev_run_ts, root, wait_timeout_s=0.0)
+    full_refresh(read_table(spark, base_dir, "order_feed"), prev_run_ts, root)
+    return daily_refresh(spark, lambda: read_table(spark, base_dir, "order_feed"), run_ts, prev_run_ts, root, wait_timeout_s=0.0)
 
 
 def orders_quality_check(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -265,7 +261,7 @@ def orders_quality_check(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_
     root = run_folder(spark, "orders")
     counted = count_invalid(full_refresh(feed, run_ts, root))
     record_quality(counted, run_ts, f"{root}/orders_quality")
-    return spark.read.schema(QUALITY_SCHEMA).parquet(f"{root}/orders_quality").select("invalid_rows")
+    return read_quality(spark, f"{root}/orders_quality").select("invalid_rows")
 
 
 def orders_daily_snapshot(spark: SparkSession, base_dir: str, day=DEFAULT_SNAPSHOT_DAY) -> DataFrame:

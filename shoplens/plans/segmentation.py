@@ -49,85 +49,3 @@ def segment_transitions(spark: SparkSession, base_dir: str, as_of_1="2024-06-30"
     return (matched.groupBy(F.coalesce("from_segment", F.lit("NONE")).alias("from_segment"),
                             F.coalesce("to_segment", F.lit("NONE")).alias("to_segment"))
             .agg(F.count(F.lit(1)).alias("customers")))
-
-
-_PURCHASES_CTE = """
-customer_purchases AS (
-    SELECT c.customer_id, c.name,
-           count(DISTINCT o.order_id) AS total_orders,
-           TRY_CAST(sum(o.total_amount) AS DECIMAL(12,2)) AS total_spent,
-           max(o.order_date) AS last_order_date,
-           min(o.order_date) AS first_order_date,
-           sum(oi.quantity)::HUGEINT AS qty_sum,
-           count(oi.quantity)::HUGEINT AS qty_count
-    FROM raw_customers c
-    LEFT JOIN raw_orders o ON c.customer_id = o.customer_id
-    LEFT JOIN raw_order_items oi ON o.order_id = oi.order_id
-    WHERE o.order_date >= DATE '{as_of}' - INTERVAL {days} DAY
-    GROUP BY c.customer_id, c.name
-)"""
-
-_SPEND_ORDER_SQL = "total_spent DESC NULLS LAST, customer_id ASC NULLS FIRST, name ASC NULLS FIRST"
-
-
-def segmentation_sql(as_of: str, days: int = 365) -> str:
-    """Reference SQL (DuckDB) for customer_segmentation at one scoring date.
-
-    Rounding is done in integer arithmetic: DuckDB would otherwise go through doubles.
-    """
-    return f"""
-WITH {_PURCHASES_CTE.format(as_of=as_of, days=days)},
-ranked AS (
-    SELECT *,
-           CAST(NTILE(4) OVER (ORDER BY {_SPEND_ORDER_SQL}) AS INTEGER) AS spend_quartile,
-           CAST(RANK() OVER (ORDER BY total_orders DESC) AS INTEGER) AS order_rank,
-           LAG(total_spent) OVER (ORDER BY {_SPEND_ORDER_SQL}) AS next_higher_spent
-    FROM customer_purchases
-),
-segmented AS (
-    SELECT *,
-           CASE WHEN spend_quartile = 1 AND total_orders >= 10 THEN 'VIP'
-                WHEN spend_quartile IN (1, 2) THEN 'High Value'
-                WHEN total_orders >= 5 THEN 'Regular'
-                ELSE 'Standard' END AS customer_segment,
-           CAST(date_diff('day', first_order_date, last_order_date) AS INTEGER) AS customer_lifetime_days,
-           CAST(total_spent * 100 AS HUGEINT) AS spent_cents
-    FROM ranked
-)
-SELECT customer_id, name, total_orders, total_spent, last_order_date, first_order_date,
-       TRY_CAST(CASE WHEN qty_count > 0 THEN
-                sign(qty_sum) * ((200 * abs(qty_sum) + qty_count) // (2 * qty_count)) END
-                * 0.01 AS DECIMAL(5,2)) AS avg_items_per_order,
-       spend_quartile, order_rank, next_higher_spent, customer_segment, customer_lifetime_days,
-       TRY_CAST(sign(spent_cents) * ((2 * 30 * abs(spent_cents) + customer_lifetime_days)
-                // (2 * customer_lifetime_days)) * 0.01 AS DECIMAL(10,2)) AS monthly_avg_spend,
-       CAST(ROW_NUMBER() OVER (PARTITION BY customer_segment ORDER BY {_SPEND_ORDER_SQL}) AS INTEGER)
-           AS segment_rank
-FROM segmented
-WHERE customer_lifetime_days > 0
-"""
-
-
-# Reference SQL (DuckDB) for customer_segmentation at as_of 2024-12-31 over 365 days.
-CUSTOMER_SEGMENTATION_SQL = segmentation_sql(DEFAULT_AS_OF)
-
-# Reference SQL (DuckDB) for segment_transitions from 2024-06-30 to 2024-12-31.
-SEGMENT_TRANSITIONS_SQL = f"""
-WITH a AS ({segmentation_sql("2024-06-30")}),
-b AS ({segmentation_sql("2024-12-31")})
-SELECT COALESCE(a.customer_segment, 'NONE') AS from_segment, COALESCE(b.customer_segment, 'NONE') AS to_segment,
-       count(*) AS customers
-FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id AND a.name IS NOT DISTINCT FROM b.name
-GROUP BY 1, 2
-"""
-
-# Reference SQL (DuckDB) for customer_spend_ranking at as_of 2024-12-31 over 365 days.
-CUSTOMER_SPEND_RANKING_SQL = f"""
-WITH {_PURCHASES_CTE.format(as_of=DEFAULT_AS_OF, days=365)}
-SELECT customer_id, name, total_orders, total_spent,
-       ROW_NUMBER() OVER (ORDER BY {_SPEND_ORDER_SQL}) AS position,
-       CAST(NTILE(4) OVER (ORDER BY {_SPEND_ORDER_SQL}) AS INTEGER) AS spend_quartile,
-       LAG(total_spent) OVER (ORDER BY {_SPEND_ORDER_SQL}) AS next_higher_spent,
-       CAST(RANK() OVER (ORDER BY total_orders DESC) AS INTEGER) AS order_rank
-FROM customer_purchases
-"""

@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.dates import lit_ts
 from shoplens.operators.orders import ORDER_COLUMNS
-from shoplens.plans.orders_mart import (MART_COLUMNS, MART_SCHEMA, MAX_TOUCHED_MONTHS, MONTH, new_and_old_months,
-                                        order_month)
+from shoplens.plans.orders_mart import MART_COLUMNS, MART_SCHEMA, MONTH, new_and_old_months, order_month
 from shoplens.sources.tables import SCHEMAS
 from shoplens.sources.writers import current_partitioned, current_table, publish_partitions, publish_table
 from shoplens.streaming.common import batch_stamp, landed_stream, run_available
@@ -118,11 +117,9 @@ class OrdersStream:
                 batch.select(order_month().alias(MONTH)), before.join(keys, "order_id", "left_semi"),
                 before.where(F.col("null_id_batch") == F.lit(batch_id)))
             months = sorted(set(new_months) | set(old_months), key=lambda v: (v is None, v))
-            part = before.where(F.col(MONTH).isin(*months)) if len(months) <= MAX_TOUCHED_MONTHS else before
-            months = months if len(months) <= MAX_TOUCHED_MONTHS else None
-            merged = merge_batch(part, batch, load_ts, batch_id)
-        # Only a month that held a changed order's old version can end up empty.
-        emptied = [m for m in old_months if m not in set(new_months)] if before is not None else []
+            merged = merge_batch(before.where(F.col(MONTH).isin(*months)), batch, load_ts, batch_id)
+        # Any month that held an order's old version can end up empty, even if the batch has rows for it: they may lose.
+        emptied = old_months if before is not None else []
         after = publish_partitions(merged, self.mart, MONTH, months, self.root, maybe_empty=emptied)
         if self.with_totals:
             touched = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()

@@ -283,19 +283,41 @@ def test_incremental_upsert_moves_an_order_between_months(spark, tmp_path):
                         ("O2", "2024-03-01", "2024-03-01T00:00:00")]
 
 
-def test_run_lock_refuses_other_runs_and_admits_retries(spark, tmp_path):
+def test_run_lock_admits_one_attempt(spark, tmp_path):
     path = str(tmp_path / "run.lock")
-    first = orders_mart.RunLock(spark, path, "2024-12-18T02:00:00")
-    first.__enter__()
     with orders_mart.RunLock(spark, path, "2024-12-18T02:00:00"):
+        for run in ("2024-12-18T02:00:00", "2024-12-19T02:00:00"):
+            with pytest.raises(RuntimeError):
+                orders_mart.RunLock(spark, path, run).__enter__()
+    orders_mart.RunLock(spark, path, "2024-12-19T02:00:00").__enter__()  # dies without leaving
+    with orders_mart.RunLock(spark, path, "2024-12-19T02:00:00", take_over=True):
         pass
-    first = orders_mart.RunLock(spark, path, "2024-12-18T02:00:00")
-    first.__enter__()
-    with pytest.raises(RuntimeError):
-        orders_mart.RunLock(spark, path, "2024-12-19T02:00:00").__enter__()
-    first.__exit__(None, None, None)
-    with orders_mart.RunLock(spark, path, "2024-12-19T02:00:00"):
-        pass
+
+
+def test_daily_run_finds_a_late_feed_and_repeats_without_change(spark, tmp_path):
+    def version(order, status, updated):
+        return (order, "C1", ts("2024-02-05T10:00:00"), status, money("10.00"), "USD", "DE", ts(updated))
+
+    feed = str(tmp_path / "feed")
+    root, schema = str(tmp_path / "lake"), SCHEMAS["order_feed"]
+    spark.createDataFrame([version("O1", "OPEN", "2024-02-05T10:00:00")], schema).write.parquet(feed)
+    polls = []
+
+    def read_feed():
+        if len(polls) == 1:  # the day's file lands between two polls
+            spark.createDataFrame([version("O1", "COMPLETED", "2024-02-06T01:00:00"), version("O2", "OPEN", "2024-02-06T03:00:00")],
+                                  schema).write.mode("append").parquet(feed)
+        polls.append(1)
+        return spark.read.schema(schema).parquet(feed)
+
+    orders_mart.full_refresh(spark.read.schema(schema).parquet(feed), "2024-02-05 12:00:00", root)
+    tables = []
+    for _ in range(2):
+        orders_mart.daily_refresh(spark, read_feed, "2024-02-06 02:00:00", "2024-02-05 12:00:00", root, poll_s=0.01)
+        mart = {(r.order_id, r.order_status) for r in orders_mart.read_mart(spark, root).collect()}
+        tables.append((mart, [tuple(r) for r in orders_mart.read_quality(spark, f"{root}/orders_quality").collect()]))
+    assert len(polls) == 3
+    assert tables[0] == tables[1] and tables[0][0] == {("O1", "COMPLETED")} and len(tables[0][1]) == 1
 
 
 def test_activity_history_opens_and_closes_rows(spark, tmp_path):

@@ -60,7 +60,7 @@ def test_sessions_shuffle_on_user_and_time_chunk(spark):
 
 def test_large_global_order_never_uses_one_partition_for_rows(spark):
     df = spark.range(5000).select(F.col("id"), (F.col("id") % 97).alias("v"))
-    text = plan(global_order(df, [asc("v"), asc("id")], small_rows=0, partitions=4), "simple")
+    text = plan(global_order(df, [asc("v"), asc("id")], partitions=4), "simple")
     assert "__order_bucket" in text
     row_windows = [line for line in text.splitlines() if "row_number()" in line]
     assert row_windows and all("__order_bucket" in line for line in row_windows)

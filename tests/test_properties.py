@@ -26,15 +26,15 @@ rows_strategy = st.lists(
 
 
 @SETTINGS
-@given(rows_strategy, st.integers(1, 5), st.sampled_from([0, 1000]))
-def test_global_order_equals_single_window(spark, rows, parts, small):
+@given(rows_strategy, st.integers(1, 5))
+def test_global_order_equals_single_window(spark, rows, parts):
     data = [(i, v, g, k) for i, (v, g, k) in enumerate(rows)]
     df = spark.createDataFrame(data, "id long, v int, g string, k int")
     keys = [desc("v", nulls_first=False), asc("id")]
-    ours = (rank_by(global_order(df, keys, lag_cols=("v",), partitions=parts, small_rows=small), "k", name="krank",
-                    partitions=parts, small_rows=small)
+    ours = (rank_by(global_order(df, keys, lag_cols=("v",), partitions=parts), "k", name="krank",
+                    partitions=parts)
             .withColumn("q", ntile_from_position(F.col("position"), F.col("total_rows"), 4)))
-    ours = position_within(ours, "g", keys, "pos_in_g", partitions=parts, small_rows=small)
+    ours = position_within(ours, "g", keys, "pos_in_g", partitions=parts)
     w = Window.orderBy(F.col("v").desc_nulls_last(), "id")
     plain = df.select("id", F.row_number().over(w).alias("position"), F.ntile(4).over(w).alias("q"),
                       F.lag("v").over(w).alias("prev_v"),
@@ -99,6 +99,12 @@ def test_components_equal_union_find(spark, links):
     assert got == want
 
 
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(150).selectExpr("id as item", "explode(array(id, id + 1)) as attr")
+    labels = components(spark.range(150).selectExpr("id as item"), edges)
+    assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [(0, 150)]
+
+
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 400)), min_size=1, max_size=30, unique=True))
 def test_chunked_next_equals_lead(spark, rows):

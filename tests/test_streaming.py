@@ -99,3 +99,19 @@ def test_session_stream_emits_closed_sessions_once(spark, tmp_path):
     ev.run_session_stream(spark, landing, out, str(tmp_path / "ckpt"), lateness="4 days")
     rows = spark.read.schema(ev.SESSION_STREAM_SCHEMA).parquet(out).collect()
     assert sorted((r.user_id, r.events_in_session) for r in rows) == [("U1", 2), ("U2", 1)]
+
+
+def test_an_order_never_stays_in_two_months(spark, tmp_path):
+    def version(month, updated):
+        return ("O1", "C1", ts(f"2024-{month:02d}-05T10:00:00"), "OPEN", money("10.00"), "USD", "DE", ts(updated))
+
+    landing = str(tmp_path / "landing")
+    job = OrdersStream(spark, landing, str(tmp_path / "mart"), with_totals=True)
+    # Moved between months, then within one batch together with a row that loses, then through a late row.
+    for rows in ([version(1, "2024-01-05T10:00:00")], [version(1, "2024-01-06T10:00:00"), version(2, "2024-02-06T10:00:00")],
+                 [version(3, "2024-01-07T10:00:00")]):
+        spark.createDataFrame(rows, SCHEMAS["order_feed"]).coalesce(1).write.mode("append").parquet(landing)
+        job.run()
+        assert job.mart_rows().count() == 1
+    assert [r.order_ts.month for r in job.mart_rows().collect()] == [2]
+    assert [(r.snapshot_date.month, r.total_orders) for r in job.totals_rows().collect()] == [(2, 1)]
