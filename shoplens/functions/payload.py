@@ -1,7 +1,8 @@
 """Flattening of the clickstream's JSON payload.
 
 The payload is parsed once per row into a ``VARIANT`` and every field is read
-from that value. Money is read through the variant, never through a double, so
+from that value. It is parsed as the only element of a list, since the parser
+would otherwise accept anything after a complete value. Money is read through the variant, never through a double, so
 values with many digits keep their cents. Missing paths, malformed JSON and
 values that do not convert give NULL.
 """
@@ -26,10 +27,16 @@ def lenient_decimal(variant_col: Column, path: str, dtype: str = COMMERCE_TYPE)
     """A JSON number or numeric text as a decimal; NULL when missing, non-numeric or too large."""
     as_text = F.try_variant_get(variant_col, path, "string")
     # Text goes through a wide decimal first so it rounds half up at the target scale.
-    return F.coalesce(
+    value = F.coalesce(
         F.try_variant_get(variant_col, path, dtype),
         as_text.try_cast("decimal(38,10)").try_cast(dtype),
     )
+    return F.when(~as_text.isin("true", "false"), value)  # a JSON boolean would convert to 1 or 0
+
+
+def _inside(path: str) -> str:
+    """The path of a payload field within the list around it."""
+    return "$[0]" + path.removeprefix("$")
 
 
 def flatten_payload(df: DataFrame, payload_col: str = "event_payload",
@@ -41,10 +48,15 @@ def flatten_payload(df: DataFrame, payload_col: str = "event_payload",
     false every extracted field is NULL.
     """
     parsed = "__payload_variant"
-    out = df.withColumn(parsed, F.try_parse_json(F.col(payload_col)))
-    new_cols = {name: F.try_variant_get(F.col(parsed), TEXT_FIELDS[name], "string") for name in fields}
+    # JSON may repeat a key; the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit("]")))
+    alone = (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
+             & F.try_variant_get(listed, "$[1]", "variant").isNull())
+    out = df.withColumn(parsed, F.when(alone, listed))
+    new_cols = {name: F.try_variant_get(F.col(parsed), _inside(TEXT_FIELDS[name]), "string") for name in fields}
     if with_value:
-        new_cols["commerce_value"] = lenient_decimal(F.col(parsed), COMMERCE_VALUE_PATH)
+        new_cols["commerce_value"] = lenient_decimal(F.col(parsed), _inside(COMMERCE_VALUE_PATH))
     if with_flag:
         new_cols["payload_ok"] = F.col(parsed).isNotNull()
     out = out.withColumns(new_cols).drop(parsed)

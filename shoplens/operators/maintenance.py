@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import lit_ts, whole_seconds
-from shoplens.operators.joins import checked_broadcast
 
 
 def incremental_extract(df: DataFrame, col: str, start, end) -> DataFrame:
@@ -29,21 +28,15 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-# Largest set of distinct batch keys broadcast into the anti-join; above it
-# the target is joined by shuffle.
-BATCH_KEYS_BROADCAST_ROWS = 5_000_000
-
-
 def upsert(target: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Remove target rows whose key occurs in the batch, then insert the batch.
 
     Keys are matched with plain equality, so a NULL key never matches and
-    target rows with NULL keys stay. The batch keys are made distinct and,
-    when their counted number allows, broadcast, so the target is filtered
-    where it lies instead of being shuffled.
+    target rows with NULL keys stay. The batch keys are made distinct;
+    where Spark measures them small, it filters the target where it lies
+    instead of shuffling it.
     """
-    batch_keys = checked_broadcast(batch.select(*keys).where(_all_not_null(keys)).distinct(),
-                                   BATCH_KEYS_BROADCAST_ROWS)
+    batch_keys = batch.select(*keys).where(_all_not_null(keys)).distinct()
     kept = target.join(batch_keys, list(keys), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 

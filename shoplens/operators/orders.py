@@ -7,14 +7,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import checked_broadcast
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_ts", "order_status", "order_amount",
                  "currency_code", "country_code")
 
-# Largest fx table broadcast to every task; a larger one is joined by shuffle.
-FX_BROADCAST_ROWS = 2_000_000
-
 
 def _version_struct(df: DataFrame, order_by: tuple[str, ...]) -> Column:
     rest = [c for c in df.columns if c not in order_by]
@@ -82,13 +78,10 @@ def with_fx(orders: DataFrame, fx: DataFrame, default_rate: str = "1.0",
 
     The match is exact on the currency text and ``rate_date = date(order_ts)``.
     With no match the amount is multiplied by ``default_rate``; several rates
-    give several rows. The rates are a daily series per currency, so the lookup
-    is broadcast after its size is checked.
+    give several rows. The rates are a daily series per currency; Spark
+    broadcasts them where it measures them small.
     """
-    rates = checked_broadcast(
-        fx.select(F.col("currency_code").alias("fx_currency"), F.col("rate_date").alias("fx_date"),
-                  "rate_to_usd"),
-        FX_BROADCAST_ROWS)
+    rates = fx.select(F.col("currency_code").alias("fx_currency"), F.col("rate_date").alias("fx_date"), "rate_to_usd")
     joined = orders.join(
         rates,
         (F.col("currency_code") == F.col("fx_currency")) & (F.to_date("order_ts") == F.col("fx_date")),

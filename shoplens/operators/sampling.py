@@ -20,7 +20,10 @@ BIN_BITS = 16
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
     """Exactly ``max(1, round(n * fraction))`` rows of every stratum (NULL is a stratum)."""
     cols = df.columns
-    keyed = (df.withColumn("__key", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    # Repeated rows are rows of their own: each copy has a number and so its own key.
+    copies = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+              .select(*cols, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy")))
+    keyed = (copies.withColumn("__key", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("__copy")))
              .withColumn("__bin", F.shiftrightunsigned(F.col("__key"), 64 - BIN_BITS))
              .withColumn("__s", F.struct(F.col(stratum).isNull().alias("n"), F.coalesce(F.col(stratum).cast("string"),
                                                                                         F.lit("")).alias("v"))))

@@ -60,7 +60,7 @@ def stratified_order_sample(spark: SparkSession, base_dir: str, fraction: float
 
 def normalized_email():
     """Email without surrounding white space, in lower case; NULL unless it holds '@'."""
-    e = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
+    e = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
     return F.when(e.contains("@"), e)
 
 

@@ -46,7 +46,8 @@ def order_version_history(spark: SparkSession, base_dir: str, root: str | None =
 
 def orders_as_of(spark: SparkSession, base_dir: str, at=DEFAULT_AT) -> DataFrame:
     """The orders table as it stood at a past moment, from the version history."""
-    history = order_versions(read_table(spark, base_dir, "order_feed"))
+    # Later versions cannot change what was valid then, so they need not be read.
+    history = order_versions(read_table(spark, base_dir, "order_feed").where(F.col("updated_at") <= lit_ts(at)))
     return versions_as_of(history, lit_ts(at)).select(
         "order_id", "customer_id", "order_ts", "order_status", "order_amount", "currency_code", "country_code",
         "valid_from")
@@ -117,8 +118,7 @@ def refresh_customer_daily_revenue(spark: SparkSession, base_dir: str, prev_run_
 def reconcile_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shop order headers against current orders of the change feed."""
     orders, feed = read_tables(spark, base_dir, "raw_orders", "order_feed")
-    left = orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id", "order_date", "status",
-                                                               "total_amount")
+    left = orders.where(F.col("order_id").isNotNull())  # any column can make two rows of an order differ
     right = latest_versions(feed, keep_null_ids=False)
     pairs = {"customer_id": F.col("r_customer_id"), "order_date": F.to_date("r_order_ts"),
              "status": F.col("r_order_status"), "total_amount": F.col("r_order_amount")}
@@ -198,8 +198,7 @@ FROM pairs WHERE valid_to IS NOT NULL GROUP BY from_status, to_status"""
 
 # Reference SQL (DuckDB) for reconcile_orders.
 RECONCILE_ORDERS_SQL = "WITH " + current_orders_cte(False) + """,
-l AS (SELECT DISTINCT order_id, customer_id, order_date, status, total_amount FROM raw_orders
-      WHERE order_id IS NOT NULL),
+l AS (SELECT DISTINCT * FROM raw_orders WHERE order_id IS NOT NULL),
 ls AS (SELECT order_id, count(*) AS n, any_value(customer_id) AS customer_id, any_value(order_date) AS order_date,
               any_value(status) AS status, any_value(total_amount) AS total_amount
        FROM l GROUP BY order_id),

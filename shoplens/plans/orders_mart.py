@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.dates import as_date, as_timestamp, lit_ts, whole_seconds
-from shoplens.operators.maintenance import incremental_extract, upsert
+from shoplens.operators.maintenance import delete_where, incremental_extract, upsert
 from shoplens.operators.orders import ORDER_COLUMNS, latest_versions
 from shoplens.plans.sql_common import current_orders_cte
 from shoplens.session import run_folder
 from shoplens.sources.tables import read_table
-from shoplens.sources.writers import current_partitioned, publish_partitions, publish_table, replace_partition
+from shoplens.sources.writers import append_rows, current_partitioned, publish_partitions, publish_table, replace_partition
 
 MART_COLUMNS = (*ORDER_COLUMNS, "load_ts")
 # The mart is stored partitioned by the month of order_ts, so a run rewrites
@@ -255,6 +255,25 @@ def orders_daily_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_DAIL
     return daily_refresh(spark, lambda: read_table(spark, base_dir, "order_feed"), run_ts, prev_run_ts, root, wait_timeout_s=0.0)
 
 
+def purge_cancelled_orders(spark: SparkSession, base_dir: str, before="2024-07-01", run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The orders mart after cancelled orders placed before a day are deleted from it."""
+    root = run_folder(spark, "orders")
+    mart = full_refresh(read_table(spark, base_dir, "order_feed"), run_ts, root)
+    start = dt.datetime.combine(as_date(before), dt.time(0))
+    old = (F.col("order_status") == "CANCELLED") & (F.col("order_ts") < lit_ts(start))
+    return publish_partitions(delete_where(mart, old), "orders_mart", MONTH, root=root).select(*MART_COLUMNS)
+
+
+def archive_orders(spark: SparkSession, base_dir: str, months=("2024-10-01", "2024-11-01")) -> DataFrame:
+    """An archive table that each closed month's current orders are inserted into, one month after the other."""
+    root = run_folder(spark, "archive")
+    orders = latest_versions(read_table(spark, base_dir, "order_feed"), keep_null_ids=False).select(*ORDER_COLUMNS)
+    archive = publish_table(orders.limit(0), "orders_archive", root=root)
+    for month in months:
+        archive = append_rows(orders.where(order_month() == F.lit(as_date(month))), "orders_archive", root)
+    return archive
+
+
 def orders_quality_check(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The invalid-row count of the mart built at the run time, recorded and returned."""
     feed = read_table(spark, base_dir, "order_feed")

@@ -63,8 +63,8 @@ def ingest_raw_tables(spark: SparkSession, base_dir: str, root: str | None = Non
     """Load the five shop tables with their declared types: conforming rows to
     typed tables, the rest with a reason to a quarantine table; report counts.
 
-    Each table is scanned once: rows are tagged, written, and the counts come
-    from the written tables.
+    The loaded and rejected counts come from the written tables, and the count
+    of rows read from the landed ones, so a lost row would show.
     """
     root = root or run_folder(spark, "ingest")
     reports = []
@@ -76,13 +76,12 @@ def ingest_raw_tables(spark: SparkSession, base_dir: str, root: str | None = Non
         quarantined.append(rejected.select(F.lit(name).alias("table_name"), "reject_reason",
                                            F.to_json(F.struct(*raw.columns)).alias("row_json")))
         reports.append(loaded_t.agg(F.count(F.lit(1)).alias("rows_loaded"))
-                       .select(F.lit(name).alias("table_name"), "rows_loaded"))
+                       .crossJoin(raw.agg(F.count(F.lit(1)).alias("rows_read")))
+                       .select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded"))
     quarantine = publish_table(union_all(quarantined), "shop_quarantine", root=root)
     rejected_counts = quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
     return (union_all(reports).join(rejected_counts, "table_name", "left")
-            .select("table_name",
-                    (F.col("rows_loaded") + F.coalesce("rows_rejected", F.lit(0))).alias("rows_read"),
-                    "rows_loaded", F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected")))
+            .select("table_name", "rows_read", "rows_loaded", F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected")))
 
 
 def duplicate_row_report(spark: SparkSession, base_dir: str) -> DataFrame:

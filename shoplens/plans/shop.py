@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import as_date
 from shoplens.functions.numeric import half_up_quotient
 from shoplens.operators.windows import chunked_next
+from shoplens.session import checkpoint_root
 from shoplens.sources.tables import read_table, read_tables
 
 DEFAULT_AS_OF = "2024-12-31"
@@ -187,23 +188,46 @@ def order_line_check(spark: SparkSession, base_dir: str) -> DataFrame:
                         .otherwise(F.lit("mismatch"))))
 
 
+def customer_mailing_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One mailing label per customer with an address: name and latest shipping address, one below the other.
+
+    The latest order with an address gives it; ties take the greatest address.
+    A customer with several names takes the smallest, and one without a name
+    gets the address alone. White space around both parts is dropped.
+    """
+    customers, orders = read_tables(spark, base_dir, "raw_customers", "raw_orders")
+    names = customers.groupBy("customer_id").agg(F.min(F.nullif(F.trim("name"), F.lit(""))).alias("name"))
+    address = F.nullif(F.trim("shipping_address"), F.lit(""))
+    latest = (orders.where(F.col("customer_id").isNotNull() & address.isNotNull()).groupBy("customer_id")
+              .agg(F.max(F.struct("order_date", address.alias("address")))["address"].alias("address")))
+    return (latest.join(names, "customer_id")
+            .select("customer_id", F.concat_ws("\n", "name", "address").alias("label")))
+
+
 def category_paths(categories: DataFrame) -> DataFrame:
     """Every (category, ancestor-or-self) pair of the category tree with the
-    category's depth and root, walked with a recursive query.
+    number of steps between them and whether the ancestor is a root.
 
-    The tree is a fixed-size lookup; the recursion stops at the roots.
+    Each round doubles the reach of the known pairs, so a tree of depth n
+    takes log(n) rounds, until no pair reaches further. The tree has no cycles.
     """
-    spark = categories.sparkSession
-    categories.select("category_id", "parent_id").createOrReplaceTempView("__category_edges")
-    return spark.sql("""
-        WITH RECURSIVE walk(category_id, ancestor_id, parent_of_ancestor, hops) AS (
-            SELECT category_id, category_id, parent_id, 0 FROM __category_edges
-            UNION ALL
-            SELECT w.category_id, e.category_id, e.parent_id, w.hops + 1
-            FROM walk w JOIN __category_edges e ON e.category_id = w.parent_of_ancestor
-        )
-        SELECT category_id, ancestor_id, parent_of_ancestor IS NULL AS ancestor_is_root, hops FROM walk
-    """)
+    ids = categories.select("category_id", "parent_id").distinct()
+    pairs = ids.select("category_id", F.col("category_id").alias("ancestor_id"), F.lit(0).alias("hops")).distinct()
+    jumps = (ids.where(F.col("parent_id").isNotNull())
+             .join(ids.select(F.col("category_id").alias("parent_id")).distinct(), "parent_id")
+             .select("category_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("hops")))
+    checkpoint_root(categories.sparkSession)
+    while not jumps.isEmpty():
+        further = jumps.select(F.col("category_id").alias("ancestor_id"), F.col("ancestor_id").alias("above"), F.col("hops").alias("more"))
+
+        def extended(reach: DataFrame) -> DataFrame:
+            return reach.join(further, "ancestor_id").select("category_id", F.col("above").alias("ancestor_id"),
+                                                             (F.col("hops") + F.col("more")).alias("hops"))
+
+        pairs, jumps = pairs.unionByName(extended(pairs)).checkpoint(), extended(jumps).checkpoint()
+    roots = ids.where(F.col("parent_id").isNull()).select(F.col("category_id").alias("ancestor_id"), F.lit(True).alias("root"))
+    return (pairs.join(roots, "ancestor_id", "left")
+            .select("category_id", "ancestor_id", F.coalesce("root", F.lit(False)).alias("ancestor_is_root"), "hops"))
 
 
 def category_revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

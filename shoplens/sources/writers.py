@@ -198,6 +198,8 @@ def append_rows(df: DataFrame, name: str, root: str | None = None, columns: list
         aligned = df.select(*[(F.col(f"`{given[t.name]}`") if t.name in given else F.lit(None))
                               .cast(t.dataType).alias(t.name) for t in target.fields])
     aligned.write.mode("append").parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)  # the catalog remembers the files of a table
     return spark.read.schema(target).parquet(path)
 
 
@@ -253,8 +255,7 @@ def write_distributed(df: DataFrame, name: str, style: str, key: str | None = No
 
     ``even`` spreads rows round-robin over equal files; ``key`` buckets rows by
     the key so joins and groupings on it need no shuffle; ``all`` keeps one
-    small file meant to be broadcast to every task at read time (see
-    ``shoplens.operators.joins.checked_broadcast``).
+    small file meant to be broadcast to every task at read time.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

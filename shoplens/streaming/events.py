@@ -155,8 +155,8 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 def dedup_batch(batch: DataFrame, seen: DataFrame | None, horizon: dt.timedelta) -> DataFrame:
     """Rows of a batch that are not repeats.
 
-    Deliveries of one event id are ordered by arrival, ties to the greatest
-    payload (NULL lowest); a delivery is a repeat when the one before it, from
+    Deliveries of one event id are ordered by arrival, ties to those of
+    earlier batches and then to the greatest payload (NULL lowest); a delivery is a repeat when the one before it, from
     this batch or from the seen deliveries of earlier batches, arrived at most
     ``horizon`` earlier. Checking the previous delivery suffices: any earlier
     one within the horizon implies it.
@@ -168,7 +168,7 @@ def dedup_batch(batch: DataFrame, seen: DataFrame | None, horizon: dt.timedelta)
             "event_id", F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("timestamp_ntz").alias("event_ts"),
             F.lit(None).cast("string").alias("event_type"), "event_payload", "received_at",
             F.lit(False).alias("__mine")))
-    w = Window.partitionBy("event_id").orderBy(F.col("received_at").asc(), F.col("event_payload").desc_nulls_last())
+    w = Window.partitionBy("event_id").orderBy(F.col("received_at").asc(), F.col("__mine"), F.col("event_payload").desc_nulls_last())
     prev = F.lag("received_at").over(w)
     horizon_us = int(horizon.total_seconds() * 1_000_000)
     gap = F.timestamp_diff("MICROSECOND", prev, F.col("received_at"))
