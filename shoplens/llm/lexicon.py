@@ -223,7 +223,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         coder = ByteCoder(*shared.value)
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(text.as_py() for text in batch.column(1)):
                 ids, lengths = coder.encode(texts)
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)),
                                                  pa.array(ids.astype(np.int32)))

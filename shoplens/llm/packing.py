@@ -180,7 +180,7 @@ def _tokenized(tokenizer_json: str, capacity: int):
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             doc_ids, at = batch.column(0), 0
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(text.as_py() for text in batch.column(1)):
                 ids, lengths = coder.encode(texts)
                 ends = np.cumsum(lengths)
                 ids = np.insert(ids, ends, END_ID).astype(np.int32)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Distinct words that a coder remembers, and the characters of text it works on at a time.
-REMEMBERED = 400_000
-SLICE_CHARS = 4_000_000
+REMEMBERED = 200_000
+SLICE_CHARS = 1_000_000
 _MARK = "\x01"
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Latin letters, digits and signs, without those whose lower case is a sequence.
@@ -56,7 +56,7 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
     """The texts in runs of bounded total length; a null text counts as empty."""
     part, size = [], 0
     for text in texts:
@@ -95,12 +95,18 @@ class WordCoder:
         self.merges = tiktoken.Encoding("words", pat_str=f"[^{_MARK}]+{_MARK}", mergeable_ranks=ranks, special_tokens={})
         self.is_end = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.is_end[ends] = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.memory: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
-        self.starts = self.counts = np.zeros(0, dtype=np.int64)
+        self.starts = self.counts = self.uses = np.zeros(0, dtype=np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the words that was used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
+        words = list(self.memory)
+        self.memory = {words[old]: new for new, old in enumerate(kept.tolist())}
+        self.ids = self.ids[spread(self.starts[kept], self.counts[kept])]
+        self.counts, self.uses = self.counts[kept], self.uses[kept]
+        self.starts = np.cumsum(self.counts) - self.counts
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words."""
@@ -131,11 +137,12 @@ class WordCoder:
         self.ids = np.concatenate([self.ids, *found])
         self.starts = np.r_[self.starts, first + np.cumsum(counts) - counts].astype(np.int64)
         self.counts = np.r_[self.counts, counts].astype(np.int64)
+        self.uses = np.r_[self.uses, np.zeros(len(counts), dtype=np.int64)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text."""
         if len(self.memory) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         # A special token in a text may contain or touch anything, so such texts are not cut into words.
         whole = {i: np.array(self.library.encode(t, add_special_tokens=False).ids, dtype=np.uint32)
                  for i, t in enumerate(texts) if any(s in t for s in self.special)}
@@ -144,6 +151,7 @@ class WordCoder:
         if new:
             self._learn(new)
         codes = np.fromiter(map(self.memory.__getitem__, words), dtype=np.int64, count=len(words))[codes]
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         counts = self.counts[codes]
         ids = self.ids[spread(self.starts[codes], counts)]
         ends = np.r_[0, np.cumsum(counts)][np.cumsum(n_words, dtype=np.int64)]
