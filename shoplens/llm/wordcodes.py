@@ -65,8 +65,10 @@ def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[li
         if size >= chars:
             yield part
             part, size = [], 0
+            pa.default_memory_pool().release_unused()  # else workers keep the memory of each slice
     if part:
         yield part
+    pa.default_memory_pool().release_unused()
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
