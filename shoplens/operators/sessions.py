@@ -73,22 +73,60 @@ def sessionize(df: DataFrame, user: str = "user_id", ts: str = "event_ts", tiebr
                   "__before"))
 
 
-def summarize_sessions(events: DataFrame, keys: tuple[str, ...] = ("user_id", "session_seq")) -> DataFrame:
-    """Per session: start and end, event count, distinct event types, greatest
-    device, version and bucket texts, cart and checkout counts and revenue
-    (NULL values as 0). All are plain aggregates, combined map-side."""
-    return (events.groupBy(*keys)
-            .agg(F.min("event_ts").alias("session_start_ts"),
-                 F.max("event_ts").alias("session_end_ts"),
-                 F.count(F.lit(1)).alias("events_in_session"),
-                 F.count_distinct("event_type").alias("distinct_event_types"),
-                 F.max("device_os").alias("device_os"),
-                 F.max("app_version").alias("app_version"),
-                 F.max("experiment_bucket").alias("experiment_bucket"),
-                 F.count_if(F.col("event_type") == F.lit("ADD_TO_CART")).alias("add_to_cart_events"),
-                 F.count_if(F.col("event_type") == F.lit("CHECKOUT")).alias("checkout_events"),
-                 F.sum(F.coalesce(F.col("commerce_value"), F.lit(0))).cast("decimal(28,2)")
-                 .alias("session_revenue")))
+def _session_parts(events: DataFrame, sums: list[Column], gap_minutes: int, chunk_minutes: int) -> DataFrame:
+    """``sums`` of each session's part in each time chunk, with its session's
+    number and ``__starts``: 1 for the first part of a session, else 0.
+
+    Only these few parts per user are ordered across chunks, so events are
+    read and shuffled once.
+    """
+    keyed = events.withColumns({_UN: F.col("user_id").isNull(), _UK: F.coalesce(F.col("user_id"), F.lit("")),
+                                _MIN: minute_index(F.col("event_ts"))})
+    keyed = keyed.withColumn(_CH, F.floor(F.col(_MIN) / F.lit(chunk_minutes)))
+    in_chunk = Window.partitionBy(_UN, _UK, _CH).orderBy(_MIN)
+    splits = F.when(F.col(_MIN) - F.lag(_MIN).over(in_chunk) > gap_minutes, 1).otherwise(0)
+    parts = (keyed.withColumn("__splits", splits)
+             .withColumn("__part", F.sum("__splits").over(in_chunk.rangeBetween(Window.unboundedPreceding, 0)))
+             .groupBy(_UN, _UK, _CH, "__part")
+             .agg(F.min(_MIN).alias("__first_minute"), F.max(_MIN).alias("__last_minute"), *sums))
+    of_user = Window.partitionBy(_UN, _UK).orderBy(_CH, "__part")
+    goes_on = F.col("__first_minute") - F.lag("__last_minute").over(of_user) <= gap_minutes
+    return (parts.withColumn("__starts", F.when(goes_on, 0).otherwise(1))
+            .withColumn("session_seq", F.sum("__starts").over(of_user.rowsBetween(Window.unboundedPreceding, 0))))
+
+
+def summarize_sessions(events: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60) -> DataFrame:
+    """Per user and session: start and end, event count, distinct event types,
+    greatest device, version and bucket texts, cart and checkout counts and
+    revenue (NULL values as 0).
+
+    Sessions are those of ``sessionize``. Events are aggregated within each time
+    chunk first and the parts of a session are then put together.
+    """
+    texts = ("device_os", "app_version", "experiment_bucket")
+    parts = _session_parts(events, [
+        F.min("event_ts").alias("session_start_ts"), F.max("event_ts").alias("session_end_ts"),
+        F.count(F.lit(1)).alias("events_in_session"), F.collect_set("event_type").alias("types"),
+        *[F.max(name).alias(name) for name in texts],
+        F.count_if(F.col("event_type") == F.lit("ADD_TO_CART")).alias("add_to_cart_events"),
+        F.count_if(F.col("event_type") == F.lit("CHECKOUT")).alias("checkout_events"),
+        F.sum(F.coalesce(F.col("commerce_value"), F.lit(0))).alias("session_revenue")], gap_minutes, chunk_minutes)
+    return (parts.groupBy(_UN, _UK, "session_seq")
+            .agg(F.min("session_start_ts").alias("session_start_ts"), F.max("session_end_ts").alias("session_end_ts"),
+                 F.sum("events_in_session").alias("events_in_session"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("long").alias("distinct_event_types"),
+                 *[F.max(name).alias(name) for name in texts],
+                 F.sum("add_to_cart_events").alias("add_to_cart_events"),
+                 F.sum("checkout_events").alias("checkout_events"),
+                 F.sum("session_revenue").cast("decimal(28,2)").alias("session_revenue"))
+            .withColumn("user_id", F.when(~F.col(_UN), F.col(_UK))).drop(_UN, _UK))
+
+
+def count_sessions(events: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60) -> DataFrame:
+    """Number of ``sessions`` and time of the last event (``last_seen_ts``) of each user."""
+    parts = _session_parts(events, [F.max("event_ts").alias("last_seen_ts")], gap_minutes, chunk_minutes)
+    return (parts.groupBy(_UN, _UK).agg(F.sum("__starts").alias("sessions"), F.max("last_seen_ts").alias("last_seen_ts"))
+            .select(F.when(~F.col(_UN), F.col(_UK)).alias("user_id"), "sessions", "last_seen_ts"))
 
 
 def _flag(cond: Column) -> Column:

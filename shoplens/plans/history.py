@@ -3,14 +3,14 @@ summary refresh, reconciliation and the wide customer view."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import lit_ts
 from shoplens.operators.maintenance import reconcile
 from shoplens.operators.orders import (current_orders_at, customer_daily_revenue, latest_versions,
                                        loyalty_tier, order_versions, versions_as_of, with_fx)
-from shoplens.operators.sessions import sessionize
+from shoplens.operators.sessions import count_sessions
 from shoplens.plans.sql_common import current_orders_cte
 from shoplens.session import run_folder
 from shoplens.sources.tables import read_table, read_tables
@@ -56,10 +56,8 @@ def orders_as_of(spark: SparkSession, base_dir: str, at=DEFAULT_AT) -> DataFrame
 def order_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status changes between consecutive versions with their mean duration."""
     history = order_versions(read_table(spark, base_dir, "order_feed"))
-    nxt = history.select(F.col("order_id").alias("next_order_id"), F.col("valid_from").alias("next_from"),
-                         F.col("order_status").alias("to_status"))
-    pairs = history.where(F.col("valid_to").isNotNull()).join(
-        nxt, (F.col("order_id") == F.col("next_order_id")) & (F.col("valid_to") == F.col("next_from")), "inner")
+    following = F.lead("order_status").over(Window.partitionBy("order_id").orderBy("valid_from"))
+    pairs = history.withColumn("to_status", following).where(F.col("valid_to").isNotNull())
     hours = F.timestamp_diff("MICROSECOND", F.col("valid_from"), F.col("valid_to")).cast("double") / F.lit(3.6e9)
     return (pairs.select("order_id", F.col("order_status").alias("from_status"), "to_status",
                          hours.alias("hours"))
@@ -143,10 +141,8 @@ def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("event_type") == F.lit("purchase")).alias("purchases")))
     timed = app.where(F.col("event_ts").isNotNull() & F.col("user_id").isNotNull())
-    sessions = (sessionize(timed.select("event_id", "user_id", "event_ts"))
-                .groupBy(F.col("user_id").alias("customer_id"))
-                .agg(F.sum("is_new_session").cast("long").alias("app_sessions"),
-                     F.max("event_ts").alias("last_seen_ts")))
+    sessions = count_sessions(timed.select("user_id", "event_ts")).select(
+        F.col("user_id").alias("customer_id"), F.col("sessions").alias("app_sessions"), "last_seen_ts")
     revenue = (with_fx(latest_versions(feed, keep_null_ids=False), fx)
                .where(F.col("customer_id").isNotNull())
                .groupBy("customer_id").agg(F.sum("amount_usd").cast("decimal(38,8)").alias("lifetime_revenue_usd")))

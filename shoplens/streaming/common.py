@@ -1,9 +1,9 @@
 """Shared pieces of the streaming jobs.
 
-Streams read landed parquet files with an explicit schema, in landing
-(modification time) order, and run with an ``availableNow`` trigger: each run
-processes what has landed since the checkpoint and stops, which a scheduler
-can repeat. Sinks that are not Spark's own exactly-once file sink write each
+Streams read landed parquet files with an explicit schema and run with an
+``availableNow`` trigger: each run processes what has landed since the
+checkpoint, over as many tasks as the files allow, and stops, which a
+scheduler can repeat. Sinks that are not Spark's own exactly-once file sink write each
 attempt of a micro-batch to a new folder under its batch id; readers take one
 committed attempt per batch, so a batch replayed after a failure is counted
 once and nothing is overwritten.
@@ -22,10 +22,9 @@ from pyspark.sql.streaming import DataStreamWriter
 BATCH_COL = "batch_id"
 
 
-def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over parquet files landing in a folder, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing))
+def landed_stream(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
+    """A stream over parquet files landing in a folder. Each run takes all that landed since the last as one batch."""
+    return spark.readStream.schema(schema).parquet(landing)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -24,6 +24,12 @@ STREAM_SESSION_COLUMNS = ("user_id", "session_start_ts", "session_end_ts", "even
                           "did_checkout", "did_purchase", "funnel_stage")
 
 
+#: The row that ends a session stream.
+CLOSING_TYPE, CLOSING_TIME = "END_OF_STREAM", "9999-01-01 00:00:00"
+#: Lets each task merge a user's sessions before the shuffle, so a busy user is no burden on one task.
+MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def stream_sessions(events: DataFrame, gap_minutes: int = 30, lateness: str = "4 days") -> DataFrame:
     """Closed sessions from a clickstream stream, emitted once in append mode.
 
@@ -33,12 +39,15 @@ def stream_sessions(events: DataFrame, gap_minutes: int = 30, lateness: str = "4
     session gap on whole minutes is exactly ``gap``. The watermark on that
     minute drops rows more than ``lateness`` behind the greatest time seen and
     lets a session be emitted once nothing can extend it. Start and end come
-    from the raw event times.
+    from the raw event times. The row that ``close_session_stream`` lands moves
+    the watermark but belongs to no session.
     """
     flat = flatten_payload(events.where(F.col("event_ts").isNotNull()),
                            fields=("device_os", "app_version", "experiment_bucket"), with_flag=False)
     timed = flat.withColumn("__minute", F.timestamp_seconds(minute_index(F.col("event_ts")) * F.lit(60)))
-    sessions = (timed.withWatermark("__minute", lateness)
+    # The condition names the event time, so it stays behind the watermark, which must see the closing row.
+    closing = F.col("event_type").eqNullSafe(CLOSING_TYPE) & (F.col("__minute") >= F.lit(CLOSING_TIME).cast("timestamp"))
+    sessions = (timed.withWatermark("__minute", lateness).where(~closing)
                 .groupBy(F.session_window("__minute", f"{gap_minutes} minutes").alias("__w"), "user_id")
                 .agg(F.min("event_ts").alias("session_start_ts"),
                      F.max("event_ts").alias("session_end_ts"),
@@ -70,7 +79,22 @@ def run_session_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     """Append closed sessions to a parquet table through Spark's exactly-once file sink."""
     stream = landed_stream(spark, landing, SCHEMAS["app_events"])
     writer = stream_sessions(stream, gap_minutes, lateness).writeStream.outputMode("append").format("parquet")
-    run_available(writer.option("path", out), checkpoint)
+    before = spark.conf.get(MERGE_EARLY)
+    spark.conf.set(MERGE_EARLY, "true")
+    try:
+        run_available(writer.option("path", out), checkpoint)
+    finally:
+        spark.conf.set(MERGE_EARLY, before)
+
+
+def close_session_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, gap_minutes: int = 30,
+                         lateness: str = "4 days") -> None:
+    """End the stream for good: emit the sessions that are still open. Events that land later are too late."""
+    columns = {"event_ts": F.lit(CLOSING_TIME).cast("timestamp_ntz"), "event_type": F.lit(CLOSING_TYPE)}
+    row = spark.range(1).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                  for f in SCHEMAS["app_events"].fields])
+    row.write.mode("append").parquet(landing)
+    run_session_stream(spark, landing, out, checkpoint, gap_minutes, lateness)
 
 
 def activity_stream(events: DataFrame, customers: DataFrame, as_of, mode: str = "months") -> DataFrame:

@@ -185,7 +185,7 @@ def test_funnel_stages_and_string_maximum(spark):
             ("S4", "U4", ts("2024-10-01 10:00:00"), "VIEW", '{"device":{"app_version":"9.0"}}', ts("2024-10-01 10:00:01")),
             ("S5", "U4", ts("2024-10-01 10:01:00"), "VIEW", '{"device":{"app_version":"10.0"}}', ts("2024-10-01 10:01:01"))]
     flat = flatten_payload(_clicks(spark, rows))
-    sessions = {r.user_id: r for r in funnel_stage(summarize_sessions(sessionize(flat))).collect()}
+    sessions = {r.user_id: r for r in funnel_stage(summarize_sessions(flat)).collect()}
     assert sessions["U1"].funnel_stage == "CHECKOUT_DROP"
     assert sessions["U2"].funnel_stage == "PURCHASED"
     assert sessions["U3"].funnel_stage == "CART_DROP"

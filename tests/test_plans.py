@@ -56,6 +56,7 @@ def test_current_versions_combine_map_side(spark):
 def test_sessions_shuffle_on_user_and_time_chunk(spark):
     text = plan(clickstream.session_funnel(spark, data_dir("sf0.01")), "simple")
     assert "hashpartitioning(__user_is_null" in text and "__chunk" in text
+    assert text.count("FileScan") == 1
 
 
 def test_large_global_order_never_uses_one_partition_for_rows(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.numeric import half_up_quotient
 from shoplens.operators.graph import components
 from shoplens.operators.ranking import asc, desc, global_order, ntile_from_position, position_within, rank_by
-from shoplens.operators.sessions import sessionize
+from shoplens.operators.sessions import count_sessions, sessionize
 from shoplens.operators.windows import chunked_next
 
 SETTINGS = settings(max_examples=8, deadline=None)
@@ -70,7 +70,12 @@ def test_sessionize_equals_brute_force(spark, rows, chunk):
     df = spark.createDataFrame(events, "event_id string, user_id string, event_ts timestamp_ntz")
     got = {r.event_id: (r.is_new_session, r.session_seq)
            for r in sessionize(df, gap_minutes=30, chunk_minutes=chunk).collect()}
-    assert got == _brute_sessions(events, 30)
+    want = _brute_sessions(events, 30)
+    assert got == want
+    sessions = {}
+    for event_id, user, _ in events:
+        sessions[user] = max(sessions.get(user, 0), want[event_id][1])
+    assert {r.user_id: r.sessions for r in count_sessions(df, 30, chunk).collect()} == sessions
 
 
 @SETTINGS

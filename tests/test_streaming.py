@@ -63,13 +63,19 @@ def click(eid, at, payload="{}", user="U1", event_ts=None):
 
 def test_dedup_keeps_first_delivery_within_horizon(spark, tmp_path):
     landing = str(tmp_path / "landing")
+
+    def run():
+        ev.run_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path), str(tmp_path / "ckpt"),
+                            horizon=dt.timedelta(hours=1))
+
     land(spark, landing, "app_events", [click("A", "2024-10-01 10:00:00", '{"v":1}'),
                                         click("A", "2024-10-01 10:00:00", '{"v":2}'),
                                         click("B", "2024-10-01 10:00:00")])
+    run()
     land(spark, landing, "app_events", [click("A", "2024-10-01 10:50:00"), click("B", "2024-10-01 10:55:00")])
+    run()
     land(spark, landing, "app_events", [click("A", "2024-10-01 11:45:00"), click("B", "2024-10-01 12:30:00")])
-    ev.run_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path), str(tmp_path / "ckpt"),
-                        horizon=dt.timedelta(hours=1))
+    run()
     kept = sorted((r.event_id, r.received_at.isoformat(), r.event_payload)
                   for r in ev.read_deduped(spark, str(tmp_path / "out")).collect())
     # A at 10:50 is within an hour of 10:00 and A at 11:45 within an hour of 10:50;
@@ -99,6 +105,9 @@ def test_session_stream_emits_closed_sessions_once(spark, tmp_path):
     ev.run_session_stream(spark, landing, out, str(tmp_path / "ckpt"), lateness="4 days")
     rows = spark.read.schema(ev.SESSION_STREAM_SCHEMA).parquet(out).collect()
     assert sorted((r.user_id, r.events_in_session) for r in rows) == [("U1", 2), ("U2", 1)]
+    ev.close_session_stream(spark, landing, out, str(tmp_path / "ckpt"), lateness="4 days")
+    rows = spark.read.schema(ev.SESSION_STREAM_SCHEMA).parquet(out).collect()
+    assert sorted((r.user_id, r.events_in_session) for r in rows) == [("U1", 2), ("U2", 1), ("U3", 1)]
 
 
 def test_an_order_never_stays_in_two_months(spark, tmp_path):
