@@ -31,7 +31,7 @@ MAX_REPEAT_PERCENT = 50
 #: Groups below this many texts borrow a wider group's estimate.
 MIN_GROUP = 300
 #: Share of each group that the covariance is taken from.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 CONCENTRATION_STEPS = 3
 #: Smallest standard deviation of each feature; most clean texts have no symbols or repeats at all.
 FLOORS = (0.03, 0.03, 0.15, 0.13)

@@ -45,6 +45,16 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_quality_rejects_junk_that_fills_much_of_a_source(spark):
+    # Made-up junk: prose with symbols strewn in at varying density, on 40 of 100 pages of the source.
+    rng, texts = random.Random(8), []
+    for i in range(600):
+        share = rng.uniform(0.5, 1) if i % 5 < 2 else 0
+        texts.append("".join(c + "#|" * (c == " " and rng.random() < share) for c in prose(i)))
+    kept = quality.keep_good(documents(spark, texts))
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(600) if i % 5 >= 2}
+
+
 def test_toxicity_learns_words_and_combinations(spark):
     # "glorp" is an invented insult; "mild" and "group" are harmful only together.
     texts, toxic = [], []
