@@ -1,7 +1,7 @@
 """Licence recognition by known sentences and ordered rules.
 
-A text is cut into sentences. Each sentence, reduced to its lower-case words,
-is looked up among the sentences that licences and their notices are made of.
+A text is reduced to its lower-case words and searched for the sentences that
+licences and their notices are made of, also where they are wrapped over lines.
 The identifiers found, in the order of the text, are matched against rules; a
 rule names a licence and the sentences that express it, in order. Rules with
 more sentences go first and use up what they match, so a full licence text is
@@ -13,7 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Identifier -> sentence, reduced to lower-case words.
+#: Names that licences are called by in notices such as "licensed under the MIT license", in lower-case words.
+NAMES = {
+    "MIT": ["mit license"],
+    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license"],
+    "ISC": ["isc license"],
+    "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0", "mozilla public license v 2 0"],
+    "GPL-2.0": ["gnu general public license version 2", "gnu general public license v2 0"],
+    "GPL-3.0": ["gnu general public license version 3", "gnu general public license v3 0"],
+    "LGPL-2.1": ["gnu lesser general public license version 2 1", "gnu lesser general public license v2 1"],
+    "LGPL-3.0": ["gnu lesser general public license version 3", "gnu lesser general public license v3 0"],
+    "AGPL-3.0": ["gnu affero general public license version 3", "gnu affero general public license v3 0"],
+    "CC0-1.0": ["cc0 1 0", "cc0 1 0 universal"],
+    "CC-BY-4.0": ["cc by 4 0"],
+    "CC-BY-NC-4.0": ["cc by nc 4 0"],
+    "CC-BY-SA-4.0": ["cc by sa 4 0"],
+}
+OPENINGS = ("licensed under", "licensed under the", "released under", "released under the", "this work is licensed under the",
+            "this project is licensed under the", "this software is licensed under the")
+#: Licences of the GNU family: the words between "gnu" and "public license", version, and the date in the title of the full text.
+GNU = {"GPL-2.0": ("general", "2", "june 1991"), "GPL-3.0": ("general", "3", "29 june 2007"),
+       "LGPL-2.0": ("library general", "2", "june 1991"), "LGPL-2.1": ("lesser general", "2 1", "february 1999"),
+       "LGPL-3.0": ("lesser general", "3", "29 june 2007"), "AGPL-3.0": ("affero general", "3", "19 november 2007")}
+
+#: Identifier -> sentence, reduced to lower-case words; ``*`` stands for one to twelve words, such as a name.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
                  "documentation files the software to deal in the software without restriction including without limitation "
@@ -26,11 +51,32 @@ SENTENCES = {
     "apache-licensed": "licensed under the apache license version 2 0",
     "apache-licensed-long": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
+    "apache-title": "apache license version 2 0 january 2004",
+    "bsd-use": "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+               "following conditions are met",
+    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the "
+                  "following disclaimer",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+                  "following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display the following "
+                       "acknowledgement",
+    "bsd-endorse": "neither the name of * nor the names of its contributors may be used to endorse or promote products derived "
+                   "from this software without specific prior written permission",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+                 "granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-old": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby "
+                     "granted provided that the above copyright notice and this permission notice appear in all copies",
+    "mpl-subject": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-title": "mozilla public license version 2 0",
+    "cc0-title": "cc0 1 0 universal",
+    "cc0-waived": "to the extent possible under law * waived all copyright and related or neighboring rights to *",
     "gpl3-work": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+    "gpl-redistribute": "* is free software you can redistribute it and or modify it under the terms of the gnu "
                         "general public license as published by the free software foundation either version 3 of the license "
                         "or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the "
+    "gpl2-linux": "* is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+                  "version 2 as published by the free software foundation",
+    "gpl-hope": "* is distributed in the hope that it will be useful but without any warranty without even the "
                 "implied warranty of merchantability or fitness for a particular purpose",
     "cc-by-licensed": "licensed under cc by 4 0",
     "cc-by-nc-licensed": "licensed under cc by nc 4 0",
@@ -40,37 +86,93 @@ SENTENCES = {
 #: Licence and the sentences that express it, in order.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
+    ("MIT", ["mit-grant"]),
     ("MIT", ["mit-released"]),
     ("MIT", ["mit-licensed"]),
     ("Apache-2.0", ["apache-licensed-long", "apache-comply"]),
+    ("Apache-2.0", ["apache-licensed-long"]),
     ("Apache-2.0", ["apache-licensed"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("BSD-4-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-2-Clause", ["bsd-use", "bsd-source", "bsd-binary"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-old"]),
+    ("MPL-2.0", ["mpl-subject"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-waived"]),
     ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-hope"]),
     ("GPL-3.0-or-later", ["gpl-redistribute"]),
+    ("GPL-2.0", ["gpl2-linux"]),
     ("GPL-3.0", ["gpl3-work"]),
     ("CC-BY-4.0", ["cc-by-licensed"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-licensed"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-licensed"]),
     ("all-rights-reserved", ["all-rights"]),
 ]
-#: Every known sentence has one of these, so other sentences need no look at all.
-ANCHORS = ("licens", "permission", "warranty", "rights reserved")
 
 
-def normalised(sentence: Column) -> Column:
-    """The letters and digits of a sentence in lower case, with single spaces between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _add(licence: str, name: str, sentence: str) -> None:
+    """A sentence that states a licence by itself, unless it is known already."""
+    if sentence not in SENTENCES.values():
+        SENTENCES[name] = sentence
+        RULES.append((licence, [name]))
+
+
+for _licence, (_kind, _version, _date) in GNU.items():
+    _short = _licence.lower()
+    _add(_licence, f"{_short}-title", f"gnu {_kind} public license version {_version} {_date}")
+    _add(f"{_licence}-or-later", f"{_short}-redistribute",
+         f"* is free software you can redistribute it and or modify it under the terms of the gnu {_kind} public license as "
+         f"published by the free software foundation either version {_version} of the license or at your option any later version")
+    _add(_licence, f"{_short}-only",
+         f"* is free software you can redistribute it and or modify it under the terms of the gnu {_kind} public license as "
+         f"published by the free software foundation version {_version} of the license")
+    # The full text ends with a sample notice, which does not widen the licence.
+    _sample = "gpl-redistribute" if _licence == "GPL-3.0" else f"{_short}-redistribute"
+    RULES.append((_licence, [f"{_short}-title", _sample, "gpl-hope"]))
+    for _end, _meant in (("", _licence), (" only", _licence), (" or later", f"{_licence}-or-later")):
+        _add(_meant, f"{_short}-tag{_end.replace(' ', '-')}", f"spdx license identifier {_short.translate({45: 32, 46: 32})}{_end}")
+for _licence, _names in NAMES.items():
+    _short = _licence.lower()
+    _add(_licence, f"{_short}-tag", f"spdx license identifier {_short.translate({45: 32, 46: 32})}")
+    for _i, _name in enumerate(_names):
+        for _j, _opening in enumerate(OPENINGS):
+            _add(_licence, f"{_short}-stated-{_i}-{_j}", f"{_opening} {_name}")
+
+#: Every known sentence has one of these, so texts without them need no look at all.
+ANCHORS = ("licens", "permission", "warranty", "rights", "redistribution", "advertising", "cc0")
+
+
+def normalised(text: Column) -> Column:
+    """The letters and digits of a text in lower case: single spaces between words, and line breaks between its parts.
+
+    A part ends at a line break, or at white space after a full stop, question
+    mark, exclamation mark, colon or semicolon. Comment marks and list bullets vanish.
+    """
+    parts = F.regexp_replace(F.lower(text), r"(?<=[.!?:;])\s+", "\n")
+    words = F.regexp_replace(parts, r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.regexp_replace(words, r" *\n[ \n]*", "\n"))
+
+
+def _pattern(sentence: str) -> str:
+    """A regular expression for the words of a sentence, whichever line breaks lie between them."""
+    word = r"[\p{L}\p{N}]+"
+    return "[ \n]".join(f"{word}(?:[ \n]{word}){{0,11}}?" if w == "*" else w for w in sentence.split())
 
 
 def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    A sentence ends at a line break, or at white space after a full stop,
-    question mark, exclamation mark or colon. A licence text whose lines are
-    wrapped inside sentences is recognised after its paragraphs are unwrapped.
+    A known sentence begins and ends where a part of the text does, and may be
+    wrapped over any number of lines, as in file headers.
     """
-    known = F.create_map(*[F.lit(x) for name, words in sentences.items() for x in (words, name)])
-    parts = F.filter(F.split(text, r"\n+|(?<=[.!?:;])\s+"), lambda part: F.lower(part).rlike("|".join(ANCHORS)))
-    return F.filter(F.transform(parts, lambda part: F.try_element_at(known, normalised(part))), lambda found: found.isNotNull())
+    longest_first = sorted(sentences, key=lambda name: -len(sentences[name]))
+    patterns = {name: _pattern(sentences[name]) for name in longest_first}
+    known = F.lit(r"(?<![^\n])(?:" + "|".join(patterns.values()) + r")(?![^\n])")
+    name_of = lambda found: F.coalesce(*[F.when(found.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in patterns.items()])
+    return F.transform(F.regexp_extract_all(normalised(text), known, F.lit(0)), name_of)
 
 
 def matched_rules(ids: Column, rules: list[tuple[str, list[str]]]) -> Column:

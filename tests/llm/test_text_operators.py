@@ -178,3 +178,52 @@ def test_licences(spark):
     texts = [mit, "Text.\nLicensed under the Apache License, Version 2.0.\nAll rights reserved.", "Get a license today.", None, ""]
     found = {r.doc_id: r.licences for r in licences.find_licences(documents(spark, texts)).collect()}
     assert found == {0: ["MIT"], 1: ["Apache-2.0", "all-rights-reserved"], 2: [], 3: [], 4: []}
+
+
+def test_licences_in_wrapped_texts_and_headers(spark):
+    bsd = """Copyright (c) 2020, Example Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    endorse = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    gnu = """ * This {} is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {} Public License as published by
+ * the Free Software Foundation{} either version {} of the License, or
+ * (at your option) any later version.
+"""
+    apache = """# Copyright 2020 Example Authors
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+"""
+    isc = """// Permission to use, copy, modify, and/or distribute this software for any
+// purpose with or without fee is hereby granted, provided that the above
+// copyright notice and this permission notice appear in all copies.
+"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+"""
+    texts = {bsd: ["BSD-2-Clause", "all-rights-reserved"], bsd + endorse: ["BSD-3-Clause", "all-rights-reserved"],
+             gnu.format("program", ":", "General", ",", "3"): ["GPL-3.0-or-later"],
+             gnu.format("program", ";", "General", ";", "2"): ["GPL-2.0-or-later"],
+             gnu.format("library", ";", "Lesser General", ";", "2.1"): ["LGPL-2.1-or-later"],
+             gnu.format("program", ":", "Affero General", ",", "3"): ["AGPL-3.0-or-later"],
+             apache: ["Apache-2.0"], isc.replace("\n", "\r\n"): ["ISC"], mpl: ["MPL-2.0"],
+             "CC0 1.0 Universal": ["CC0-1.0"], "/* SPDX-License-Identifier: GPL-2.0-only */\nint x;": ["GPL-2.0"],
+             "Home\nAll rights reserved\nContact": ["all-rights-reserved"],
+             "This is not licensed under the MIT license.": []}
+    found = {r.doc_id: r.licences for r in licences.find_licences(documents(spark, list(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
