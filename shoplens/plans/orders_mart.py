@@ -264,13 +264,15 @@ def purge_cancelled_orders(spark: SparkSession, base_dir: str, before="2024-07-0
     return publish_partitions(delete_where(mart, old), "orders_mart", MONTH, root=root).select(*MART_COLUMNS)
 
 
-def archive_orders(spark: SparkSession, base_dir: str, months=("2024-10-01", "2024-11-01")) -> DataFrame:
-    """An archive table that each closed month's current orders are inserted into, one month after the other."""
+def archive_orders(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """An archive table that the current orders of each month before the run's are inserted into, one month after the other."""
     root = run_folder(spark, "archive")
     orders = latest_versions(read_table(spark, base_dir, "order_feed"), keep_null_ids=False).select(*ORDER_COLUMNS)
+    current = publish_partitions(orders.withColumn(MONTH, order_month()), "orders_current", MONTH, root=root)
+    closed = current.where(F.col(MONTH) < F.lit(as_timestamp(run_ts).date().replace(day=1)))
     archive = publish_table(orders.limit(0), "orders_archive", root=root)
-    for month in months:
-        archive = append_rows(orders.where(order_month() == F.lit(as_date(month))), "orders_archive", root)
+    for row in closed.select(MONTH).distinct().orderBy(MONTH).collect():
+        archive = append_rows(closed.where(F.col(MONTH) == F.lit(row[MONTH])).select(*ORDER_COLUMNS), "orders_archive", root)
     return archive
 
 

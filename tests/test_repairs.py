@@ -85,6 +85,7 @@ def test_purge_and_archive(spark):
     def version(order, status, month):
         return (order, "C1", ts(f"2024-{month:02d}-05T10:00:00"), status, money("1.00"), "USD", "DE", ts(f"2024-{month:02d}-06T10:00:00"))
 
-    base = landed(spark, {"order_feed": [version("O1", "CANCELLED", 1), version("O2", "CANCELLED", 10), version("O3", "OPEN", 1), version("O4", "OPEN", 11)]})
+    base = landed(spark, {"order_feed": [version("O1", "CANCELLED", 1), version("O2", "CANCELLED", 10), version("O3", "OPEN", 1), version("O4", "OPEN", 11),
+                                          version("O5", "OPEN", 12)]})
     assert {r.order_id for r in orders_mart.purge_cancelled_orders(spark, base).collect()} == {"O2", "O3", "O4"}
-    assert {r.order_id for r in orders_mart.archive_orders(spark, base).collect()} == {"O2", "O4"}
+    assert {r.order_id for r in orders_mart.archive_orders(spark, base).collect()} == {"O1", "O2", "O3", "O4"}
