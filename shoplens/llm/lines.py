@@ -4,7 +4,8 @@ Boilerplate is a line that appears on many distinct sites, however often each
 site repeats it. A HyperLogLog sketch of the sites is kept per line hash;
 sketches merge in partial aggregation, so a line on a third of all pages costs
 each task one small sketch. Lines whose estimate is close to the threshold get
-an exact count of distinct sites.
+an exact count of distinct sites. Short lines recur by chance, so they need many
+sites; a long line is copied text from a few sites on.
 
 A boilerplate line stays in the one document with the smallest id and goes
 everywhere else, so no passage is lost from the corpus.
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
 
-#: Distinct sites from which on a line is boilerplate.
+#: Distinct sites from which on a short line is boilerplate, and a long one.
 MIN_SITES = 10
+MIN_SITES_LONG = 3
+#: Characters from which on a line is long.
+LONG_LINE = 100
 #: Sketch size (log2 of its slots); the standard error is about 1.04 / sqrt(2 ** size).
 SKETCH_SIZE = 8
 #: Relative distance from the threshold within which estimates are not trusted: about five standard errors.
@@ -26,9 +30,12 @@ DOUBT = 0.33
 
 
 def _line_hashes(text: Column) -> Column:
-    """A hash per line; 0 for blank lines. Surrounding white space does not count."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) == "", F.lit(0).cast("long"))
-                       .otherwise(F.xxhash64(F.trim(line))))
+    """A hash per line, odd for long lines; 0 for blank lines. Surrounding white space does not count."""
+    def hashed(line: Column) -> Column:
+        even = F.shiftleft(F.shiftright(F.xxhash64(line), 1), 1)
+        return F.when(line == "", F.lit(0).cast("long")).otherwise(even + (F.length(line) >= LONG_LINE).cast("long"))
+
+    return F.transform(F.split(text, "\n"), lambda line: hashed(F.trim(line)))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -38,15 +45,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
-    """``line`` (hash) and ``keeper`` (smallest doc_id) of every line on at least MIN_SITES distinct sites."""
+    """``line`` (hash) and ``keeper`` (smallest doc_id) of every line on enough distinct sites for its length."""
+    needed = F.when(F.col("line") % 2 == 0, MIN_SITES).otherwise(MIN_SITES_LONG)
     sketches = (_occurrences(docs).groupBy("line")
                 .agg(F.hll_sketch_agg("site", SKETCH_SIZE).alias("sites"), F.min("doc_id").alias("keeper"))
                 .select("line", "keeper", F.hll_sketch_estimate("sites").alias("estimate")))
-    likely = stored(sketches.where(F.col("estimate") >= MIN_SITES * (1 - DOUBT)), "line-spread")
-    clear = F.col("estimate") > MIN_SITES * (1 + DOUBT)
+    likely = stored(sketches.where(F.col("estimate") >= needed * (1 - DOUBT)), "line-spread")
+    clear = F.col("estimate") > needed * (1 + DOUBT)
     close = likely.where(~clear).select("line", "keeper")
     exact = (_occurrences(docs).select("line", "site").join(close, "line").groupBy("line")
-             .agg(F.count_distinct("site").alias("n"), F.min("keeper").alias("keeper")).where(F.col("n") >= MIN_SITES))
+             .agg(F.count_distinct("site").alias("n"), F.min("keeper").alias("keeper")).where(F.col("n") >= needed))
     return stored(likely.where(clear).select("line", "keeper").unionByName(exact.select("line", "keeper")),
                   "line-boilerplate")
 

@@ -84,6 +84,16 @@ def test_shared_lines_stay_in_one_document(spark):
     assert all(found[12 + i].text == few[i] for i in range(12))
 
 
+def test_long_lines_need_few_sites(spark):
+    passage = prose(77, 40).replace("\n", " ")
+    texts = [f"{prose(i, 20)}\n{passage}\nRead more" for i in range(6)]
+    docs = documents(spark, texts, sources=["a", "b", "c", "d", "d", "d"])
+    found = {r.doc_id: r.text for r in lines.remove_shared_lines(docs).collect()}
+    assert found == {i: text if i == 0 else text.replace(passage + "\n", "") for i, text in enumerate(texts)}
+    two_sites = documents(spark, texts[:4], sources=["a", "b", "b", "a"])
+    assert lines.remove_shared_lines(two_sites).where("removed_lines > 0").count() == 0
+
+
 def brute_groups(rows):
     def shingles(text):
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
