@@ -10,6 +10,8 @@ not reported once more by each of its parts. Everything happens within the row.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,8 +143,14 @@ for _licence, _names in NAMES.items():
         for _j, _opening in enumerate(OPENINGS):
             _add(_licence, f"{_short}-stated-{_i}-{_j}", f"{_opening} {_name}")
 
-#: Every known sentence has one of these, so texts without them need no look at all.
-ANCHORS = ("licens", "permission", "warranty", "rights", "redistribution", "advertising", "cc0")
+def anchors(sentences: dict[str, str]) -> list[str]:
+    """A few words such that every sentence has one, so texts without them need no look. Long words are rare in other texts."""
+    left, found = [set(words.split()) - {"*"} for words in sentences.values()], []
+    while left:
+        counts = Counter(word for words in left for word in words)
+        found.append(max(counts, key=lambda word: (len(word), counts[word], word)))
+        left = [words for words in left if found[-1] not in words]
+    return found
 
 
 def normalised(text: Column) -> Column:
@@ -195,7 +203,7 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
                   rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """doc_id, sentence_ids and licences for every row of ``docs`` (doc_id, text); empty lists for null or other texts."""
     text = F.col("text")
-    maybe = F.coalesce(F.lower(text).rlike("|".join(ANCHORS)), F.lit(False))
+    maybe = F.coalesce(F.lower(text).rlike("|".join(anchors(sentences))), F.lit(False))
     ids = F.when(maybe, sentence_ids(text, sentences)).otherwise(F.array().cast("array<string>"))
     return (docs.select("doc_id", ids.alias("sentence_ids"))
             .withColumn("licences", F.when(F.size("sentence_ids") > 0, matched_rules(F.col("sentence_ids"), rules))

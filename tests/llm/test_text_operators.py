@@ -237,3 +237,9 @@ modification, are permitted provided that the following conditions are met:
              "This is not licensed under the MIT license.": []}
     found = {r.doc_id: r.licences for r in licences.find_licences(documents(spark, list(texts))).collect()}
     assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licences_by_own_sentences(spark):
+    docs = documents(spark, ["Notes.\nFree for Schools.", "Free for all."])
+    found = licences.find_licences(docs, {"schools": "free for schools"}, [("School", ["schools"])])
+    assert {r.doc_id: r.licences for r in found.collect()} == {0: ["School"], 1: []}
