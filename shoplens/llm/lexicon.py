@@ -252,8 +252,8 @@ def ids_digest(ids: pd.Series) -> pd.Series:
     return pd.Series([sha256(np.asarray(own, dtype="<u4").tobytes()).hexdigest() for own in ids], dtype=object)
 
 
-def document_ids(spark: SparkSession, base: str, tokenizer_path: str | None = None) -> DataFrame:
+def document_ids(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and a digest of the text that they decode to."""
-    encoded = encode_texts(spark.read.parquet(f"{base}/documents.parquet"), tokenizer_path)
+    encoded = encode_texts(spark.read.parquet(f"{base_dir}/documents.parquet"), tokenizer_path)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
                           F.sha2(decoder(spark, tokenizer_path)("ids"), 256).alias("decoded_sha256"))

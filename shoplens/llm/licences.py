@@ -210,6 +210,6 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
                         .otherwise(F.array().cast("array<string>"))))
 
 
-def document_licences(spark: SparkSession, base: str) -> DataFrame:
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that every document states."""
-    return find_licences(spark.read.parquet(f"{base}/documents.parquet"))
+    return find_licences(spark.read.parquet(f"{base_dir}/documents.parquet"))

@@ -85,6 +85,6 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
                        F.when(cut, F.size(F.split("doc.text", "\n")) - F.size(left)).otherwise(0).alias("removed_lines"))
 
 
-def document_lines(spark: SparkSession, base: str) -> DataFrame:
+def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that many sites share."""
-    return remove_shared_lines(spark.read.parquet(f"{base}/documents.parquet")).select("doc_id", "text", "removed_lines")
+    return remove_shared_lines(spark.read.parquet(f"{base_dir}/documents.parquet")).select("doc_id", "text", "removed_lines")

@@ -289,6 +289,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     return left.join(repeated, "row_key", "left_anti").unionByName(once).select("doc.*")
 
 
-def document_groups(spark: SparkSession, base: str) -> DataFrame:
+def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates(spark.read.parquet(f"{base}/documents.parquet")).drop("row_key")
+    return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("row_key")

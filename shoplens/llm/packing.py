@@ -250,8 +250,8 @@ def ids_checksum(ids: pd.Series) -> pd.Series:
     return pd.Series([crc32(np.asarray(own, dtype="<u4").tobytes()) for own in ids], dtype="int64")
 
 
-def document_sequences(spark: SparkSession, base: str, tokenizer_path: str | None = None) -> DataFrame:
+def document_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The place of every piece of every document, with a checksum of its ids instead of the ids."""
-    pieces = tokenized_pieces(spark.read.parquet(f"{base}/documents.parquet"), tokenizer_path)
+    pieces = tokenized_pieces(spark.read.parquet(f"{base_dir}/documents.parquet"), tokenizer_path)
     narrow = pieces.select("doc_id", "piece", "start", "length", ids_checksum("ids").alias("ids_crc32"), "task", "number")
     return placed(narrow, pieces)

@@ -197,7 +197,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     return with_verdict(rows, fit_groups(stats)).where("kept").select("doc.*")
 
 
-def document_quality(spark: SparkSession, base: str) -> DataFrame:
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, hard limits and the outlier verdict for every document."""
-    judged = judge(spark.read.parquet(f"{base}/documents.parquet"))
+    judged = judge(spark.read.parquet(f"{base_dir}/documents.parquet"))
     return judged.select("doc_id", *[F.col("stats")[c].alias(c) for c in STATS if c != "n_lines"], "base_failed", "kept", "distance")

@@ -141,6 +141,6 @@ def nearest(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
-    return nearest(whole_vectors(spark.read.parquet(f"{base}/embeddings.parquet")), F.col("vec_id") % 20 == 0)
+    return nearest(whole_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet")), F.col("vec_id") % 20 == 0)

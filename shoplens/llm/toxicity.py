@@ -194,9 +194,9 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Da
     return rows.where(F.col("score") < threshold).select("doc.*")
 
 
-def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score and decision for every document."""
-    docs = spark.read.parquet(f"{base}/documents.parquet")
-    model = fit(training_sample(docs, spark.read.parquet(f"{base}/labels.parquet"), held_out_ids()))
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
+    model = fit(training_sample(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), held_out_ids()))
     scored = docs.select("doc_id", held_out_ids().alias("held_out"), scorer(spark, model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -95,8 +95,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT, slice
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
 
 
-def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The deciding rule and verdict for every page."""
     listed = [F.struct(*[F.lit(value).alias(name) for name, value in zip(("host", "path", "verdict"), rule)]) for rule in RULES]
     rules = spark.range(1).select(F.inline(F.array(*listed)))
-    return judge_urls(spark.read.parquet(f"{base}/pages.parquet"), rules)
+    return judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), rules)
