@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from shoplens.llm.storage import stored
+from shoplens.llm.wordcodes import slices
 from shoplens.operators.graph import connect
 
 SHINGLE_WORDS = 5
@@ -40,6 +42,8 @@ MIN_EQUAL = 15
 #: allowed for chance when two samples are compared.
 SAMPLE, CERTAINTY = 128, 5.2
 _PAD = np.uint32(0xFFFFFFFF)
+#: Characters of text whose words are held at a time.
+SLICE_CHARS = 500_000
 #: Classes of one key that are compared in one piece of work.
 BLOCK = 1000
 
@@ -70,6 +74,12 @@ def shingle_sets(texts) -> list[np.ndarray]:
     return sets
 
 
+def bounded_sets(texts) -> Iterator[np.ndarray]:
+    """The shingle sets one by one, with the words of a bounded run of texts in memory at a time."""
+    for part in slices(texts, SLICE_CHARS):
+        yield from shingle_sets(part)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash under each permutation, cut to BITS bits."""
     least = np.full(PLACES, ~np.uint64(0))
@@ -85,34 +95,24 @@ def sample(shingles: np.ndarray) -> np.ndarray:
     return kept
 
 
-class Samples:
-    """Compares the samples of many sets, telling which pairs may reach the threshold.
+@F.pandas_udf(BooleanType())
+def may_match(samples_a: pd.Series, samples_b: pd.Series, sizes_a: pd.Series, sizes_b: pd.Series) -> pd.Series:
+    """Whether two sets may reach the threshold, by their samples.
 
     Two samples together show the part of both sets below the smaller of their
     last hashes. The less of the union they show, the wider the allowance for
     chance; short sets are shown whole and so compared exactly.
     """
-
-    def __init__(self, rows: pd.Series, sizes: np.ndarray):
-        values = np.frombuffer(b"".join(rows), dtype=np.uint32)
-        distinct, codes = np.unique(values, return_inverse=True)
-        self.codes, self.sizes = codes.reshape(-1, SAMPLE), sizes
-        pad = np.searchsorted(distinct, _PAD)
-        self.last = np.where(self.codes[:, -1] == pad, pad - 1, self.codes[:, -1])
-        self.mark = np.zeros(len(distinct), dtype=bool)
-
-    def may_match(self, one: int, others: np.ndarray) -> np.ndarray:
-        last = np.minimum(self.last[others], self.last[one])
-        theirs, own = self.codes[others], self.codes[one]
-        inside = theirs <= last[:, None]
-        self.mark[own] = True
-        shared = (self.mark[theirs] & inside).sum(axis=1)
-        self.mark[own] = False
-        shown = np.maximum(inside.sum(axis=1) + np.searchsorted(own, last, side="right") - shared, 1)
-        wanted = MIN_PERCENT / 100
-        union = np.maximum((self.sizes[others] + self.sizes[one]) / (1 + wanted), shown)
-        doubt = CERTAINTY * np.sqrt(wanted * (1 - wanted) / shown * (1 - shown / union)) + 0.005
-        return shared >= (wanted - doubt) * shown
+    a, b = (np.frombuffer(b"".join(rows), dtype=np.uint32).reshape(-1, SAMPLE) for rows in (samples_a, samples_b))
+    last = np.minimum(*(np.where(x[:, -1] == _PAD, _PAD - np.uint32(1), x[:, -1]) for x in (a, b)))
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    inside = both <= last[:, None]
+    shared = ((both[:, 1:] == both[:, :-1]) & inside[:, 1:]).sum(axis=1)
+    shown = np.maximum(inside.sum(axis=1) - shared, 1)
+    wanted = MIN_PERCENT / 100
+    union = np.maximum((sizes_a + sizes_b).to_numpy() / (1 + wanted), shown)
+    doubt = CERTAINTY * np.sqrt(wanted * (1 - wanted) / shown * (1 - shown / union)) + 0.005
+    return pd.Series(shared >= (wanted - doubt) * shown)
 
 
 SKETCH = StructType([StructField("n_shingles", LongType()), StructField("class_key", BinaryType()),
@@ -123,7 +123,7 @@ SKETCH = StructType([StructField("n_shingles", LongType()), StructField("class_k
 def sketch(texts: pd.Series) -> pd.DataFrame:
     """Set size, a 128-bit digest of the set, signature and sample (all three null for an empty set)."""
     rows = []
-    for s in shingle_sets(texts):
+    for s in bounded_sets(texts):
         rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s).tobytes(),
                      sample(s).tobytes()) if len(s) else (0, None, None, None))
     return pd.DataFrame(rows, columns=SKETCH.names)
@@ -148,7 +148,7 @@ def chunk_keys(signatures: pd.Series) -> pd.Series:
 def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether the full shingle sets of two texts reach MIN_PERCENT."""
     distinct = {t: None for t in itertools.chain(a, b)}
-    for text, own in zip(list(distinct), shingle_sets(distinct)):
+    for text, own in zip(list(distinct), bounded_sets(list(distinct))):
         distinct[text] = own
     linked = []
     for left, right in zip(a, b):
@@ -194,14 +194,14 @@ def _apart_pairs(batches):
     """Pairs inside each piece of work that lie in different components and may be similar enough.
 
     The sizes of two sets alone rule out many pairs that are not, and the
-    signatures and samples nearly all others.
+    signatures most others.
     """
     for rows, starts, ends in _groups(batches):
         if not len(rows):
             continue
         signs = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(-1, PLACES)
         ids, labels, sizes, block = (rows[c].to_numpy() for c in ("id", "label", "n_shingles", "block"))
-        samples, slots = Samples(rows["sample"], sizes), rows["slot"].to_numpy()
+        slots = rows["slot"].to_numpy()
         lows, highs = rows["low"].to_numpy(), rows["high"].to_numpy()
         found = [np.zeros((0, 2), dtype=np.int64)]
         for start, end in zip(starts, ends):
@@ -216,7 +216,6 @@ def _apart_pairs(batches):
                 others = others[fits]
                 equal = signs[others] == signs[i]
                 others = others[(equal.sum(axis=1) >= MIN_EQUAL) & (first_shared(equal) == slots[start])]
-                others = others[samples.may_match(i, others)]
                 if len(others):
                     found.append(np.stack([np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])], axis=1))
         both = np.concatenate(found)
@@ -241,14 +240,20 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
                      "near-members")
     apart = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (members.join(apart.select("key"), "key").join(classes, "id")
+    rows = (members.join(apart.select("key"), "key").join(classes.drop("sample"), "id")
             .withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks).cast("int")})
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "slot", "id", "label", "n_shingles", "block", "signature", "sample"))
+                    "slot", "id", "label", "n_shingles", "block", "signature"))
     pairs = (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
              .mapInPandas(_apart_pairs, "a long, b long"))
-    second = confirmed(stored(pairs, "near-pairs"), texts)
+    pairs = stored(pairs, "near-pairs")
+    # Samples are fetched for these pairs only, and texts for what they leave.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sampled = classes.join(ends, "id", "left_semi")
+    a, b = (sampled.select(F.col("id").alias(x), F.col("sample").alias(f"sample_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    likely = pairs.join(a, "a").join(b, "b").where(may_match("sample_a", "sample_b", "n_a", "n_b")).select("a", "b")
+    second = confirmed(stored(likely, "near-likely"), texts)
     return connect(first.unionByName(second)).select(F.col("node").alias("id"), "label")
 
 

@@ -172,8 +172,8 @@ class Plan:
             self._keep_gap(rest)
 
 
-def _tokenized(tokenizer_json: str, capacity: int):
-    """A function for mapInArrow that cuts documents into pieces of at most ``capacity`` ids."""
+def _tokenized(tokenizer_json: str, capacity: int, checksums: bool):
+    """A function for mapInArrow that cuts documents into pieces of at most ``capacity`` ids, with the ids or their CRC-32."""
 
     def work(batches):
         coder = WordCoder(tokenizer_json)
@@ -193,20 +193,27 @@ def _tokenized(tokenizer_json: str, capacity: int):
                 for i, length in enumerate(size.tolist()):
                     number[i] = seen[length]
                     seen[length] += 1
+                bounds = np.r_[0, np.cumsum(size)]
+                if checksums:
+                    raw = memoryview(ids.astype("<u4").tobytes())
+                    content = pa.array([crc32(raw[4 * a:4 * b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())], pa.int64())
+                else:
+                    content = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids.take(pa.array(row + at)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
-                     pa.array(size), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(ids)),
-                     pa.array(np.full(len(row), task, dtype=np.int32)), pa.array(number)],
-                    ["doc_id", "piece", "start", "length", "ids", "task", "number"])
+                     pa.array(size), content, pa.array(np.full(len(row), task, dtype=np.int32)), pa.array(number)],
+                    ["doc_id", "piece", "start", "length", "ids_crc32" if checksums else "ids", "task", "number"])
                 at += len(texts)
 
     return work
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY,
+                     checksums: bool = False) -> DataFrame:
     """Pieces with their ids, as a written table: doc_id, piece, start, length, ids, task, number.
 
-    ``number`` counts the pieces of one length within a task. A null text is
+    With ``checksums`` there is no column ids but ids_crc32, the CRC-32 of the
+    ids as little-endian unsigned 32-bit integers. ``number`` counts the pieces of one length within a task. A null text is
     an empty document of one closing id. Only documents longer than a sequence
     are cut. The tokenizer file defaults to the word-end BPE in TOKENIZER_DIR.
     """
@@ -214,13 +221,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacit
         tokenizer_json = file.read()
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", "text").mapInArrow(
-        _tokenized(tokenizer_json, capacity),
-        f"doc_id {kind}, piece int, start long, length long, ids array<int>, task int, number long"), "packing-pieces")
+        _tokenized(tokenizer_json, capacity, checksums),
+        f"doc_id {kind}, piece int, start long, length long, {'ids_crc32 long' if checksums else 'ids array<int>'}, task int, number long"),
+        "packing-pieces")
 
 
-def placed(pieces: DataFrame, counted: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces; ``counted`` has length, task and number of all of them."""
-    per_task = stored(counted.groupBy("length", "task").agg(F.count("*").alias("n")), "packing-counts")
+def placed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces from ``tokenized_pieces``."""
+    per_task = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "packing-counts")
     counts = {row.length: row.n for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
@@ -240,18 +248,10 @@ def placed(pieces: DataFrame, counted: DataFrame, capacity: int = CAPACITY) -> D
 
 def pack(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Every piece of ``docs`` (doc_id, text) with its ids and its place: sequence_id and offset."""
-    pieces = tokenized_pieces(docs, tokenizer_path, capacity)
-    return placed(pieces, pieces, capacity)
-
-
-@F.pandas_udf(LongType())
-def ids_checksum(ids: pd.Series) -> pd.Series:
-    """CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([crc32(np.asarray(own, dtype="<u4").tobytes()) for own in ids], dtype="int64")
+    return placed(tokenized_pieces(docs, tokenizer_path, capacity), capacity)
 
 
 def document_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The place of every piece of every document, with a checksum of its ids instead of the ids."""
-    pieces = tokenized_pieces(spark.read.parquet(f"{base_dir}/documents.parquet"), tokenizer_path)
-    narrow = pieces.select("doc_id", "piece", "start", "length", ids_checksum("ids").alias("ids_crc32"), "task", "number")
-    return placed(narrow, pieces)
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
+    return placed(tokenized_pieces(docs, tokenizer_path, checksums=True))

@@ -19,8 +19,9 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Distinct words that a coder remembers, and the characters of text it works on at a time.
+#: Distinct words that a coder remembers, the characters of the longest one, and the characters of text it works on at a time.
 REMEMBERED = 200_000
+LONGEST_REMEMBERED = 64
 SLICE_CHARS = 1_000_000
 _MARK = "\x01"
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -98,13 +99,15 @@ class WordCoder:
         self.is_end = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.is_end[ends] = True
         self.memory: dict[str, int] = {}
+        self.long_chars = 0
         self.ids = np.zeros(0, dtype=np.uint32)
         self.starts = self.counts = self.uses = np.zeros(0, dtype=np.int64)
 
     def _forget_rare(self) -> None:
-        """Keep the half of the words that was used most."""
-        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
+        """Keep the half of the words that was used most, without long ones."""
         words = list(self.memory)
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
+        kept = kept[[len(words[i]) <= LONGEST_REMEMBERED for i in kept.tolist()]]
         self.memory = {words[old]: new for new, old in enumerate(kept.tolist())}
         self.ids = self.ids[spread(self.starts[kept], self.counts[kept])]
         self.counts, self.uses = self.counts[kept], self.uses[kept]
@@ -143,8 +146,9 @@ class WordCoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text."""
-        if len(self.memory) > REMEMBERED:
+        if len(self.memory) > REMEMBERED or self.long_chars > SLICE_CHARS:
             self._forget_rare()
+            self.long_chars = 0
         # A special token in a text may contain or touch anything, so such texts are not cut into words.
         whole = {i: np.array(self.library.encode(t, add_special_tokens=False).ids, dtype=np.uint32)
                  for i, t in enumerate(texts) if any(s in t for s in self.special)}
@@ -152,6 +156,7 @@ class WordCoder:
         new = [w for w in words if w not in self.memory]
         if new:
             self._learn(new)
+            self.long_chars += sum(n for n in map(len, new) if n > LONGEST_REMEMBERED)
         codes = np.fromiter(map(self.memory.__getitem__, words), dtype=np.int64, count=len(words))[codes]
         self.uses += np.bincount(codes, minlength=len(self.uses))
         counts = self.counts[codes]
