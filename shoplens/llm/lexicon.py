@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from tokenizers import Tokenizer
 
+from shoplens.llm.storage import stored
 from shoplens.llm.wordcodes import byte_letters, slices, spread
 
 #: Words in the lexicon, at most.
@@ -196,10 +197,23 @@ class ByteCoder:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts, each with the space before it."""
+    """The most frequent words of all texts, each with the space before it; none of those that tie for the last places.
+
+    Words are counted everywhere, but only those above the count that leaves at
+    most ``limit`` of them come to the driver.
+    """
     words = docs.select(F.explode(F.split("text", WORD_CUTS)).alias("word")).where("length(word) between 1 and 40")
-    top = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(limit)
-    return [row.word for row in top.collect() if _CUT not in row.word]
+    counts = stored(words.groupBy("word").count().where("count > 1"), "lexicon-words")
+    # Counts in steps of an eighth of their size: a few hundred steps whatever the corpus.
+    step = F.floor(8 * F.log2("count"))
+    least, kept = None, 0
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        if kept + row.n > limit:
+            break
+        least, kept = row.step, kept + row.n
+    if least is None:
+        return []
+    return sorted(row.word for row in counts.where(step >= least).select("word").collect() if _CUT not in row.word)
 
 
 def read_tokenizer(path: str | None = None) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
 
-#: Labelled texts that the model is fitted on, at most. They are picked by a hash of their id.
+#: Labelled texts that the model is fitted on, about, if there are more. They are picked by a hash of their id.
 TRAINING_ROWS = 20_000
 #: Hashed terms with weights, at most, and the least evidence (G statistic) that a term needs.
 MODEL_TERMS = 4096
@@ -122,7 +122,7 @@ def _term_counts(batches):
     for rows in batches:
         for text, toxic in zip(rows["text"], rows["toxic"]):
             counts[int(toxic), list(find(text))] += 1
-    term = np.flatnonzero(counts.sum(axis=0) > 1)
+    term = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"term": term, "other": counts[0, term], "toxic": counts[1, term]})
 
 
@@ -137,10 +137,12 @@ def _evidence(toxic: Column, other: Column, n_toxic: int, n_other: int) -> Colum
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """text and toxic (0 or 1) of at most TRAINING_ROWS labelled documents that are not held out."""
-    picked = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out)
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
+    """text and toxic (0 or 1) of about TRAINING_ROWS labelled documents, or all if fewer, that are not held out."""
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out)
+    share = min(1.0, TRAINING_ROWS / max(usable.count(), 1))
+    # A share of all hashes, so that no task has to see the rows of all others.
+    picked = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < F.lit(int(share * 1_000_000_000)))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 

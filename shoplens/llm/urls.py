@@ -41,28 +41,20 @@ def _key(host: Column, path: Column) -> Column:
 def open_rules(rules: DataFrame) -> DataFrame:
     """Each ``edge`` where the innermost open rule changes, with that ``rule`` from there on (null: none).
 
-    ``rules`` has host, path and verdict. The list of rules is folded in one
-    row, so it must fit a task; it never grows with the URLs.
+    ``rules`` has host, path and verdict. Where a rule ends, the one around it
+    is the last that opened one level further out. The list of rules must fit a
+    task; it never grows with the URLs.
     """
-    rule = F.struct(F.concat("host", "path").alias("name"), "verdict", F.length(_key(F.col("host"), F.col("path"))).alias("size"))
     start = _key(F.col("host"), F.col("path"))
+    rule = F.struct(F.concat("host", "path").alias("name"), "verdict", F.length(start).alias("size"))
     # No UTF-8 text contains the byte FF, so it ends the interval of a prefix.
-    edges = F.array(F.struct(start.alias("edge"), F.lit(1).alias("opens"), rule.alias("rule")),
-                    F.struct(F.concat(start, F.lit(b"\xff")).alias("edge"), F.lit(0).alias("opens"), rule.alias("rule")))
-    sorted_edges = F.sort_array(F.collect_list("e"))
-    top = "struct<edge: binary, rule: struct<name: string, verdict: string, size: int>>"
-    empty = F.struct(F.array().cast("array<struct<name: string, verdict: string, size: int>>").alias("stack"),
-                     F.array().cast(f"array<{top}>").alias("tops"))
-
-    def step(state: Column, e: Column) -> Column:
-        stack = F.when(e["opens"] == 1, F.concat(F.array(e["rule"]), state["stack"])).otherwise(
-            F.slice(state["stack"], 2, F.greatest(F.size(state["stack"]) - 1, F.lit(0))))
-        now = F.struct(e["edge"].alias("edge"), F.get(stack, F.lit(0)).alias("rule")).cast(top)
-        return F.struct(stack.alias("stack"), F.concat(state["tops"], F.array(now)).alias("tops"))
-
+    ends = F.array(F.struct(start.alias("edge"), F.lit(1).alias("step"), rule.alias("opened")),
+                   F.struct(F.concat(start, F.lit(b"\xff")).alias("edge"), F.lit(-1).alias("step"), F.lit(None).alias("opened")))
     distinct = rules.groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
-    return (distinct.select(F.explode(edges).alias("e")).agg(sorted_edges.alias("edges"))
-            .select(F.explode(F.aggregate("edges", empty, step, lambda state: state["tops"])).alias("top")).select("top.*"))
+    level = F.sum("step").over(Window.orderBy("edge").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    around = Window.partitionBy("level").orderBy("edge").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (distinct.select(F.explode(ends).alias("e")).select("e.*").withColumn("level", level)
+            .select("edge", F.when(F.col("level") > 0, F.last("opened", ignorenulls=True).over(around)).alias("rule")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT, slices: int | None = None) -> DataFrame:
