@@ -26,7 +26,7 @@ def toxic_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take lines that many sites share out of all documents but one."""
-    return lines.remove_shared_lines(docs).select(docs.columns)
+    return lines.remove_shared_lines(docs, count_as=None)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ site repeats it. A HyperLogLog sketch of the sites is kept per line hash;
 sketches merge in partial aggregation, so a line on a third of all pages costs
 each task one small sketch. Lines whose estimate is close to the threshold get
 an exact count of distinct sites. Short lines recur by chance, so they need many
-sites; a long line is copied text from a few sites on.
+sites; the longer a line is, the fewer sites make it copied text.
 
 A boilerplate line stays in the one document with the smallest id and goes
 everywhere else, so no passage is lost from the corpus.
@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
 
-#: Distinct sites from which on a short line is boilerplate, and a long one.
-MIN_SITES = 10
-MIN_SITES_LONG = 3
-#: Characters from which on a line is long.
-LONG_LINE = 100
+#: Distinct sites from which on a line is boilerplate: this many characters over its length, within these limits.
+SITE_CHARS = 300
+MOST_SITES, FEWEST_SITES = 10, 3
 #: Sketch size (log2 of its slots); the standard error is about 1.04 / sqrt(2 ** size).
 SKETCH_SIZE = 8
 #: Relative distance from the threshold within which estimates are not trusted: about five standard errors.
@@ -30,10 +28,10 @@ DOUBT = 0.33
 
 
 def _line_hashes(text: Column) -> Column:
-    """A hash per line, odd for long lines; 0 for blank lines. Surrounding white space does not count."""
+    """A hash per line whose last four bits are the sites it needs; 0 for blank lines. Surrounding white space does not count."""
     def hashed(line: Column) -> Column:
-        even = F.shiftleft(F.shiftright(F.xxhash64(line), 1), 1)
-        return F.when(line == "", F.lit(0).cast("long")).otherwise(even + (F.length(line) >= LONG_LINE).cast("long"))
+        sites = F.least(F.greatest(F.ceil(SITE_CHARS / F.greatest(F.length(line), F.lit(1))), F.lit(FEWEST_SITES)), F.lit(MOST_SITES))
+        return F.when(line == "", F.lit(0).cast("long")).otherwise(F.shiftleft(F.xxhash64(line), 4) + sites)
 
     return F.transform(F.split(text, "\n"), lambda line: hashed(F.trim(line)))
 
@@ -46,26 +44,28 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 def shared_lines(docs: DataFrame) -> DataFrame:
     """``line`` (hash) and ``keeper`` (smallest doc_id) of every line on enough distinct sites for its length."""
-    needed = F.when(F.col("line") % 2 == 0, MIN_SITES).otherwise(MIN_SITES_LONG)
+    needed = F.col("line").bitwiseAND(15)
     sketches = (_occurrences(docs).groupBy("line")
                 .agg(F.hll_sketch_agg("site", SKETCH_SIZE).alias("sites"), F.min("doc_id").alias("keeper"))
                 .select("line", "keeper", F.hll_sketch_estimate("sites").alias("estimate")))
     likely = stored(sketches.where(F.col("estimate") >= needed * (1 - DOUBT)), "line-spread")
     clear = F.col("estimate") > needed * (1 + DOUBT)
     close = likely.where(~clear).select("line", "keeper")
-    exact = (_occurrences(docs).select("line", "site").join(close, "line").groupBy("line")
-             .agg(F.count_distinct("site").alias("n"), F.min("keeper").alias("keeper")).where(F.col("n") >= needed))
+    # Distinct pairs first, so that a frequent line meets the join once per site.
+    exact = (_occurrences(docs).select("line", "site").distinct().join(close, "line").groupBy("line")
+             .agg(F.count("*").alias("n"), F.min("keeper").alias("keeper")).where(F.col("n") >= needed))
     return stored(likely.where(clear).select("line", "keeper").unionByName(exact.select("line", "keeper")),
                   "line-boilerplate")
 
 
-def remove_shared_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text``, and ``removed_lines``, the number taken.
+def remove_shared_lines(docs: DataFrame, count_as: str | None = "removed_lines") -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text``, and the number taken in a column named ``count_as``, if any.
 
     All other columns and texts stay as they are; ``n_chars``, where present,
     follows the new text. Documents without an id never keep a line that one
     with an id has. Rows that repeat an id and text are treated alike. Null
-    texts stay null, and a text that was all boilerplate becomes empty.
+    texts stay null, and a text that was all boilerplate becomes empty. A column
+    of ``docs`` that is named like the count gives way to it.
     """
     key = F.xxhash64("doc_id", "text")
     doomed = (_occurrences(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "source", "text"))
@@ -81,8 +81,10 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
     clean = {"text": text.alias("text")}
     if "n_chars" in docs.columns:
         clean["n_chars"] = F.when(cut, F.length(text).cast("long")).otherwise(F.col("doc.n_chars")).alias("n_chars")
-    return rows.select(*[clean.get(name, column) for name, column in zip(docs.columns, columns)],
-                       F.when(cut, F.size(F.split("doc.text", "\n")) - F.size(left)).otherwise(0).alias("removed_lines"))
+    columns = [clean.get(name, column) for name, column in zip(docs.columns, columns) if name != count_as]
+    if count_as:
+        columns.append(F.when(cut, F.size(F.split("doc.text", "\n")) - F.size(left)).otherwise(0).alias(count_as))
+    return rows.select(*columns)
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ Mahalanobis distance from its own group is beyond any plausible chance.
 The estimates come from concentration steps over all texts: measure distances,
 keep the nearest share, and estimate again from those. Every step is a partial
 aggregation per group, so a source with a third of all texts is no burden on
-one task. Groups with few texts use the estimate of their language, and rare
-languages that of the whole corpus.
+one task. A group's estimate is blended with that of its language, and a
+language's with that of the whole corpus, by the number of texts behind each. So
+small groups lean on wider ones, and no size of group is treated by a rule of
+its own.
 """
 
 from __future__ import annotations
@@ -22,14 +24,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 from shoplens.llm.storage import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Groups below this many texts borrow a wider group's estimate.
-MIN_GROUP = 300
+#: The estimate of the wider group counts as much as this many texts of the group itself.
+WIDER_WEIGHT = 300
+#: Rows of one group are spread over this many tasks where they meet its estimate.
+SPREAD = 16
 #: Share of each group that the covariance is taken from.
 CORE_SHARE = 0.5
 CONCENTRATION_STEPS = 3
@@ -110,15 +113,25 @@ def _from_moments(batches):
         yield pd.DataFrame({"grp": rows["grp"], "centre": centres, "precision": precisions})
 
 
-ESTIMATE_TYPE = "grp string, centre array<double>, precision array<double>"
+def _blended(batches):
+    """Estimates of sources from their own, their language's and the corpus's, each weighed by its number of texts."""
+    for rows in batches:
+        centres, precisions = [], []
+        for levels in rows["levels"]:
+            centre, cov, weight = np.zeros(N), np.zeros((N, N)), 0.0
+            for level in levels:  # the widest first
+                n = level["n"] or 0
+                if n:
+                    own = np.linalg.inv(np.asarray(level["precision"]).reshape(N, N)) * level["scale"]
+                    share = n / (n + WIDER_WEIGHT) if weight else 1.0
+                    centre, cov = (1 - share) * centre + share * np.asarray(level["centre"]), (1 - share) * cov + share * own
+                    weight = 1.0
+            centres.append(centre.tolist() if weight else None)
+            precisions.append(np.linalg.inv(cov).ravel().tolist() if weight else None)
+        yield pd.DataFrame({"lang_key": rows["lang_key"], "source_key": rows["source_key"], "centre": centres, "precision": precisions})
 
 
-def _group_names(stats: DataFrame) -> DataFrame:
-    """For each (lang, source) the name of the group whose estimate judges it."""
-    sizes = stats.groupBy("lang_key", "source_key").agg(F.count_if(~base_failed("stats")).alias("n"))
-    in_lang = F.sum("n").over(Window.partitionBy("lang_key"))
-    return sizes.select("lang_key", "source_key", F.when(F.col("n") >= MIN_GROUP, F.to_json(F.array("lang_key", "source_key")))
-                        .when(in_lang >= MIN_GROUP, F.to_json(F.array("lang_key"))).otherwise("[]").alias("own"))
+ESTIMATE_TYPE = "grp string, centre array<double>, precision array<double>"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -126,6 +139,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"lang_key": F.coalesce("lang", F.lit("")), "source_key": F.coalesce("source", F.lit(""))})
 
 
+def _with_estimate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Rows beside the estimate of their group; those of one large group meet copies of it in many tasks."""
+    return rows.join(estimate.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), ["grp", "spread"])
+
+
 def fit_groups(stats: DataFrame) -> DataFrame:
     """Robust centre and precision matrix for every (lang_key, source_key) of ``stats``.
 
@@ -133,47 +151,45 @@ def fit_groups(stats: DataFrame) -> DataFrame:
     fail the hard limits take no part. Without any text left, the result has
     null estimates, and distances are null too.
     """
-    names = stored(_group_names(stats), "quality-groups")
+    kinds = stored(stats.select("lang_key", "source_key").distinct(), "quality-groups")
+    # Every text counts for its source, its language and the corpus.
+    names = [F.lit("[]"), F.to_json(F.array("lang_key")), F.to_json(F.array("lang_key", "source_key"))]
     rows = (stats.where(~base_failed("stats"))
-            .select("lang_key", "source_key", F.array(*_features("stats")).alias("f")))
-    # Every text counts for its source, its language and the corpus, so that any of them can stand in.
-    levels = F.array(F.to_json(F.array("lang_key", "source_key")), F.to_json(F.array("lang_key")), F.lit("[]"))
-    used = names.select(F.col("own").alias("grp")).distinct()
-    rows = stored(rows.select(F.explode(levels).alias("grp"), "f").join(used, "grp"),
-                  "quality-features")
+            .select(F.explode(F.array(*names)).alias("grp"), F.array(*_features("stats")).alias("f"))
+            .withColumn("spread", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int")))
+    rows = stored(rows, "quality-features")
     f = [F.col("f")[i] for i in range(N)]
     quartiles = rows.groupBy("grp").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q{i}")
                                           for i, x in enumerate(f)])
-    spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(FLOORS[i])) for i in range(N)]
+    width = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(FLOORS[i])) for i in range(N)]
     estimate = quartiles.select("grp", F.array(*[F.col(f"q{i}")[1] for i in range(N)]).alias("centre"),
-                                F.array(*[1 / (spread[i] * spread[i]) if i == j else F.lit(0.0)
+                                F.array(*[1 / (width[i] * width[i]) if i == j else F.lit(0.0)
                                           for i in range(N) for j in range(N)]).alias("precision"))
     for _ in range(CONCENTRATION_STEPS):
-        estimate = stored(estimate, "quality-estimate")
-        far = rows.join(estimate, "grp").select("grp", "f", _distance(f).alias("d"))
+        far = _with_estimate(rows, stored(estimate, "quality-estimate")).select("grp", "spread", "f", _distance(f).alias("d"))
         cut = far.groupBy("grp").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("cut"))
-        core = far.join(cut, "grp").where("d <= cut")
+        core = _with_estimate(far, cut).where("d <= cut")
         moments = core.groupBy("grp").agg(F.count("*").alias("n"), F.array(*[F.sum(x) for x in f]).alias("sums"),
                                           F.array(*[F.sum(x * y) for x in f for y in f]).alias("products"))
         estimate = moments.mapInPandas(_from_moments, ESTIMATE_TYPE)
     estimate = stored(estimate, "quality-estimate")
     # The core is narrower than its group: scale distances so that the median is that of a normal group.
-    middle = (rows.join(estimate, "grp").groupBy("grp")
-              .agg(F.percentile_approx(_distance(f), 0.5, 1000).alias("median")))
+    middle = (_with_estimate(rows, estimate).groupBy("grp")
+              .agg(F.count("*").alias("n"), F.percentile_approx(_distance(f), 0.5, 1000).alias("median")))
     normal = N * (1 - 2 / (9 * N)) ** 3
-    scaled = (estimate.join(middle, "grp")
-              .select(F.col("grp").alias("own"), "centre", "precision",
-                      F.greatest(F.col("median") / normal, F.lit(1.0)).alias("scale")))
-    return stored(names.join(scaled, "own", "left").drop("own"), "quality-fitted")
+    scaled = stored(estimate.join(middle, "grp").select("grp", "n", "centre", "precision", F.greatest(F.col("median") / normal, F.lit(1.0)).alias("scale")),
+                    "quality-scaled")
+    levels = kinds.select("lang_key", "source_key", F.posexplode(F.array(*names)).alias("level", "grp")).join(scaled, "grp", "left")
+    levels = levels.groupBy("lang_key", "source_key").agg(F.sort_array(F.collect_list(F.struct("level", "n", "centre", "precision", "scale"))).alias("levels"))
+    return stored(levels.mapInPandas(_blended, "lang_key string, source_key string, centre array<double>, precision array<double>"), "quality-fitted")
 
 
 def with_verdict(rows: DataFrame, fitted: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` (in standard deviations) and ``kept`` to rows with keys and ``stats``."""
     judged = rows.join(fitted, ["lang_key", "source_key"], "left")
-    distance = F.sqrt(_distance(_features("stats")) / F.col("scale"))
-    return (judged.withColumns({"base_failed": base_failed("stats"), "distance": distance})
+    return (judged.withColumns({"base_failed": base_failed("stats"), "distance": F.sqrt(_distance(_features("stats")))})
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
-            .drop("centre", "precision", "scale"))
+            .drop("centre", "precision"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -190,11 +206,10 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns unchanged."""
-    stats = stored(keyed(docs.select("text", "lang", "source"))
-                   .select("lang_key", "source_key", statistics_of("text").alias("stats")), "quality-stats")
     rows = keyed(docs.select(F.struct("*").alias("doc"), "text", "lang", "source"))
-    rows = rows.select("doc", "lang_key", "source_key", statistics_of("text").alias("stats"))
-    return with_verdict(rows, fit_groups(stats)).where("kept").select("doc.*")
+    # The rows are written with their counts, which costs less than counting twice.
+    rows = stored(rows.select("doc", "lang_key", "source_key", statistics_of("text").alias("stats")), "quality-documents")
+    return with_verdict(rows, fit_groups(rows.drop("doc"))).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
