@@ -44,6 +44,8 @@ SAMPLE, CERTAINTY = 128, 5.2
 _PAD = np.uint32(0xFFFFFFFF)
 #: Characters of text whose words are held at a time.
 SLICE_CHARS = 500_000
+#: Size of the bitmap that tells which texts a comparison needs (8 MB).
+FILTER_BITS = 1 << 26
 #: Classes of one key that are compared in one piece of work.
 BLOCK = 1000
 
@@ -95,24 +97,34 @@ def sample(shingles: np.ndarray) -> np.ndarray:
     return kept
 
 
-@F.pandas_udf(BooleanType())
-def may_match(samples_a: pd.Series, samples_b: pd.Series, sizes_a: pd.Series, sizes_b: pd.Series) -> pd.Series:
-    """Whether two sets may reach the threshold, by their samples.
+class Samples:
+    """Compares the samples of many sets, telling which pairs may reach the threshold.
 
     Two samples together show the part of both sets below the smaller of their
     last hashes. The less of the union they show, the wider the allowance for
     chance; short sets are shown whole and so compared exactly.
     """
-    a, b = (np.frombuffer(b"".join(rows), dtype=np.uint32).reshape(-1, SAMPLE) for rows in (samples_a, samples_b))
-    last = np.minimum(*(np.where(x[:, -1] == _PAD, _PAD - np.uint32(1), x[:, -1]) for x in (a, b)))
-    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
-    inside = both <= last[:, None]
-    shared = ((both[:, 1:] == both[:, :-1]) & inside[:, 1:]).sum(axis=1)
-    shown = np.maximum(inside.sum(axis=1) - shared, 1)
-    wanted = MIN_PERCENT / 100
-    union = np.maximum((sizes_a + sizes_b).to_numpy() / (1 + wanted), shown)
-    doubt = CERTAINTY * np.sqrt(wanted * (1 - wanted) / shown * (1 - shown / union)) + 0.005
-    return pd.Series(shared >= (wanted - doubt) * shown)
+
+    def __init__(self, rows: pd.Series, sizes: np.ndarray):
+        values = np.frombuffer(b"".join(rows), dtype=np.uint32)
+        distinct, codes = np.unique(values, return_inverse=True)
+        self.codes, self.sizes = codes.reshape(-1, SAMPLE), sizes
+        pad = np.searchsorted(distinct, _PAD)
+        self.last = np.where(self.codes[:, -1] == pad, pad - 1, self.codes[:, -1])
+        self.mark = np.zeros(len(distinct), dtype=bool)
+
+    def may_match(self, one: int, others: np.ndarray) -> np.ndarray:
+        last = np.minimum(self.last[others], self.last[one])
+        theirs, own = self.codes[others], self.codes[one]
+        inside = theirs <= last[:, None]
+        self.mark[own] = True
+        shared = (self.mark[theirs] & inside).sum(axis=1)
+        self.mark[own] = False
+        shown = np.maximum(inside.sum(axis=1) + np.searchsorted(own, last, side="right") - shared, 1)
+        wanted = MIN_PERCENT / 100
+        union = np.maximum((self.sizes[others] + self.sizes[one]) / (1 + wanted), shown)
+        doubt = CERTAINTY * np.sqrt(wanted * (1 - wanted) / shown * (1 - shown / union)) + 0.005
+        return shared >= (wanted - doubt) * shown
 
 
 SKETCH = StructType([StructField("n_shingles", LongType()), StructField("class_key", BinaryType()),
@@ -158,10 +170,31 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(linked)
 
 
+def mostly_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is in ``ids``, and a few others, found without moving them.
+
+    The ids mark bits in a bitmap of fixed size, so any number of them is no
+    burden; the fuller the bitmap, the more other rows get through.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    marked = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part in (ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()):
+        own = np.frombuffer(part.bits, dtype=np.uint8)
+        marked[(part.part - 1) * len(own):part.part * len(own)] = own
+    shared = rows.sparkSession.sparkContext.broadcast(marked)
+
+    def is_marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
+
+    return rows.where(F.pandas_udf(is_marked, BooleanType())(place))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of class ids whose full sets are similar enough. ``texts`` has id and text."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = texts.join(ends, "id", "left_semi")
+    needed = mostly_in(texts, ends).join(ends, "id", "left_semi")
     left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
@@ -194,14 +227,14 @@ def _apart_pairs(batches):
     """Pairs inside each piece of work that lie in different components and may be similar enough.
 
     The sizes of two sets alone rule out many pairs that are not, and the
-    signatures most others.
+    signatures and samples nearly all others.
     """
     for rows, starts, ends in _groups(batches):
         if not len(rows):
             continue
         signs = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint16).reshape(-1, PLACES)
         ids, labels, sizes, block = (rows[c].to_numpy() for c in ("id", "label", "n_shingles", "block"))
-        slots = rows["slot"].to_numpy()
+        samples, slots = Samples(rows["sample"], sizes), rows["slot"].to_numpy()
         lows, highs = rows["low"].to_numpy(), rows["high"].to_numpy()
         found = [np.zeros((0, 2), dtype=np.int64)]
         for start, end in zip(starts, ends):
@@ -216,6 +249,7 @@ def _apart_pairs(batches):
                 others = others[fits]
                 equal = signs[others] == signs[i]
                 others = others[(equal.sum(axis=1) >= MIN_EQUAL) & (first_shared(equal) == slots[start])]
+                others = others[samples.may_match(i, others)]
                 if len(others):
                     found.append(np.stack([np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])], axis=1))
         both = np.concatenate(found)
@@ -233,27 +267,22 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     # First try each class against the one smaller class that most of its keys lead to.
     votes = shared.where("id != leader").groupBy("id", "leader").count()
     best = votes.groupBy("id").agg(F.max(F.struct("count", (-F.col("leader")).alias("leader"))).alias("best"))
-    first = stored(confirmed(best.select((-F.col("best.leader")).alias("a"), F.col("id").alias("b")), texts), "near-links")
+    tried = stored(best.select((-F.col("best.leader")).alias("a"), F.col("id").alias("b")), "near-tried")
+    first = stored(confirmed(tried, texts), "near-links")
     labels = connect(first).select(F.col("node").alias("id"), "label")
     # Then look at what shares a key and still lies apart.
     members = stored(shared.join(labels, "id", "left").select("key", "slot", "n", "id", F.coalesce("label", "id").alias("label")),
                      "near-members")
     apart = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (members.join(apart.select("key"), "key").join(classes.drop("sample"), "id")
+    rows = (members.join(apart.select("key"), "key").join(classes, "id")
             .withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks).cast("int")})
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "slot", "id", "label", "n_shingles", "block", "signature"))
+                    "slot", "id", "label", "n_shingles", "block", "signature", "sample"))
     pairs = (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
              .mapInPandas(_apart_pairs, "a long, b long"))
-    pairs = stored(pairs, "near-pairs")
-    # Samples are fetched for these pairs only, and texts for what they leave.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sampled = classes.join(ends, "id", "left_semi")
-    a, b = (sampled.select(F.col("id").alias(x), F.col("sample").alias(f"sample_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    likely = pairs.join(a, "a").join(b, "b").where(may_match("sample_a", "sample_b", "n_a", "n_b")).select("a", "b")
-    second = confirmed(stored(likely, "near-likely"), texts)
+    second = confirmed(stored(pairs, "near-pairs"), texts)
     return connect(first.unionByName(second)).select(F.col("node").alias("id"), "label")
 
 
