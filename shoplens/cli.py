@@ -12,12 +12,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shoplens.plans import (activity, clickstream, estimates, history, layout, models, orders_mart, quality, revenue,
-                            segmentation, shop)
+from shoplens.plans import (activity, clickstream, estimates, history, layout, marketing, models, orders_mart, privacy,
+                            product_funnel, quality, revenue, segmentation, shop)
 from shoplens.session import build_session
 
-MODULES = (activity, clickstream, estimates, history, layout, models, orders_mart, quality, revenue, segmentation,
-           shop)
+MODULES = (activity, clickstream, estimates, history, layout, marketing, models, orders_mart, privacy, product_funnel,
+           quality, revenue, segmentation, shop)
 
 
 def jobs() -> dict:

@@ -2,9 +2,11 @@
 
 The payload is parsed once per row into a ``VARIANT`` and every field is read
 from that value. It is parsed as the only element of a list, since the parser
-would otherwise accept anything after a complete value. Money is read through the variant, never through a double, so
-values with many digits keep their cents. Missing paths, malformed JSON and
-values that do not convert give NULL.
+would otherwise accept anything after a complete value. A closing bracket could
+end that list early, so payloads with one must also parse inside an object.
+Money is read through the variant, never through a double, so values with many
+digits keep their cents. Missing paths, malformed JSON and values that do not
+convert give NULL.
 """
 
 from __future__ import annotations
@@ -53,6 +55,8 @@ def flatten_payload(df: DataFrame, payload_col: str = "event_payload",
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit("]")))
     alone = (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
              & F.try_variant_get(listed, "$[1]", "variant").isNull())
+    inside = F.try_parse_json(F.concat(F.lit('{"p":'), F.col(payload_col), F.lit("}")))
+    alone &= F.when(F.contains(F.col(payload_col), F.lit("]")), inside.isNotNull()).otherwise(True)
     out = df.withColumn(parsed, F.when(alone, listed))
     new_cols = {name: F.try_variant_get(F.col(parsed), _inside(TEXT_FIELDS[name]), "string") for name in fields}
     if with_value:

@@ -80,15 +80,3 @@ def customer_activity_history(spark: SparkSession, base_dir: str, refreshes=DEFA
         history = publish_table(apply_versions(history, snapshot, HISTORY_KEYS, as_of), "customer_activity_history",
                                 root=root)
     return history
-
-
-# Reference SQL (DuckDB) for customer_activity at the default clock, calendar-month mode.
-CUSTOMER_ACTIVITY_SQL = """
-SELECT c.customer_id, c.name, e.event_type, e.event_date, e.revenue,
-       TIMESTAMP '2024-12-31 12:00:00' AS processed_date,
-       COALESCE(e.source, 'direct') AS source
-FROM raw_customers c
-JOIN raw_events e ON c.customer_id = e.customer_id
-WHERE e.event_type IN ('purchase', 'view', 'cart_add')
-  AND e.event_date >= CAST(DATE '2024-12-31' - INTERVAL 3 MONTH AS DATE)
-"""

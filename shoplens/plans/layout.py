@@ -68,13 +68,39 @@ def cluster_orders_by_customer(spark: SparkSession, base_dir: str, files: int |
     return register_version(spark, "orders_by_customer", path, current)
 
 
-def bucket_order_items(spark: SparkSession, base_dir: str, buckets: int = 8, table: str = "order_items_bucketed",
+def _by_order(spark: SparkSession, base_dir: str, source: str, buckets: int | None, table: str, root: str | None) -> DataFrame:
+    path = new_version_path(spark, table, root or run_folder(spark, "layout"))
+    return bucketed_version(read_table(spark, base_dir, source), table, "order_id", buckets or bucket_count(spark, base_dir), ("order_id",), path)
+
+
+def bucket_count(spark: SparkSession, base_dir: str) -> int:
+    """Buckets that hold about DEFAULT_TARGET_BYTES of order lines each, and eight at least."""
+    return max(8, file_count_for(stored_bytes(spark, table_path(base_dir, "raw_order_items")), DEFAULT_TARGET_BYTES))
+
+
+def bucket_order_items(spark: SparkSession, base_dir: str, buckets: int | None = None, table: str = "order_items_bucketed",
                        root: str | None = None) -> DataFrame:
     """Order lines bucketed and sorted by order_id, so joins and groupings by
     order read without a shuffle."""
-    items = read_table(spark, base_dir, "raw_order_items")
-    path = new_version_path(spark, table, root or run_folder(spark, "layout"))
-    return bucketed_version(items, table, "order_id", buckets, ("order_id",), path)
+    return _by_order(spark, base_dir, "raw_order_items", buckets, table, root)
+
+
+def order_line_totals(spark: SparkSession, base_dir: str, buckets: int | None = None, root: str | None = None) -> DataFrame:
+    """Per order its customer and date with the number, units and net amount of its lines.
+
+    Headers and lines are stored in the same buckets of order_id. Grouping and
+    joining them then happens bucket by bucket, without a shuffle. Of several
+    headers of one order the latest counts; an order without lines has zeros.
+    """
+    root, buckets = root or run_folder(spark, "layout"), buckets or bucket_count(spark, base_dir)
+    lines = bucket_order_items(spark, base_dir, buckets, root=root)
+    headers = _by_order(spark, base_dir, "raw_orders", buckets, "orders_bucketed", root).where(F.col("order_id").isNotNull())
+    latest = headers.groupBy("order_id").agg(F.max(F.struct("order_date", "status", "customer_id")).alias("h"))
+    net = F.col("quantity") * F.col("unit_price") * (1 - F.coalesce("discount", F.lit(0)))
+    totals = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(net).cast("decimal(38,4)").alias("net_amount"))
+    return (latest.join(totals, "order_id", "left")
+            .select("order_id", "h.customer_id", "h.order_date", F.coalesce("lines", F.lit(0)).alias("lines"),
+                    F.coalesce("units", F.lit(0)).alias("units"), F.coalesce("net_amount", F.lit(0)).cast("decimal(38,4)").alias("net_amount")))
 
 
 def compact_table(spark: SparkSession, name: str, source: DataFrame, source_path: str, target_bytes: int,

@@ -14,7 +14,7 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,13 +60,23 @@ def mart_rows(staged: DataFrame, load_ts) -> DataFrame:
     return latest_versions(staged).select(*ORDER_COLUMNS, lit_ts(load_ts).alias("load_ts"))
 
 
-def full_refresh(feed: DataFrame, run_ts, root: str | None = None,
-                 mart: str = "orders_mart", stage: str = "orders_stage") -> DataFrame:
+def invalid_rows() -> Column:
+    """The number of rows with a NULL order_id or a negative amount."""
+    return F.count_if(F.col("order_id").isNull() | F.coalesce(F.col("order_amount") < 0, F.lit(False))).alias("invalid_rows")
+
+
+def full_refresh(feed: DataFrame, run_ts, root: str | None = None, mart: str = "orders_mart", stage: str = "orders_stage",
+                 checked: Observation | None = None) -> DataFrame:
     """Clear and reload staging with every version before the run time, then
-    replace the whole mart from it."""
+    replace the whole mart from it.
+
+    ``checked`` receives ``invalid_rows`` from the rows as they are written, so
+    the mart need not be read for it.
+    """
     cutoff = whole_seconds(run_ts)
     staged = publish_table(feed.where(F.col("updated_at") < lit_ts(cutoff)), stage, root=root)
-    return publish_partitions(mart_rows(staged, run_ts).withColumn(MONTH, order_month()), mart, MONTH, root=root)
+    rows = mart_rows(staged, run_ts).withColumn(MONTH, order_month())
+    return publish_partitions(rows.observe(checked, invalid_rows()) if checked else rows, mart, MONTH, root=root)
 
 
 def read_mart(spark: SparkSession, root: str | None = None, mart: str = "orders_mart") -> DataFrame | None:
@@ -121,8 +131,7 @@ def incremental_upsert(spark: SparkSession, feed: DataFrame, prev_run_ts, run_ts
 
 def count_invalid(mart: DataFrame) -> DataFrame:
     """Exactly one row: mart rows with a NULL order_id or a negative amount."""
-    bad = F.col("order_id").isNull() | F.coalesce(F.col("order_amount") < 0, F.lit(False))
-    return mart.agg(F.count_if(bad).alias("invalid_rows"))
+    return mart.agg(invalid_rows())
 
 
 def read_quality(spark: SparkSession, path: str) -> DataFrame:
@@ -132,9 +141,9 @@ def read_quality(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).groupBy("run_ts").agg(latest.alias("invalid_rows"))
 
 
-def record_quality(counted: DataFrame, run_ts, path: str) -> None:
+def record_quality(spark: SparkSession, invalid: int, run_ts, path: str) -> None:
     """Record the count under its run time; a rerun replaces what ``read_quality`` shows for it."""
-    (counted.select(lit_ts(run_ts).alias("run_ts"), "invalid_rows", F.current_timestamp().alias("recorded"))
+    (spark.range(1).select(lit_ts(run_ts).alias("run_ts"), F.lit(invalid).cast("long").alias("invalid_rows"), F.current_timestamp().alias("recorded"))
      .write.mode("append").parquet(path))
 
 
@@ -166,9 +175,9 @@ def read_snapshot(spark: SparkSession, root: str, name: str = "orders_daily_snap
 
 
 def wait_for_feed(read_feed: Callable[[], DataFrame], run_ts, timeout_s: float = 3600.0,
-                  poll_s: float = 300.0) -> DataFrame:
-    """Wait until the feed holds versions at or after the run time, which shows
-    the day's load has landed, and return it; raise after the timeout.
+                  poll_s: float = 300.0, column: str = "updated_at") -> DataFrame:
+    """Wait until the feed holds rows whose ``column`` is at or after the run
+    time, which shows the day's load has landed, and return it; raise after the timeout.
 
     A DataFrame keeps the list of files it was made with, so every poll reads
     the feed anew.
@@ -177,10 +186,10 @@ def wait_for_feed(read_feed: Callable[[], DataFrame], run_ts, timeout_s: float =
     deadline = time.monotonic() + timeout_s
     while True:
         feed = read_feed()
-        if feed.where(F.col("updated_at") >= mark).limit(1).count() > 0:
+        if feed.where(F.col(column) >= mark).limit(1).count() > 0:
             return feed
         if time.monotonic() >= deadline:
-            raise TimeoutError(f"order feed has not landed for {run_ts}")
+            raise TimeoutError(f"the feed has not landed for {run_ts}")
         time.sleep(poll_s)
 
 
@@ -221,10 +230,14 @@ def daily_refresh(spark: SparkSession, read_feed: Callable[[], DataFrame], run_t
     with RunLock(spark, f"{root}/_orders_run.lock", ts.isoformat(), take_over):
         feed = wait_for_feed(read_feed, ts, wait_timeout_s, poll_s)
         if ts.day == 1 or read_mart(spark, root) is None:
-            mart = full_refresh(feed, ts, root)
+            checked = Observation("orders_quality")
+            mart = full_refresh(feed, ts, root, checked=checked)
+            invalid = checked.get["invalid_rows"]
         else:
+            # Most months are left as they are, so they have to be read for the count.
             mart = incremental_upsert(spark, feed, prev_run_ts, ts, root)
-        record_quality(count_invalid(mart), ts, f"{root}/orders_quality")
+            invalid = count_invalid(mart).first()["invalid_rows"]
+        record_quality(spark, invalid, ts, f"{root}/orders_quality")
         # The run date's rows sit in one month partition; the filter prunes the rest.
         month = ts.date().replace(day=1)
         return write_snapshot(mart.where(F.col(MONTH) == F.lit(month)), ts.date(), root)
@@ -277,11 +290,10 @@ def archive_orders(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) ->
 
 
 def orders_quality_check(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The invalid-row count of the mart built at the run time, recorded and returned."""
-    feed = read_table(spark, base_dir, "order_feed")
-    root = run_folder(spark, "orders")
-    counted = count_invalid(full_refresh(feed, run_ts, root))
-    record_quality(counted, run_ts, f"{root}/orders_quality")
+    """The invalid-row count of the mart built at the run time, taken while it is written, recorded and returned."""
+    root, checked = run_folder(spark, "orders"), Observation("orders_quality")
+    full_refresh(read_table(spark, base_dir, "order_feed"), run_ts, root, checked=checked)
+    record_quality(spark, checked.get["invalid_rows"], run_ts, f"{root}/orders_quality")
     return read_quality(spark, f"{root}/orders_quality").select("invalid_rows")
 
 

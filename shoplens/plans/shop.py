@@ -196,8 +196,9 @@ def customer_mailing_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     gets the address alone. White space around both parts is dropped.
     """
     customers, orders = read_tables(spark, base_dir, "raw_customers", "raw_orders")
-    names = customers.groupBy("customer_id").agg(F.min(F.nullif(F.trim("name"), F.lit(""))).alias("name"))
-    address = F.nullif(F.trim("shipping_address"), F.lit(""))
+    inner = lambda text: F.nullif(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), F.lit(""))
+    names = customers.groupBy("customer_id").agg(F.min(inner(F.col("name"))).alias("name"))
+    address = inner(F.col("shipping_address"))
     latest = (orders.where(F.col("customer_id").isNotNull() & address.isNotNull()).groupBy("customer_id")
               .agg(F.max(F.struct("order_date", address.alias("address")))["address"].alias("address")))
     return (latest.join(names, "customer_id")

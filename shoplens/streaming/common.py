@@ -3,23 +3,26 @@
 Streams read landed parquet files with an explicit schema and run with an
 ``availableNow`` trigger: each run processes what has landed since the
 checkpoint, over as many tasks as the files allow, and stops, which a
-scheduler can repeat. Sinks that are not Spark's own exactly-once file sink write each
-attempt of a micro-batch to a new folder under its batch id; readers take one
-committed attempt per batch, so a batch replayed after a failure is counted
-once and nothing is overwritten.
+scheduler can repeat. Jobs that only append write through Spark's file sink,
+which counts a replayed batch once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-BATCH_COL = "batch_id"
+#: The row that ends a stream: it is later than any other and moves the watermark past all of them.
+CLOSING_TYPE, CLOSING_TIME = "END_OF_STREAM", "9999-01-01 00:00:00"
+
+
+def land_closing_row(spark: SparkSession, landing: str, schema: T.StructType, times: tuple[str, ...], kind: str) -> None:
+    """Land the closing row with its time in the columns ``times`` and its type in the column ``kind``."""
+    values = {name: F.lit(CLOSING_TIME) for name in times} | {kind: F.lit(CLOSING_TYPE)}
+    row = spark.range(1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    row.write.mode("append").parquet(landing)
 
 
 def landed_stream(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
@@ -33,68 +36,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
-
-
-def _attempt_folder(path: str, batch_id: int) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{batch_folder(path, batch_id)}/attempt-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
-    """The first committed attempt folder of every batch under a path."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found: dict[int, str] = {}
-    if not fs.exists(root):
-        return found
-    prefix = f"{BATCH_COL}="
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith(prefix)):
-            continue
-        attempts = sorted(a.getPath().getName() for a in fs.listStatus(batch.getPath()) if a.isDirectory())
-        for attempt in attempts:
-            folder = f"{path.rstrip('/')}/{name}/{attempt}"
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
-                found[int(name[len(prefix):])] = folder
-                break
-    return found
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one attempt of a micro-batch's output, unless an earlier attempt
-    of the same batch already committed (then the output is already there)."""
-    if batch_id in committed_attempts(df.sparkSession, path):
-        return
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(_attempt_folder(path, batch_id))
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs under a path, one committed attempt per batch."""
-    folders = [f for _, f in sorted(committed_attempts(spark, path).items())]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def batch_stamp(spark: SparkSession, log_path: str, batch_id: int) -> dt.datetime:
-    """The load time of a micro-batch: taken once and logged, so a replay of
-    the same batch reuses it."""
-    logged = committed_attempts(spark, log_path).get(batch_id)
-    if logged is not None:
-        row = spark.read.parquet(logged).first()
-        if row is not None:
-            return row["load_ts"]
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    stamp = spark.range(1).select(F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("load_ts"))
-    stamp.write.mode("errorifexists").parquet(_attempt_folder(log_path, batch_id))
-    first = committed_attempts(spark, log_path)[batch_id]
-    return spark.read.parquet(first).first()["load_ts"]

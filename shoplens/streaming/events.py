@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +13,7 @@ from shoplens.operators.sessions import funnel_stage
 from shoplens.plans.activity import ACTIVITY_COLUMNS, ACTIVITY_EVENT_TYPES
 from shoplens.plans.clickstream import FLAT_COLUMNS
 from shoplens.sources.tables import DECLARED_WIDTHS, SCHEMAS
-from shoplens.sources.writers import current_table, publish_table
-from shoplens.streaming.common import landed_stream, read_batches, run_available, write_batch
+from shoplens.streaming.common import CLOSING_TIME, CLOSING_TYPE, land_closing_row, landed_stream, run_available
 
 STREAM_SESSION_COLUMNS = ("user_id", "session_start_ts", "session_end_ts", "events_in_session",
                           "distinct_event_types", "device_os", "app_version", "experiment_bucket",
@@ -24,8 +21,6 @@ STREAM_SESSION_COLUMNS = ("user_id", "session_start_ts", "session_end_ts", "even
                           "did_checkout", "did_purchase", "funnel_stage")
 
 
-#: The row that ends a session stream.
-CLOSING_TYPE, CLOSING_TIME = "END_OF_STREAM", "9999-01-01 00:00:00"
 #: Lets each task merge a user's sessions before the shuffle, so a busy user is no burden on one task.
 MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -90,10 +85,7 @@ def run_session_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 def close_session_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, gap_minutes: int = 30,
                          lateness: str = "4 days") -> None:
     """End the stream for good: emit the sessions that are still open. Events that land later are too late."""
-    columns = {"event_ts": F.lit(CLOSING_TIME).cast("timestamp_ntz"), "event_type": F.lit(CLOSING_TYPE)}
-    row = spark.range(1).select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
-                                  for f in SCHEMAS["app_events"].fields])
-    row.write.mode("append").parquet(landing)
+    land_closing_row(spark, landing, SCHEMAS["app_events"], ("event_ts", "received_at"), "event_type")
     run_session_stream(spark, landing, out, checkpoint, gap_minutes, lateness)
 
 
@@ -139,98 +131,65 @@ FLAT_SCHEMA = T.StructType([
     T.StructField("payload_ok", T.BooleanType())])
 
 
-def run_flatten_stream(spark: SparkSession, landing: str, out: str, quarantine: str, checkpoint: str) -> None:
-    """Flatten each micro-batch into the typed table and copy unreadable rows
-    to the quarantine; both writes are keyed by batch id, so replays replace."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flat = flatten_payload(batch).select(*FLAT_COLUMNS).persist()
-        write_batch(flat, out, batch_id)
-        write_batch(flat.where(~F.col("payload_ok")), quarantine, batch_id)
-        flat.unpersist()
-
-    stream = landed_stream(spark, landing, SCHEMAS["app_events"])
-    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+def run_flatten_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+    """Append every event to the typed table; rows with an unreadable payload have a partition of their own."""
+    flat = flatten_payload(landed_stream(spark, landing, SCHEMAS["app_events"])).select(*FLAT_COLUMNS)
+    run_available(flat.writeStream.format("parquet").partitionBy("payload_ok").option("path", out), checkpoint)
 
 
 def read_flat(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, FLAT_SCHEMA)
-
+    """The typed events. A filter on ``payload_ok`` reads the readable or the quarantined rows alone."""
+    return spark.read.schema(FLAT_SCHEMA).parquet(out)
 
-def run_ingest_stream(spark: SparkSession, landing: str, out: str, quarantine: str, checkpoint: str) -> None:
-    """Load landed event-log rows with the declared schema; rows with a NULL id
-    or text longer than its width go, with a reason, to the quarantine."""
-    widths = DECLARED_WIDTHS["raw_events"]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reject_reason", rejection_reason(batch, "event_id", widths)).persist()
-        write_batch(tagged.where(F.col("reject_reason").isNull()).drop("reject_reason"), out, batch_id)
-        write_batch(tagged.where(F.col("reject_reason").isNotNull()), quarantine, batch_id)
-        tagged.unpersist()
+def run_ingest_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+    """Load landed event-log rows with the declared schema.
 
+    Rows with a NULL id or text longer than its width go to a partition per
+    reason to reject them, apart from the loaded rows.
+    """
     stream = landed_stream(spark, landing, SCHEMAS["raw_events"])
-    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    tagged = stream.withColumn("reject_reason", rejection_reason(stream, "event_id", DECLARED_WIDTHS["raw_events"]))
+    run_available(tagged.writeStream.format("parquet").partitionBy("reject_reason").option("path", out), checkpoint)
 
 
-def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, SCHEMAS["raw_events"])
+def read_ingested(spark: SparkSession, out: str, rejected: bool = False) -> DataFrame:
+    """The loaded event-log rows, or the quarantined ones with their ``reject_reason``."""
+    schema = T.StructType([*SCHEMAS["raw_events"].fields, T.StructField("reject_reason", T.StringType())])
+    rows = spark.read.schema(schema).parquet(out)
+    return rows.where(F.col("reject_reason").isNotNull()) if rejected else rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def dedup_batch(batch: DataFrame, seen: DataFrame | None, horizon: dt.timedelta) -> DataFrame:
-    """Rows of a batch that are not repeats.
+def first_deliveries(events: DataFrame, horizon: str = "1 hour", lateness: str = "1 hour") -> DataFrame:
+    """The clickstream stream without repeated deliveries.
 
-    Deliveries of one event id are ordered by arrival, ties to those of
-    earlier batches and then to the greatest payload (NULL lowest); a delivery is a repeat when the one before it, from
-    this batch or from the seen deliveries of earlier batches, arrived at most
-    ``horizon`` earlier. Checking the previous delivery suffices: any earlier
-    one within the horizon implies it.
-    """
-    mine = batch.select(*SCHEMAS["app_events"].fieldNames(), F.lit(True).alias("__mine"))
-    rows = mine
-    if seen is not None:
-        rows = rows.unionByName(seen.select(
-            "event_id", F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("timestamp_ntz").alias("event_ts"),
-            F.lit(None).cast("string").alias("event_type"), "event_payload", "received_at",
-            F.lit(False).alias("__mine")))
-    w = Window.partitionBy("event_id").orderBy(F.col("received_at").asc(), F.col("__mine"), F.col("event_payload").desc_nulls_last())
-    prev = F.lag("received_at").over(w)
-    horizon_us = int(horizon.total_seconds() * 1_000_000)
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("received_at"))
-    return (rows.withColumn("__repeat", prev.isNotNull() & (gap <= F.lit(horizon_us)))
-            .where(F.col("__mine") & ~F.col("__repeat"))
-            .select(*SCHEMAS["app_events"].fieldNames()))
-
-
-def run_dedup_stream(spark: SparkSession, landing: str, out: str, root: str, checkpoint: str,
-                     horizon: dt.timedelta = dt.timedelta(hours=1)) -> None:
-    """Drop clickstream events delivered more than once within the horizon.
-
-    Deliveries seen so far are kept in a state table, rewritten each batch
-    with only those received within the horizon of the newest arrival, so the
-    state is bounded by the arrival rate, not by the table. This relies on the
-    landed files arriving in received_at order, as the collector writes them.
-    State rows carry their batch id: a replayed batch ignores and replaces its
-    own rows.
+    Deliveries of one event that follow one another within ``horizon`` form a
+    session window, and its earliest row is the one to keep (of equal arrivals
+    that with the greatest payload). Spark holds only that row, and gives it
+    out and forgets it once the watermark says that no delivery can follow.
+    Rows that arrive more than ``lateness`` out of order are dropped.
     """
+    arrived = F.col("received_at").cast("timestamp")
+    earliest = F.max(F.struct((-F.unix_micros("__at")).alias("order"), "event_payload", "user_id", "event_ts", "event_type", "received_at"))
+    closing = F.col("event_type").eqNullSafe(CLOSING_TYPE) & (F.col("__at") >= F.lit(CLOSING_TIME).cast("timestamp"))
+    kept = (events.withColumn("__at", arrived).withWatermark("__at", lateness).where(~closing)
+            .groupBy(F.session_window("__at", horizon), "event_id").agg(earliest.alias("first")))
+    return kept.select("event_id", *[f"first.{c}" for c in SCHEMAS["app_events"].fieldNames() if c != "event_id"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        seen = current_table(spark, "dedup_seen", root)
-        if seen is not None:
-            seen = seen.where(F.col("batch_id") < F.lit(batch_id))
-        write_batch(dedup_batch(batch, seen, horizon), out, batch_id)
-        arrivals = batch.select("event_id", "event_payload", "received_at",
-                                F.lit(batch_id).cast("long").alias("batch_id"))
-        state = arrivals if seen is None else seen.unionByName(arrivals)
-        newest = state.agg(F.max("received_at").alias("m")).first()["m"]
-        if newest is not None:
-            cutoff = (newest - horizon).isoformat(sep=" ")
-            state = state.where(F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz"))
-        publish_table(state, "dedup_seen", root=root)
 
-    stream = landed_stream(spark, landing, SCHEMAS["app_events"])
-    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+def run_dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, horizon: str = "1 hour",
+                     lateness: str = "1 hour") -> None:
+    """Append the first delivery of every event, once no repeat of it can follow."""
+    stream = first_deliveries(landed_stream(spark, landing, SCHEMAS["app_events"]), horizon, lateness)
+    run_available(stream.select(*SCHEMAS["app_events"].fieldNames()).writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
-def read_deduped(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, SCHEMAS["app_events"])
+def close_dedup_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, horizon: str = "1 hour",
+                       lateness: str = "1 hour") -> None:
+    """End the stream for good: give out the events that might still have been repeated."""
+    land_closing_row(spark, landing, SCHEMAS["app_events"], ("event_ts", "received_at"), "event_type")
+    run_dedup_stream(spark, landing, out, checkpoint, horizon, lateness)
 
+
+def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["app_events"]).parquet(out)

@@ -12,7 +12,7 @@ groups of the orders' previous versions and of their new versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from shoplens.operators.orders import ORDER_COLUMNS
 from shoplens.plans.orders_mart import MART_COLUMNS, MART_SCHEMA, MONTH, new_and_old_months, order_month
 from shoplens.sources.tables import SCHEMAS
 from shoplens.sources.writers import current_partitioned, current_table, publish_partitions, publish_table
-from shoplens.streaming.common import batch_stamp, landed_stream, run_available
+from shoplens.streaming.common import landed_stream, run_available
 
 STATE_COLUMNS = (*MART_COLUMNS, "updated_at", "null_id_batch", MONTH)
 STATE_SCHEMA = T.StructType(MART_SCHEMA.fields[:-1] + [T.StructField("updated_at", T.TimestampNTZType()),
@@ -33,7 +33,7 @@ SUMMARY_COLUMNS = ("snapshot_date", "country_code", "total_orders", "total_reven
 def merge_batch(mart: DataFrame | None, batch: DataFrame, load_ts, batch_id: int) -> DataFrame:
     """The mart after one batch: newest version per order wins, ties keep the
     row already in the mart; NULL-id rows are appended once per batch id."""
-    stamped = batch.select(*ORDER_COLUMNS, "updated_at", lit_ts(load_ts).alias("load_ts"),
+    stamped = batch.select(*ORDER_COLUMNS, "updated_at", (load_ts if isinstance(load_ts, Column) else lit_ts(load_ts)).alias("load_ts"),
                            F.lit(False).alias("__existing"))
     keyed = stamped.where(F.col("order_id").isNotNull())
     nulls = (stamped.where(F.col("order_id").isNull())
@@ -105,8 +105,7 @@ class OrdersStream:
         return current_partitioned(self.spark, self.mart, STATE_SCHEMA, MONTH, self.root)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        load_ts = batch_stamp(spark, f"{self.root}/batch_log", batch_id)
+        load_ts = F.col("batch_ts")
         before = self._state()
         if before is None:
             merged, months = merge_batch(None, batch, load_ts, batch_id), None
@@ -129,7 +128,8 @@ class OrdersStream:
 
     def run(self) -> None:
         """Process every landed file not yet in the checkpoint."""
-        stream = landed_stream(self.spark, self.landing, SCHEMAS["order_feed"])
+        # Spark keeps the time of a batch with its offsets, so a replay stamps the same one.
+        stream = landed_stream(self.spark, self.landing, SCHEMAS["order_feed"]).withColumn("batch_ts", F.localtimestamp())
         run_available(stream.writeStream.foreachBatch(self._merge), f"{self.root}/_checkpoint")
 
     def mart_rows(self) -> DataFrame:

@@ -13,13 +13,13 @@ from shoplens.operators.sampling import stratified_sample
 from shoplens.plans import estimates, history, models, orders_mart, shop
 from shoplens.sources.tables import SCHEMAS
 from shoplens.sources.writers import append_rows, publish_table
-from shoplens.streaming.events import dedup_batch
 
 
 @pytest.mark.parametrize("payload,ok,value", [
     ('{"commerce":{"value":"12.345"}}', True, "12.35"), ('{"commerce":{"value":7}}', True, "7.00"),
     ('{"commerce":{"value":true}}', True, None), ('{"commerce":{"value":"n/a"}}', True, None),
     ('{"a":1,"a":2}', True, None), ('{"a":1}}', False, None), ('{"a":1} xyz', False, None), ("", False, None),
+    ('{"commerce":{"value":"1.00"}}] junk', False, None), ('{"a":1}] {"b":[2]}', False, None), ('{"a":[1, "]"],"commerce":{"value":5}}', True, "5.00"),
     ("1,2", False, None), ('{"a":', False, None), (None, False, None)])
 def test_payload_validity_and_value(spark, payload, ok, value):
     row = flatten_payload(spark.createDataFrame([(payload,)], "event_payload string")).first()
@@ -37,8 +37,8 @@ def test_any_column_makes_an_order_ambiguous(spark):
 
 def test_mailing_labels(spark):
     base = landed(spark, {
-        "raw_customers": [("C1", " Ann ", None, None, None, None), ("C2", None, None, None, None, None)],
-        "raw_orders": [_order("O1", address="Old 1"), _order("O2", address=" New 2 ", day="2024-02-01"), _order("O3", address=None, day="2024-03-01"),
+        "raw_customers": [("C1", "\t Ann\n", None, None, None, None), ("C2", None, None, None, None, None)],
+        "raw_orders": [_order("O1", address="Old 1"), _order("O2", address=" New 2\r\n", day="2024-02-01"), _order("O3", address=None, day="2024-03-01"),
                        _order("O4", "C2"), _order("O5", "C9")]})
     assert {tuple(r) for r in shop.customer_mailing_labels(spark, base).collect()} == {("C1", "Ann\nNew 2"), ("C2", "Street 1")}
 
@@ -56,14 +56,6 @@ def test_silent_customers_have_zero_months(spark):
     assert [r.revenue for r in monthly.orderBy("month").collect()] == [9.0, 0.0, 0.0, 0.0]
 
 
-def test_equal_arrivals_in_two_batches_are_one_event(spark):
-    row = ("E1", "U1", ts("2024-01-01T10:00:00"), "VIEW", "{}", ts("2024-01-01T10:00:01"))
-    batch = spark.createDataFrame([row], SCHEMAS["app_events"])
-    assert dedup_batch(batch, None, dt.timedelta(hours=1)).count() == 1
-    seen = batch.withColumn("event_payload", F.lit("a"))
-    assert dedup_batch(batch, seen, dt.timedelta(hours=1)).count() == 0
-
-
 def test_repeated_rows_are_sampled_apart(spark):
     rows = spark.range(1000).selectExpr("'x' as s", "1 as v")
     assert stratified_sample(rows, "s", 0.1, 7).count() == 100

@@ -65,8 +65,7 @@ def test_dedup_keeps_first_delivery_within_horizon(spark, tmp_path):
     landing = str(tmp_path / "landing")
 
     def run():
-        ev.run_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path), str(tmp_path / "ckpt"),
-                            horizon=dt.timedelta(hours=1))
+        ev.run_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"))
 
     land(spark, landing, "app_events", [click("A", "2024-10-01 10:00:00", '{"v":1}'),
                                         click("A", "2024-10-01 10:00:00", '{"v":2}'),
@@ -76,6 +75,7 @@ def test_dedup_keeps_first_delivery_within_horizon(spark, tmp_path):
     run()
     land(spark, landing, "app_events", [click("A", "2024-10-01 11:45:00"), click("B", "2024-10-01 12:30:00")])
     run()
+    ev.close_dedup_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     kept = sorted((r.event_id, r.received_at.isoformat(), r.event_payload)
                   for r in ev.read_deduped(spark, str(tmp_path / "out")).collect())
     # A at 10:50 is within an hour of 10:00 and A at 11:45 within an hour of 10:50;
@@ -84,16 +84,25 @@ def test_dedup_keeps_first_delivery_within_horizon(spark, tmp_path):
                     ("B", "2024-10-01T12:30:00", "{}")]
 
 
+def test_equal_arrivals_in_two_runs_are_one_event(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "ckpt"))
+    for payload in ("a", "b"):
+        land(spark, landing, "app_events", [click("E1", "2024-01-01 10:00:01", payload)])
+        ev.run_dedup_stream(spark, landing, out, checkpoint)
+    ev.close_dedup_stream(spark, landing, out, checkpoint)
+    assert [(r.event_id, r.event_payload) for r in ev.read_deduped(spark, out).collect()] == [("E1", "b")]
+
+
 def test_ingest_stream_quarantines_and_resumes(spark, tmp_path):
-    landing, out, quarantine = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "q")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     good = ("E1", "C1", "view", dt.date(2024, 1, 1), None, "email", "mobile", "Town, NL")
     too_long = ("E2", "C1", "x" * 21, dt.date(2024, 1, 1), None, "email", "mobile", "Town, NL")
     land(spark, landing, "raw_events", [good, good, too_long, (None,) + good[1:]])
-    ev.run_ingest_stream(spark, landing, out, quarantine, str(tmp_path / "ckpt"))
+    ev.run_ingest_stream(spark, landing, out, str(tmp_path / "ckpt"))
     land(spark, landing, "raw_events", [("E3",) + good[1:]])
-    ev.run_ingest_stream(spark, landing, out, quarantine, str(tmp_path / "ckpt"))
+    ev.run_ingest_stream(spark, landing, out, str(tmp_path / "ckpt"))
     assert sorted(r.event_id for r in ev.read_ingested(spark, out).collect()) == ["E1", "E1", "E3"]
-    reasons = sorted(r.reject_reason for r in spark.read.parquet(quarantine).collect())
+    reasons = sorted(r.reject_reason for r in ev.read_ingested(spark, out, rejected=True).collect())
     assert reasons == ["event_id is null", "event_type longer than 20"]
 
 
