@@ -193,7 +193,7 @@ def mostly_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of class ids whose full sets are similar enough. ``texts`` has id and text."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-compared")
     needed = mostly_in(texts, ends).join(ends, "id", "left_semi")
     left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
