@@ -13,11 +13,11 @@ import argparse
 import inspect
 
 from shoplens.plans import (activity, clickstream, estimates, history, layout, marketing, models, orders_mart, privacy,
-                            product_funnel, quality, revenue, segmentation, shop)
+                            product_funnel, quality, revenue, segmentation, shop, star)
 from shoplens.session import build_session
 
 MODULES = (activity, clickstream, estimates, history, layout, marketing, models, orders_mart, privacy, product_funnel,
-           quality, revenue, segmentation, shop)
+           quality, revenue, segmentation, shop, star)
 
 
 def jobs() -> dict:

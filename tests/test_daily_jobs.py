@@ -6,7 +6,7 @@ import pytest
 from helpers import d, landed, money, ts
 from pyspark.sql import Observation
 
-from shoplens.plans import layout, orders_mart, privacy, product_funnel
+from shoplens.plans import layout, orders_mart, privacy, product_funnel, star
 from shoplens.sources.tables import SCHEMAS, read_table
 
 
@@ -68,6 +68,21 @@ def test_bucketed_orders_join_their_lines_without_a_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_every_line_is_a_fact_or_quarantined(spark, tmp_path):
+    header = lambda o, c, day, status: (o, c, d(day) if day else None, status, None, None, None)
+    base = landed(spark, {
+        "raw_customers": [("C1", "Ann", "a@x", None, None, None), ("C1", "Ann", "b@x", None, None, None)],
+        "raw_products": [("P1", "Pen", None, money("1.00"), 1, "S1")],
+        "raw_orders": [header("O1", "C1", "2024-01-01", "OPEN"), header("O1", "C2", "2024-01-02", "cancelled"), header("O2", "C1", None, None), header(None, "C1", None, None)],
+        "raw_order_items": [("O1", "P1", 3, money("2.50"), money("0.10"))] * 2 + [("O2", "P2", None, money("1.00"), None), ("o1", "P1", 1, None, None), (None, "P1", 1, None, None)]})
+    found = star.build_sales_star(spark, base, root=str(tmp_path))
+    assert found.schema == star.FACTS
+    fact = ("O1", "P1", "C2", d("2024-01-02"), 3, money("2.50"), money("0.10"), money("6.75"), True, False, True)
+    assert sorted(map(tuple, found.collect())) == sorted([fact, fact, ("O2", "P2", "C1", None, None, money("1.00"), None, None, False, True, False)])
+    assert spark.table("sales_quarantine").count() == 2
+    assert [(r.customer_id, r.email) for r in spark.table("dim_customer").collect()] == [("C1", "b@x")]
+
+
 def test_quality_is_counted_while_the_mart_is_written(spark, tmp_path):
     version = lambda order, amount: (order, "C1", ts("2024-01-05 10:00:00"), "OPEN", money(amount), "USD", "DE", ts("2024-01-05 10:00:00"))
     for name, rows, invalid in (("full", [version("O1", "-1.00"), version("O2", "1.00"), version(None, "-1.00"), version(None, "1.00")], 3), ("none", [], 0)):
