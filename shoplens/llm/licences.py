@@ -5,7 +5,12 @@ licences and their notices are made of, also where they are wrapped over lines.
 The identifiers found, in the order of the text, are matched against rules; a
 rule names a licence and the sentences that express it, in order. Rules with
 more sentences go first and use up what they match, so a full licence text is
-not reported once more by each of its parts. Everything happens within the row.
+not reported once more by each of its parts.
+
+Short statements stand inside other sentences: "released under the MIT license",
+"SPDX-License-Identifier: MIT OR Apache-2.0", "License: MIT". They are found by
+their openings, and what follows is looked up among the names of licences.
+Everything happens within the row.
 """
 
 from __future__ import annotations
@@ -33,8 +38,11 @@ NAMES = {
     "CC-BY-NC-4.0": ["cc by nc 4 0"],
     "CC-BY-SA-4.0": ["cc by sa 4 0"],
 }
-OPENINGS = ("licensed under", "licensed under the", "released under", "released under the", "this work is licensed under the",
-            "this project is licensed under the", "this software is licensed under the")
+#: What comes before a licence's name in a statement, unless it is denied.
+OPENING = (r"(?<!\bnot )(?<!\bnever )(?<!\blonger )\b(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?"
+           r"(?:conditions of (?:the )?)?")
+#: Words in the longest name.
+NAME_WORDS = 12
 #: Licences of the GNU family: the words between "gnu" and "public license", version, and the date in the title of the full text.
 GNU = {"GPL-2.0": ("general", "2", "june 1991"), "GPL-3.0": ("general", "3", "29 june 2007"),
        "LGPL-2.0": ("library general", "2", "june 1991"), "LGPL-2.1": ("lesser general", "2 1", "february 1999"),
@@ -48,9 +56,6 @@ SENTENCES = {
                  "permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial "
                   "portions of the software",
-    "mit-released": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "apache-licensed": "licensed under the apache license version 2 0",
     "apache-licensed-long": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "apache-title": "apache license version 2 0 january 2004",
@@ -72,7 +77,6 @@ SENTENCES = {
     "mpl-title": "mozilla public license version 2 0",
     "cc0-title": "cc0 1 0 universal",
     "cc0-waived": "to the extent possible under law * waived all copyright and related or neighboring rights to *",
-    "gpl3-work": "this work is licensed under the gnu general public license version 3",
     "gpl-redistribute": "* is free software you can redistribute it and or modify it under the terms of the gnu "
                         "general public license as published by the free software foundation either version 3 of the license "
                         "or at your option any later version",
@@ -80,20 +84,14 @@ SENTENCES = {
                   "version 2 as published by the free software foundation",
     "gpl-hope": "* is distributed in the hope that it will be useful but without any warranty without even the "
                 "implied warranty of merchantability or fitness for a particular purpose",
-    "cc-by-licensed": "licensed under cc by 4 0",
-    "cc-by-nc-licensed": "licensed under cc by nc 4 0",
-    "cc-by-sa-licensed": "licensed under cc by sa 4 0",
     "all-rights": "all rights reserved",
 }
 #: Licence and the sentences that express it, in order.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-grant"]),
-    ("MIT", ["mit-released"]),
-    ("MIT", ["mit-licensed"]),
     ("Apache-2.0", ["apache-licensed-long", "apache-comply"]),
     ("Apache-2.0", ["apache-licensed-long"]),
-    ("Apache-2.0", ["apache-licensed"]),
     ("Apache-2.0", ["apache-title"]),
     ("BSD-4-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-endorse"]),
@@ -107,10 +105,6 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-hope"]),
     ("GPL-3.0-or-later", ["gpl-redistribute"]),
     ("GPL-2.0", ["gpl2-linux"]),
-    ("GPL-3.0", ["gpl3-work"]),
-    ("CC-BY-4.0", ["cc-by-licensed"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-licensed"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-licensed"]),
     ("all-rights-reserved", ["all-rights"]),
 ]
 
@@ -134,14 +128,19 @@ for _licence, (_kind, _version, _date) in GNU.items():
     # The full text ends with a sample notice, which does not widen the licence.
     _sample = "gpl-redistribute" if _licence == "GPL-3.0" else f"{_short}-redistribute"
     RULES.append((_licence, [f"{_short}-title", _sample, "gpl-hope"]))
-    for _end, _meant in (("", _licence), (" only", _licence), (" or later", f"{_licence}-or-later")):
-        _add(_meant, f"{_short}-tag{_end.replace(' ', '-')}", f"spdx license identifier {_short.translate({45: 32, 46: 32})}{_end}")
-for _licence, _names in NAMES.items():
-    _short = _licence.lower()
-    _add(_licence, f"{_short}-tag", f"spdx license identifier {_short.translate({45: 32, 46: 32})}")
-    for _i, _name in enumerate(_names):
-        for _j, _opening in enumerate(OPENINGS):
-            _add(_licence, f"{_short}-stated-{_i}-{_j}", f"{_opening} {_name}")
+
+
+def licence_names() -> dict[str, str]:
+    """Every name in lower-case words, with the licence that it means."""
+    found = {}
+    for licence in [*NAMES, *GNU]:
+        short = licence.lower().translate({45: 32, 46: 32})
+        for name in [short, f"{short} license", *NAMES.get(licence, [])]:
+            found[name] = licence
+            if licence in GNU:
+                found |= {f"{name} only": licence, f"{name} or later": f"{licence}-or-later", f"{name} or any later version": f"{licence}-or-later"}
+    return found
+
 
 def anchors(sentences: dict[str, str]) -> list[str]:
     """A few words such that every sentence has one, so texts without them need no look. Long words are rare in other texts."""
@@ -199,15 +198,35 @@ def matched_rules(ids: Column, rules: list[tuple[str, list[str]]]) -> Column:
     return F.array_sort(F.array_distinct(F.aggregate(listed, start, step, lambda state: state["found"])))
 
 
+def stated_licences(text: Column) -> Column:
+    """Licences that short statements inside the sentences of a text name."""
+    names = F.create_map(*[F.lit(part) for pair in licence_names().items() for part in pair])
+    parts = normalised(text)
+
+    def longest(words: Column) -> Column:
+        """The licence whose name is the longest beginning of some words, or null."""
+        split = F.split(words, " ")
+        beginnings = F.transform(F.sequence(F.lit(1), F.least(F.size(split), F.lit(NAME_WORDS))), lambda n: F.array_join(F.slice(split, 1, n), " "))
+        known = F.filter(F.transform(beginnings, lambda name: F.try_element_at(names, name)), lambda x: x.isNotNull())
+        return F.try_element_at(known, F.lit(-1))
+
+    after = lambda where, opening: F.regexp_extract_all(where, F.lit(opening + r"([^\n]*)"), F.lit(1))
+    tags = F.flatten(F.transform(after(parts, r"\bspdx license identifier[ \n]"), lambda tag: F.split(tag, r" (?:or(?! (?:any )?later)|and) ")))
+    statements = F.regexp_extract_all(F.translate(parts, "\n", " "), F.lit(OPENING + rf"((?:[\p{{L}}\p{{N}}]+ ?){{1,{NAME_WORDS}}})"), F.lit(1))
+    headings = after(parts, r"(?<![^\n])licen[sc]e\n")
+    return F.filter(F.transform(F.concat(tags, statements, headings), longest), lambda x: x.isNotNull())
+
+
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
                   rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """doc_id, sentence_ids and licences for every row of ``docs`` (doc_id, text); empty lists for null or other texts."""
-    text = F.col("text")
-    maybe = F.coalesce(F.lower(text).rlike("|".join(anchors(sentences))), F.lit(False))
-    ids = F.when(maybe, sentence_ids(text, sentences)).otherwise(F.array().cast("array<string>"))
-    return (docs.select("doc_id", ids.alias("sentence_ids"))
-            .withColumn("licences", F.when(F.size("sentence_ids") > 0, matched_rules(F.col("sentence_ids"), rules))
-                        .otherwise(F.array().cast("array<string>"))))
+    text, none = F.col("text"), F.array().cast("array<string>")
+    has = lambda pattern: F.coalesce(F.lower(text).rlike(pattern), F.lit(False))
+    ids = F.when(has("|".join(anchors(sentences))), sentence_ids(text, sentences)).otherwise(none)
+    stated = F.when(has(r"licen[sc]e|(?:released|distributed|available|published)\s+under"), stated_licences(text)).otherwise(none)
+    whole = F.when(F.size("sentence_ids") > 0, matched_rules(F.col("sentence_ids"), rules)).otherwise(none)
+    return (docs.select("doc_id", ids.alias("sentence_ids"), stated.alias("stated"))
+            .select("doc_id", "sentence_ids", F.array_sort(F.array_distinct(F.concat(whole, "stated"))).alias("licences")))
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -239,6 +239,19 @@ modification, are permitted provided that the following conditions are met:
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_licences_in_short_statements(spark):
+    texts = {"Foo is released under the MIT license.": ["MIT"],
+             "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+             "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;": ["Apache-2.0", "MIT"], "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+             "License: MIT": ["MIT"], "## License\n\nBSD 3-Clause License": ["BSD-3-Clause"],
+             "It is available under the terms of the GNU General Public\nLicense, version 3 or later.": ["GPL-3.0-or-later"],
+             "It is no longer released under the MIT license.": [], "The license: ask us.": [], "Released under water.": [],
+             "Licensed under CC BY 4.0.\n" + "word " * 100_000: ["CC-BY-4.0"]}
+    found = {r.doc_id: r.licences for r in licences.find_licences(documents(spark, list(texts))).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+    assert licences.find_licences(documents(spark, ["x"]).limit(0)).count() == 0
+
+
 def test_licences_by_own_sentences(spark):
     docs = documents(spark, ["Notes.\nFree for Schools.", "Free for all."])
     found = licences.find_licences(docs, {"schools": "free for schools"}, [("School", ["schools"])])
