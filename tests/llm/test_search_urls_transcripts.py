@@ -5,17 +5,23 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import search, transcripts, urls
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [200, 20_000])
+def test_search_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", block)
+    monkeypatch.setattr(search, "LEAF", 20)
     rng = np.random.default_rng(5)
     centres = rng.normal(0, 5, (6, 8))
     vectors = np.round(centres[rng.integers(0, 6, 1500)] + rng.normal(0, 0.3, (1500, 8)), 2)
     vectors[100:140] = vectors[0]  # ties
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(9001, None), (9002, [float("nan")] * 8), (9003, [None] * 8), (None, [1.0] * 8)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(9001, None), (9002, [float("nan")] * 8), (9003, [None] * 8), (None, [1.0] * 8),
+                                                               (0, vectors[0].tolist()), (7, vectors[7].tolist())]  # repeated rows
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = search.nearest(search.whole_vectors(table), F.col("vec_id") % 20 == 0, k=5)
     whole = np.floor(vectors.astype(np.float32).astype(float) * 64).astype(int)
@@ -28,6 +34,30 @@ def test_search_equals_brute_force(spark):
     assert search.nearest(search.whole_vectors(table.limit(0)), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_search_skips_far_cells_and_nodes(monkeypatch):
+    # Ten tight clusters in different directions.
+    rng = np.random.default_rng(3)
+    vectors = np.round(np.repeat(np.eye(16)[:10] * 640, 100, axis=0) + rng.normal(0, 4, (1000, 16)))
+    compared, bound = [], search._bound
+    monkeypatch.setattr(search, "LEAF", 20)
+    monkeypatch.setattr(search, "_bound", lambda q, c: compared.append(1) or bound(q, c))
+    at, scores = search.search(vectors, np.arange(1000), vectors, np.arange(1000), k=5)
+    whole = vectors @ vectors.T
+    np.fill_diagonal(whole, -np.inf)
+    assert (scores == -np.sort(-whole, axis=1)[:, :5]).all()
+    leaves = sum(not node.children for node in _nodes(search.cover_tree(vectors)))
+    assert len(compared) < leaves ** 2 / 2
+    picked, nearest = search.spread_centres(vectors, 10)
+    radius = [float(np.sqrt(np.square(vectors[nearest == i] - vectors[p]).sum(axis=1).max())) for i, p in enumerate(picked)]
+    cells = pd.DataFrame({"size": 16, "cell": range(len(picked)), "n": 100, "queries": 5, "radius": radius})
+    worst = {(16, i): 300_000.0 for i in range(len(picked))}
+    assert len(picked) == 10 and not search._meetings(cells, {16: vectors[picked]}, worst)
+
+
+def _nodes(node):
+    return [node, *(x for child in node.children for x in _nodes(child))]
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"), ("a.example.org", "/", "block")]
     listed = ["http://example.org/es/1", "https://Sub.Example.ORG/es/ok?x=/es/", "http://a.example.org/es/1", "http://a.example.org/en",
