@@ -21,9 +21,10 @@ ACTIVITY_COLUMNS = ("customer_id", "name", "event_type", "event_date", "revenue"
 
 
 def activity_rows(customers: DataFrame, events: DataFrame, as_of=DEFAULT_AS_OF,
-                  mode: str = "months") -> DataFrame:
+                  mode: str | None = "months") -> DataFrame:
     """One row per (customer row, event row) pair with equal customer_id, for
-    events of the three activity types on or after the lookback cutoff.
+    events of the three activity types on or after the lookback cutoff (any
+    date without a ``mode``).
 
     The event filters are literals and reach the parquet scan. The customer
     side is joined on its id only; repeated rows on either side multiply.
@@ -32,7 +33,7 @@ def activity_rows(customers: DataFrame, events: DataFrame, as_of=DEFAULT_AS_OF,
     """
     recent = (events
               .where(F.col("event_type").isin(*ACTIVITY_EVENT_TYPES)
-                     & lookback_filter(F.col("event_date"), as_of, mode)
+                     & (lookback_filter(F.col("event_date"), as_of, mode) if mode else F.lit(True))
                      & F.col("customer_id").isNotNull())
               .select("customer_id", "event_type", "event_date", "revenue", "source"))
     known = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "name")

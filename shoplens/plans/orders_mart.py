@@ -24,7 +24,7 @@ from shoplens.operators.orders import ORDER_COLUMNS, latest_versions
 from shoplens.plans.sql_common import current_orders_cte
 from shoplens.session import run_folder
 from shoplens.sources.tables import read_table
-from shoplens.sources.writers import append_rows, current_partitioned, publish_partitions, publish_table, replace_partition
+from shoplens.sources.writers import append_rows, current_partitioned, insert_into_partitions, publish_partitions, publish_table, replace_partition
 
 MART_COLUMNS = (*ORDER_COLUMNS, "load_ts")
 # The mart is stored partitioned by the month of order_ts, so a run rewrites
@@ -268,6 +268,29 @@ def orders_daily_refresh(spark: SparkSession, base_dir: str, run_ts=DEFAULT_DAIL
     return daily_refresh(spark, lambda: read_table(spark, base_dir, "order_feed"), run_ts, prev_run_ts, root, wait_timeout_s=0.0)
 
 
+def insert_missing(spark: SparkSession, orders: DataFrame, run_ts, root: str | None = None, mart: str = "orders_mart") -> DataFrame:
+    """Insert the shop orders placed before the run's day that the mart lacks; existing rows stay as they are.
+
+    Of several headers of one order the latest counts. The shop knows neither
+    currency nor country. A second run finds nothing to insert.
+    """
+    headers = orders.where(F.col("order_id").isNotNull() & (F.col("order_date") < F.lit(as_timestamp(run_ts).date())))
+    latest = (headers.groupBy("order_id").agg(F.max(F.struct("order_date", "status", "total_amount", "customer_id")).alias("h"))
+              .join(read_mart(spark, root, mart), "order_id", "left_anti"))
+    rows = (latest.select("order_id", "h.customer_id", F.col("h.order_date").cast("timestamp_ntz").alias("order_ts"), F.col("h.status").alias("order_status"),
+                          F.col("h.total_amount").alias("order_amount"), lit_ts(run_ts).alias("load_ts"))
+            .withColumn(MONTH, order_month()))
+    # Few files per month, and several tasks for a large one.
+    return insert_into_partitions(rows.hint("rebalance", MONTH), mart, MART_SCHEMA, MONTH, root)
+
+
+def backfill_missing_orders(spark: SparkSession, base_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The orders mart after the shop orders that the change feed never delivered are inserted into it."""
+    root = run_folder(spark, "orders")
+    full_refresh(read_table(spark, base_dir, "order_feed"), run_ts, root)
+    return insert_missing(spark, read_table(spark, base_dir, "raw_orders"), run_ts, root).select(*MART_COLUMNS)
+
+
 def purge_cancelled_orders(spark: SparkSession, base_dir: str, before="2024-07-01", run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The orders mart after cancelled orders placed before a day are deleted from it."""
     root = run_folder(spark, "orders")
@@ -313,6 +336,16 @@ FROM current_orders"""
 ORDERS_FULL_REFRESH_SQL = ("WITH " + current_orders_cte(True, before=DEFAULT_RUN_TS)
                            + _MART_SELECT.format(load=DEFAULT_RUN_TS))
 
+# Reference SQL (DuckDB) for backfill_missing_orders at 2024-12-01 02:00.
+BACKFILL_MISSING_ORDERS_SQL = (ORDERS_FULL_REFRESH_SQL + """
+UNION ALL
+SELECT order_id, customer_id, CAST(order_date AS TIMESTAMP), status, total_amount, NULL, NULL, TIMESTAMP '{load}'
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_date DESC, status DESC NULLS LAST,
+                                   total_amount DESC NULLS LAST, customer_id DESC NULLS LAST) AS nth
+      FROM raw_orders WHERE order_date < CAST(TIMESTAMP '{load}' AS DATE))
+WHERE nth = 1 AND order_id NOT IN (SELECT order_id FROM current_orders WHERE order_id IS NOT NULL)
+""".format(load=DEFAULT_RUN_TS))
+
 # Reference SQL (DuckDB) for orders_incremental_upsert from 2024-11-14 02:00 to 2024-11-15 02:00:
 # orders changed in the window carry the new load time, all others the previous one.
 ORDERS_INCREMENTAL_UPSERT_SQL = ("WITH " + current_orders_cte(True, before=DEFAULT_INCREMENTAL[1]) + """,

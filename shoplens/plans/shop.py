@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_date
 from shoplens.functions.numeric import half_up_quotient
+from shoplens.functions.text import trimmed
 from shoplens.operators.windows import chunked_next
 from shoplens.session import checkpoint_root
 from shoplens.sources.tables import read_table, read_tables
@@ -196,15 +197,29 @@ def customer_mailing_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     gets the address alone. White space around both parts is dropped.
     """
     customers, orders = read_tables(spark, base_dir, "raw_customers", "raw_orders")
-    inner = lambda text: F.nullif(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), F.lit(""))
-    names = customers.groupBy("customer_id").agg(F.min(inner(F.col("name"))).alias("name"))
-    address = inner(F.col("shipping_address"))
+    names = customers.groupBy("customer_id").agg(F.min(trimmed(F.col("name"))).alias("name"))
+    address = trimmed(F.col("shipping_address"))
     latest = (orders.where(F.col("customer_id").isNotNull() & address.isNotNull()).groupBy("customer_id")
               .agg(F.max(F.struct("order_date", address.alias("address")))["address"].alias("address")))
     return (latest.join(names, "customer_id")
             .select("customer_id", F.concat_ws("\n", "name", "address").alias("label")))
 
 
+def order_mailing_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mailing label of every order: name, shipping address and country, one below the other.
+
+    Missing parts leave no blank line, and ``is_complete`` tells whether all
+    three are there. A customer with several names or countries takes the greatest.
+    """
+    customers, orders = read_tables(spark, base_dir, "raw_customers", "raw_orders")
+    people = customers.groupBy("customer_id").agg(F.max("name").alias("name"), F.max("country").alias("country"))
+    parts = {"name": trimmed(F.col("name")), "address": trimmed(F.col("shipping_address")), "country": F.upper(trimmed(F.col("country")))}
+    present = [F.col(part).isNotNull() for part in parts]
+    return (orders.select("order_id", "customer_id", "shipping_address").distinct().join(people, "customer_id", "left").withColumns(parts)
+            .select("order_id", "customer_id", F.nullif(F.concat_ws("\n", *parts), F.lit("")).alias("label"),
+                    (present[0] & present[1] & present[2]).alias("is_complete")))
+
+
 def category_paths(categories: DataFrame) -> DataFrame:
     """Every (category, ancestor-or-self) pair of the category tree with the
     number of steps between them and whether the ancestor is a root.

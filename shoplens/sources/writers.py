@@ -314,10 +314,15 @@ def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _version_table(name: str, version: str) -> str:
+    """Catalog name of one version folder of a table."""
+    return _ident(f"{name}__{version.replace('-', '_')}")
+
+
 def _attach(spark: SparkSession, name: str, schema, part_col: str, version_path: str,
             mapping: dict[str, str]) -> str:
     """A catalog table whose partitions live in the given folders."""
-    version_table = _ident(f"{name}__{version_path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}")
+    version_table = _version_table(name, version_path.rstrip("/").rsplit("/", 1)[-1])
     if spark.catalog.tableExists(version_table):
         return version_table
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -349,6 +354,22 @@ def current_partitioned(spark: SparkSession, name: str, schema, part_col: str,
     return spark.table(table)
 
 
+def insert_into_partitions(rows: DataFrame, name: str, schema, part_col: str, root: str | None = None) -> DataFrame:
+    """Insert rows into the current version of a partitioned table, by column name, and return the table.
+
+    Table columns that ``rows`` lacks are NULL. The rows land in new files
+    beside the existing ones, and readers of ``name`` see them.
+    """
+    spark = rows.sparkSession
+    if current_partitioned(spark, name, schema, part_col, root) is None:
+        raise ValueError(f"table {name} has no version under {root}")
+    base = f"{(root or f'{lake_root(spark)}/tables').rstrip('/')}/{name}"
+    table = _version_table(name, _committed_versions(spark, base)[-1])
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    spark.sql(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
+    return spark.table(table)
+
+
 def publish_partitions(df: DataFrame, name: str, part_col: str, replaced: list | None = None,
                        root: str | None = None, maybe_empty: list | None = None) -> DataFrame:
     """Write a partitioned table version and repoint ``name`` to it in one step.
