@@ -256,14 +256,23 @@ def _apart_pairs(batches):
         yield pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
 
 
+def shared_keys(classes: DataFrame) -> DataFrame:
+    """Every key that several classes have, per class: key, id, slot, the smallest class (``leader``) and the number of classes.
+
+    Each class has many keys, far more than the size of its table suggests to
+    Spark. The join is told to merge, so that they never go through one process.
+    """
+    keys = classes.select("id", F.posexplode(chunk_keys("signature")).alias("slot", "key"))
+    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return keys.hint("merge").join(leaders, "key")
+
+
 def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Component ``label`` of every class ``id`` that is linked to another.
 
     ``classes`` has id, n_shingles, signature and sample; ``texts`` has id and text.
     """
-    keys = classes.select("id", F.posexplode(chunk_keys("signature")).alias("slot", "key"))
-    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(keys.join(leaders, "key"), "near-keys")
+    shared = stored(shared_keys(classes), "near-keys")
     # First try each class against the one smaller class that most of its keys lead to.
     votes = shared.where("id != leader").groupBy("id", "leader").count()
     best = votes.groupBy("id").agg(F.max(F.struct("count", (-F.col("leader")).alias("leader"))).alias("best"))
@@ -275,7 +284,7 @@ def _links(classes: DataFrame, texts: DataFrame) -> DataFrame:
                      "near-members")
     apart = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = (members.join(apart.select("key"), "key").join(classes, "id")
+    rows = (members.hint("merge").join(apart.select("key"), "key").join(classes, "id")
             .withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks).cast("int")})
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),

@@ -256,3 +256,11 @@ def test_licences_by_own_sentences(spark):
     docs = documents(spark, ["Notes.\nFree for Schools.", "Free for all."])
     found = licences.find_licences(docs, {"schools": "free for schools"}, [("School", ["schools"])])
     assert {r.doc_id: r.licences for r in found.collect()} == {0: ["School"], 1: []}
+
+
+def test_exploded_keys_are_never_broadcast(spark, tmp_path):
+    """A small table of classes has many times its size in keys, which one process could not hold."""
+    spark.createDataFrame([(1, bytes(80)), (2, bytes(80))], "id long, signature binary").write.parquet(f"{tmp_path}/classes")
+    shared = near.shared_keys(spark.read.parquet(f"{tmp_path}/classes"))
+    assert "BroadcastHashJoin" not in shared._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.leader, r.n) for r in shared.collect()} == {(1, 1, 2), (2, 1, 2)}
