@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import minute_index
 
 _UN, _UK, _CH, _MIN = "__user_is_null", "__user_key", "__chunk", "__minute"
+#: Columns that tell users apart in ``session_parts``, and the order of a user's parts.
+USER_KEYS, PART_ORDER = (_UN, _UK), (_CH, "__part")
 
 
 def sessionize(df: DataFrame, user: str = "user_id", ts: str = "event_ts", tiebreak: str = "event_id",
@@ -73,7 +75,7 @@ def sessionize(df: DataFrame, user: str = "user_id", ts: str = "event_ts", tiebr
                   "__before"))
 
 
-def _session_parts(events: DataFrame, sums: list[Column], gap_minutes: int, chunk_minutes: int) -> DataFrame:
+def session_parts(events: DataFrame, sums: list[Column], gap_minutes: int, chunk_minutes: int) -> DataFrame:
     """``sums`` of each session's part in each time chunk, with its session's
     number and ``__starts``: 1 for the first part of a session, else 0.
 
@@ -104,7 +106,7 @@ def summarize_sessions(events: DataFrame, gap_minutes: int = 30, chunk_minutes:
     chunk first and the parts of a session are then put together.
     """
     texts = ("device_os", "app_version", "experiment_bucket")
-    parts = _session_parts(events, [
+    parts = session_parts(events, [
         F.min("event_ts").alias("session_start_ts"), F.max("event_ts").alias("session_end_ts"),
         F.count(F.lit(1)).alias("events_in_session"), F.collect_set("event_type").alias("types"),
         *[F.max(name).alias(name) for name in texts],
@@ -124,7 +126,7 @@ def summarize_sessions(events: DataFrame, gap_minutes: int = 30, chunk_minutes:
 
 def count_sessions(events: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60) -> DataFrame:
     """Number of ``sessions`` and time of the last event (``last_seen_ts``) of each user."""
-    parts = _session_parts(events, [F.max("event_ts").alias("last_seen_ts")], gap_minutes, chunk_minutes)
+    parts = session_parts(events, [F.max("event_ts").alias("last_seen_ts")], gap_minutes, chunk_minutes)
     return (parts.groupBy(_UN, _UK).agg(F.sum("__starts").alias("sessions"), F.max("last_seen_ts").alias("last_seen_ts"))
             .select(F.when(~F.col(_UN), F.col(_UK)).alias("user_id"), "sessions", "last_seen_ts"))
 

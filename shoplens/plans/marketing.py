@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import rank_by
-from shoplens.operators.sessions import sessionize
-from shoplens.operators.windows import chunked_next
+from shoplens.operators.sessions import PART_ORDER, USER_KEYS, session_parts
 from shoplens.plans.shop import customer_order_gaps
 from shoplens.session import run_folder
 from shoplens.sources.tables import read_table
@@ -115,27 +114,33 @@ def repeat_purchase_interval_percentiles(spark: SparkSession, base_dir: str) ->
             .select("segment", "customers", "gaps", "median_days", "p90_days"))
 
 
+def _last_two(items: Column) -> Column:
+    return F.reverse(F.slice(F.reverse(items), 1, 2))
+
+
 def path_counts(events: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60) -> DataFrame:
     """Three-step event-type paths inside sessions, with occurrences and the sessions that hold them.
 
-    ``events`` are distinct rows of event_id, user_id, event_ts and event_type.
-    A user's events are cut into chunks of time, and each event looks for the
-    next one across their borders, so a busy user spreads over many tasks.
+    ``events`` has event_id, user_id, event_ts and event_type; rows alike in all
+    of them are one event. A user's events are put in order within chunks of
+    time. Only the resulting lists of types are then brought together per user,
+    each led by the last two types of its session before it.
     """
-    order = ["event_ts", "event_id", "event_type"]
-    steps = sessionize(events, gap_minutes=gap_minutes, chunk_minutes=chunk_minutes)
-    steps = steps.withColumn("user_key", F.coalesce(F.concat(F.lit("u"), "user_id"), F.lit("-"))).select("user_key", *order, "session_seq")
-    chunk = F.window(F.col("event_ts").cast("timestamp"), f"{chunk_minutes} minutes")["start"]
-    second = chunked_next(steps, "user_key", order, chunk, ("event_type", "session_seq"))
-    third = chunked_next(second, "user_key", order, chunk, ("next_event_type", "next_session_seq"))
-    whole = third.where("next_session_seq = session_seq and next_next_session_seq = session_seq")
-    names = [F.col(name).alias(f"step_{i}") for i, name in enumerate(("event_type", "next_event_type", "next_next_event_type"), 1)]
-    per_session = whole.groupBy("user_key", "session_seq", *names).agg(F.count("*").alias("n"))
+    in_order = F.sort_array(F.collect_set(F.struct("event_ts", "event_id", "event_type")))
+    parts = session_parts(events, [F.transform(in_order, lambda e: e["event_type"]).alias("types")], gap_minutes, chunk_minutes)
+    session = [*USER_KEYS, "session_seq"]
+    before = Window.partitionBy(*session).orderBy(*PART_ORDER).rowsBetween(-2, -1)
+    lines = parts.select(*session, F.concat(_last_two(F.flatten(F.collect_list(_last_two(F.col("types"))).over(before))), "types").alias("line"))
+    n = F.greatest(F.size("line") - 2, F.lit(0))
+    steps = F.arrays_zip(*[F.slice("line", i, n).alias(f"step_{i}") for i in (1, 2, 3)])
+    paths = lines.select(*session, F.inline(steps).alias("step_1", "step_2", "step_3"))
+    per_session = paths.groupBy(*session, "step_1", "step_2", "step_3").agg(F.count("*").alias("n"))
     return per_session.groupBy("step_1", "step_2", "step_3").agg(F.sum("n").alias("occurrences"), F.count("*").alias("sessions"))
 
 
 def session_path_top_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-step paths that users take inside sessions, ranked by how often they occur."""
     events = (read_table(spark, base_dir, "app_events").where(F.col("event_ts").isNotNull())
-              .select("event_id", "user_id", "event_ts", "event_type").distinct())
-    return rank_by(path_counts(events), "occurrences", name="path_rank").withColumn("path_rank", F.col("path_rank").cast("long"))
+              .select("event_id", "user_id", "event_ts", "event_type"))
+    counts = publish_table(path_counts(events), "session_paths", root=run_folder(spark, "paths"))
+    return rank_by(counts, "occurrences", name="path_rank").withColumn("path_rank", F.col("path_rank").cast("long"))

@@ -74,3 +74,10 @@ def test_paths_equal_a_plain_walk(spark):
     repeated = [(*r[:5], r[5] + DAY) for r in rows[::7]]
     found = marketing.session_path_top_sequences(spark, landed(spark, {"app_events": rows + repeated + [("E0", "U1", None, "VIEW", None, rows[0][2])]}))
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_paths_move_events_once(spark):
+    """Events are dealt by user and time; after that only lists of their types move."""
+    events = spark.range(10).selectExpr("string(id) event_id", "'U' user_id", "timestamp_ntz'2024-01-01 00:00:00' event_ts", "'VIEW' event_type")
+    plan = marketing.path_counts(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3
