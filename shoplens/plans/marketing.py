@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,40 +51,59 @@ def order_source_attribution(spark: SparkSession, base_dir: str, days: int = 90,
                  F.sum("total_amount").cast("decimal(38,2)").alias("revenue")))
 
 
-def _pairs(left: Column, right: Column) -> Column:
-    """Every pair of a product of each list, smaller id first."""
-    both = lambda x: F.transform(right, lambda y: F.struct(F.least(x, y).alias("product_a"), F.greatest(x, y).alias("product_b")))
-    return F.flatten(F.transform(left, both))
+def _pair_counts(kept: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Baskets per pair of products (a, b). A large basket is cut into blocks, and each two blocks are paired by themselves."""
+    blocks = sizes.select("order_id", F.ceil(F.col("n") / BASKET_BLOCK).cast("int").alias("blocks"))
+    dealt = (kept.join(blocks, "order_id").withColumn("block", F.pmod(F.xxhash64("product"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    members = lambda block: F.collect_list(F.when(F.col("block") == F.col(block), F.col("product")))
+    pairs = (dealt.groupBy("order_id", "low", "high").agg(members("low").alias("left"), members("high").alias("right"))
+             .select("low", "high", "right", F.explode("left").alias("x")).select("low", "high", "x", F.explode("right").alias("y"))
+             .where("low != high or x < y"))
+    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("n"))
+
+
+def _size_limit(sizes: DataFrame, most: int) -> tuple[int, int]:
+    """The smallest basket size that no more than ``most`` baskets exceed, and how many do."""
+    larger = 0
+    for row in sizes.groupBy("n").agg(F.count("*").alias("baskets")).orderBy(F.desc("n")).collect():
+        if larger + row.baskets > most:
+            return row.n, larger
+        larger += row.baskets
+    return 0, larger
 
 
 def frequent_pairs(baskets: DataFrame, min_support: str) -> DataFrame:
     """Product pairs that share at least ``min_support`` of all baskets, with counts, support and lift.
 
     ``baskets`` has distinct order_id and product_id. No pair is more frequent
-    than its rarer product, so rare products are dropped before any pairing. A
-    large basket is cut into blocks, and each two blocks are paired by
-    themselves.
+    than its rarer product, so rare products are dropped before any pairing.
+    The largest baskets, fewer than a frequent pair needs, are not paired:
+    a frequent pair must also be in some of the others, so they are only
+    searched for the pairs that are found there often enough.
     """
     share = Fraction(min_support)
     total = baskets.select("order_id").distinct().count()
-    enough = lambda n: n * F.lit(share.denominator) >= F.lit(share.numerator * total)
-    products = baskets.groupBy("product_id").agg(F.count("*").alias("orders")).where(enough(F.col("orders").cast("decimal(38,0)")))
-    kept = baskets.join(products.select("product_id"), "product_id")
-    sizes = kept.groupBy("order_id").agg(F.ceil(F.count("*") / BASKET_BLOCK).cast("int").alias("blocks"))
-    dealt = (kept.join(sizes, "order_id").withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    members = lambda block: F.collect_list(F.when(F.col("block") == F.col(block), F.col("product_id")))
-    pairs = (dealt.groupBy("order_id", "low", "high").agg(members("low").alias("left"), members("high").alias("right"))
-             .select("low", "high", F.explode(_pairs(F.col("left"), F.col("right"))).alias("pair")).select("low", "high", "pair.*")
-             .where("product_a < product_b"))
-    # Within one block every pair comes up from both sides.
-    weight = F.when(F.col("low") == F.col("high"), 1).otherwise(2)
-    together = (pairs.groupBy("product_a", "product_b").agg((F.sum(weight) / 2).cast("long").alias("orders_together"))
-                .where(enough(F.col("orders_together").cast("decimal(38,0)"))))
-    a, b = (products.select(F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}")) for x in "ab")
+    least = max(1, ceil(share * total))
+    products = baskets.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= least)
+    # The share bounds the number of these products, so one task can number them.
+    root = run_folder(baskets.sparkSession, "pairs")
+    products = publish_table(products.withColumn("product", F.row_number().over(Window.orderBy("product_id"))), "frequent_products", root=root)
+    kept = baskets.join(products.select("product_id", "product"), "product_id").select("order_id", "product")
+    sizes = publish_table(kept.groupBy("order_id").agg(F.count("*").alias("n")), "basket_sizes", root=root)
+    limit, larger = _size_limit(sizes, least * 3 // 4)
+    found = _pair_counts(kept, sizes.where(F.col("n") <= limit)).where(F.col("n") >= least - larger)
+    if larger:
+        found = publish_table(found, "pair_candidates", root=root)
+        large = kept.join(sizes.where(F.col("n") > limit).select("order_id"), "order_id")
+        side = lambda name: large.select("order_id", F.col("product").alias(name))
+        more = found.select("a", "b").join(side("a"), "a").join(side("b"), ["order_id", "b"]).groupBy("a", "b").agg(F.count("*").alias("more"))
+        found = found.join(more, ["a", "b"], "left").select("a", "b", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"))
+    together = found.where(F.col("n") >= least).withColumnRenamed("n", "orders_together")
+    a, b = (products.select(F.col("product").alias(x), F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}")) for x in "ab")
     n = F.lit(float(total))
-    return (together.join(a, "product_a").join(b, "product_b").withColumn("support", F.col("orders_together") / n)
+    return (together.join(a, "a").join(b, "b").withColumn("support", F.col("orders_together") / n)
             .withColumn("lift", F.col("support") / ((F.col("orders_a") / n) * (F.col("orders_b") / n)))
             .select("product_a", "product_b", "orders_a", "orders_b", "orders_together", "support", "lift"))
 

@@ -76,6 +76,19 @@ def test_paths_equal_a_plain_walk(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_pairs_of_the_largest_baskets_are_counted_but_not_made(spark, monkeypatch):
+    """One made-up basket with every product adds to the pairs of other baskets, and its own pairs are never listed."""
+    baskets = [(f"O{i}", p) for i in range(40) for p in (("P1", "P2") if i % 2 else (f"P{i % 30}", f"Q{i % 30}"))]
+    baskets += [("ALL", p) for p in {p for _, p in baskets}]
+    paired = []
+    count = marketing._pair_counts
+    monkeypatch.setattr(marketing, "_pair_counts", lambda kept, sizes: paired.extend(r.n for r in sizes.collect()) or count(kept, sizes))
+    found = marketing.frequent_pairs(spark.createDataFrame(sorted(set(baskets)), "order_id string, product_id string"), "0.04")
+    counts = Counter(pair for o in {o for o, _ in baskets} for pair in combinations(sorted({p for q, p in baskets if q == o}), 2))
+    assert {(r.product_a, r.product_b): r.orders_together for r in found.collect()} == {k: n for k, n in counts.items() if n >= 41 * 0.04}
+    assert max(paired) == 2
+
+
 def test_paths_move_events_once(spark):
     """Events are dealt by user and time; after that only lists of their types move."""
     events = spark.range(10).selectExpr("string(id) event_id", "'U' user_id", "timestamp_ntz'2024-01-01 00:00:00' event_ts", "'VIEW' event_type")
