@@ -45,3 +45,22 @@ def test_reminders_equal_a_plain_walk(spark, tmp_path):
     found = [tuple(r) for r in reminders.read_reminders(spark, out).collect()]
     assert len(found) == len(set(found)) and set(found) == expected_reminders(rows)
     assert 0 < sent[0] < sent[1] < sent[2] <= len(found)
+
+
+def test_users_share_groups_of_state(spark, tmp_path, monkeypatch):
+    """Python is called and state is kept per group of users, not per user, and users of one group do not mix."""
+    monkeypatch.setattr(reminders, "GROUPS", 4, raising=False)
+    rng, rows, at = random.Random(7), [], dt.datetime(2024, 12, 1)
+    for i in range(1200):
+        at += dt.timedelta(seconds=rng.choice([0, 5, 30]))
+        made = at - dt.timedelta(minutes=rng.choice([0, 1, 30]))
+        rows.append((f"E{i:04d}", f"U{rng.randrange(300)}", made, rng.choice(["ADD_TO_CART", "PURCHASE"]), json.dumps({"page": {"url": f"/p/{i}"}}), at))
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for part in (rows[:600], rows[600:]):
+        spark.createDataFrame(part, SCHEMAS["app_events"]).write.mode("append").parquet(landing)
+        reminders.run_reminder_stream(spark, landing, out, checkpoint)
+        assert 0 < spark.read.format("statestore").load(checkpoint).count() <= 4
+    reminders.close_reminder_stream(spark, landing, out, checkpoint)
+    found = [tuple(r) for r in reminders.read_reminders(spark, out).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected_reminders(rows)
+    assert spark.read.format("statestore").load(checkpoint).count() == 0
