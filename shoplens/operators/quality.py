@@ -25,9 +25,8 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     and maximum in the column's own order, rendered as text.
 
     Row, NULL, min and max counts come from one plain aggregate. Distinct
-    counts unpivot the table to (column, value) pairs and count distinct pairs,
-    which shuffles each distinct value once instead of expanding the table
-    once per column.
+    values are counted column by column, each in a scan of that column alone,
+    so that a task holds the values of one column and in their own type.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -41,13 +40,11 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
                  render(F.col(f"__lo{i}"), f.dataType).alias("min_value"),
                  render(F.col(f"__hi{i}"), f.dataType).alias("max_value"))
         for i, f in enumerate(fields)])).alias("p")).select("p.*")
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("idx"), render(F.col(f"`{f.name}`"), f.dataType).alias("v"))
-        for i, f in enumerate(fields)])).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    distinct = pairs.distinct().groupBy("idx").agg(F.count(F.lit(1)).alias("distinct_count"))
-    return (basic_rows.join(distinct, "idx", "left")
+    distinct = union_all([df.agg(F.count_distinct(F.col(f"`{f.name}`")).alias("distinct_count")).withColumn("idx", F.lit(i))
+                          for i, f in enumerate(fields)])
+    return (basic_rows.join(distinct, "idx")
             .select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count",
-                    F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"), "min_value", "max_value"))
+                    "distinct_count", "min_value", "max_value"))
 
 
 def width_report(df: DataFrame, table_name: str, widths: dict[str, int]) -> DataFrame:

@@ -9,6 +9,7 @@ from helpers import d, landed, money, ts
 from pyspark.sql import functions as F
 
 from shoplens.functions.payload import flatten_payload
+from shoplens.operators.quality import profile
 from shoplens.operators.sampling import stratified_sample
 from shoplens.plans import estimates, history, models, orders_mart, shop
 from shoplens.sources.tables import SCHEMAS
@@ -81,3 +82,16 @@ def test_purge_and_archive(spark):
                                           version("O5", "OPEN", 12)]})
     assert {r.order_id for r in orders_mart.purge_cancelled_orders(spark, base).collect()} == {"O2", "O3", "O4"}
     assert {r.order_id for r in orders_mart.archive_orders(spark, base).collect()} == {"O1", "O2", "O3", "O4"}
+
+
+def test_distinct_values_are_counted_column_by_column(spark, tmp_path, capsys):
+    """A task that counts distinct values holds those of one column, not of the whole row."""
+    path = str(tmp_path / "rows")
+    spark.createDataFrame([(1, "a"), (2, "a"), (2, None), (None, "A")], "n int, word string").write.parquet(path)
+    found = profile(spark.read.parquet(path), "rows")
+    assert {(r.column_name, r.row_count, r.null_count, r.distinct_count, r.min_value, r.max_value) for r in found.collect()} == {
+        ("n", 4, 1, 2, "1", "2"), ("word", 4, 1, 2, "A", "a")}
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<n:int>" in plan and "ReadSchema: struct<word:string>" in plan
